@@ -1,0 +1,35 @@
+"""Splitting a table by match, so that a change to a few matches rewrites only a small share of it."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BYTES_PER_BUCKET = 1024**3
+FEWEST_BUCKETS, MOST_BUCKETS = 16, 65_536
+
+
+@dataclass(frozen=True)
+class MatchBuckets:
+    """Runs of `span` consecutive match ids, dealt out over `count` buckets.
+
+    Matches being played or corrected tend to have recent, neighbouring ids. They share a few buckets this way,
+    whereas a hash would scatter them over all.
+    """
+
+    count: int = 256
+    span: int = 4096
+
+    @classmethod
+    def for_table_size(cls, size_in_bytes: int) -> "MatchBuckets":
+        """Enough buckets for each to hold about a gigabyte."""
+        return cls(min(max(math.ceil(size_in_bytes / BYTES_PER_BUCKET), FEWEST_BUCKETS), MOST_BUCKETS))
+
+    def of(self, match_id: str = "match_id") -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.call_function("div", F.col(match_id), F.lit(self.span)), F.lit(self.count))
+
+    def touched_by(self, frame: DataFrame, match_id: str = "match_id") -> list[int]:
+        """The buckets, at most `count`, in which the frame has rows."""
+        return sorted(bucket for (bucket,) in frame.select(self.of(match_id)).distinct().collect())

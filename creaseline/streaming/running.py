@@ -1,0 +1,12 @@
+"""Starting a stream so that it resumes where it stopped."""
+
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+
+def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream that keeps its progress in `folder`.
+
+    With an interval such as `30 seconds` it runs until stopped. Without, it works off what has arrived and ends.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
