@@ -9,6 +9,6 @@ FROM unnest([
 LEFT JOIN (
     SELECT column_name AS measure, nullif(TRY_CAST(cell AS DOUBLE), 'NaN') AS x FROM raw_cells
     UNION ALL
-    SELECT 'margin_by_' || result, nullif(result_margin, 'NaN') FROM raw_matches
+    SELECT 'margin_by_' || result, nullif(result_margin::VARCHAR, 'nan')::DOUBLE FROM raw_matches
 ) USING (measure)
 GROUP BY measure

@@ -51,10 +51,10 @@ def store_clean_deliveries(archive: Archive, target: Store) -> DataFrame:
     return target.replace("deliveries_clean", archive.clean_deliveries)
 
 
-def store_clean_layer(clean: CleanLayer, target: Store) -> CleanLayer:
+def store_clean_layer(clean: CleanLayer, target: Store, file_format: str = "parquet") -> CleanLayer:
     """Replace both stored clean tables without the export gate, so that faulty data can be validated in full."""
     with target.draft() as draft:
-        Report(write_all(draft, clean.tables())).require()
+        Report(write_all(draft, clean.tables(), file_format)).require()
         draft.publish()
     return CleanLayer.stored_in(draft)
 

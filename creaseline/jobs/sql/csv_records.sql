@@ -4,7 +4,7 @@ WITH lines AS (
 ), split AS (
     SELECT *, [
         if(field SIMILAR TO '(?s)".*"', replace(field[2:-2], '""', '"'), field)
-        FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)
+        FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
     ] AS fields
     FROM lines
 )
