@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from creaseline.functions import cricket
 from creaseline.functions.rates import ratio
 from creaseline.operators.distributions import describe
+from creaseline.operators.joins import attach
 
 INNINGS_KEY = ["match_id", "inning"]
 
@@ -59,7 +60,7 @@ def batting_partnerships(deliveries: DataFrame) -> DataFrame:
     balls = deliveries.withColumns({"inning": F.col("inning").cast("bigint"), "position": position})
     falls = balls.where(wicket).groupBy(*INNINGS_KEY).agg(F.collect_set("position").alias("falls"))
     fallen = F.array_size(F.filter("falls", lambda fall: fall < F.col("position")))
-    numbered = balls.join(falls, INNINGS_KEY, "left").withColumn(
+    numbered = attach(balls, falls, INNINGS_KEY, "left").withColumn(
         "partnership_number", F.coalesce(fallen, F.lit(0)).cast("bigint") + 1
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creaseline.exploration.profiling import distinct_sketch
+from creaseline.exploration.profiling import SKETCH_PRECISION, hashed
 from creaseline.plans.selections import by_selection
 from creaseline.plans.summaries import match_seasons
 from creaseline.schemas import DELIVERY_PLAYER_COLUMNS
@@ -20,7 +20,7 @@ def players_by_season(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     line_ups = named_in_play.where(F.isnotnull("player")).distinct().join(match_seasons(matches), "match_id")
     # Every match adds a row here, with or without an award, so that a season without deliveries is listed too.
     players = line_ups.select("season", "player").union(matches.select("season_standard", "player_of_match"))
-    sketches = players.groupBy("season").agg(distinct_sketch("player").alias("sketch"))
+    sketches = players.groupBy("season").agg(F.hll_sketch_agg(hashed("player"), SKETCH_PRECISION).alias("sketch"))
     # This window holds one small sketch per season.
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("season"))
     return sketches.select(

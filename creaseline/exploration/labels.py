@@ -7,6 +7,7 @@ from creaseline.exploration.overview import player_mentions
 from creaseline.functions.aggregates import label_of_largest
 from creaseline.functions.text import name_key, venue_stem
 from creaseline.operators.components import connected_components
+from creaseline.operators.joins import attach
 from creaseline.operators.reshape import as_rows, stack
 from creaseline.plans.cleaning import Rules, standardize_venues
 from creaseline.schemas import DELIVERY_TEAM_COLUMNS, MATCH_TEAM_COLUMNS
@@ -42,7 +43,7 @@ def player_name_variants(raw_matches: DataFrame, raw_deliveries: DataFrame) -> D
     spellings = names.groupBy("name_key").agg(
         F.count("*").alias("variants"), label_of_largest(F.col("name"), F.col("occurrences")).alias("suggested_name")
     )
-    ambiguous = names.join(spellings.where(F.col("variants") > 1), "name_key")
+    ambiguous = attach(names, spellings.where(F.col("variants") > 1), ["name_key"])
     return ambiguous.select("name", "name_key", "occurrences", "variants", "suggested_name")
 
 
@@ -70,4 +71,5 @@ def venue_alias_groups(raw_matches: DataFrame, venue_aliases: DataFrame) -> Data
     groups = placed.groupBy("component").agg(
         F.min("venue").alias("venue_group"), F.count("*").alias("group_size"), F.sum("matches").alias("group_matches")
     )
-    return placed.join(groups, "component").select("venue", "venue_group", "group_size", "matches", "group_matches")
+    grouped = attach(placed, groups, ["component"])
+    return grouped.select("venue", "venue_group", "group_size", "matches", "group_matches")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from creaseline.functions import cricket
 from creaseline.functions.aggregates import label_of_largest, total
 from creaseline.functions.rates import ratio
+from creaseline.operators.joins import attach
 from creaseline.operators.ranking import number_rows
 from creaseline.operators.reshape import as_rows, figures, named, stack, value_counts
 from creaseline.schemas import DELIVERY_PLAYER_COLUMNS, MATCH_TEAM_COLUMNS
@@ -70,7 +71,7 @@ def label_frequencies(raw_matches: DataFrame, raw_deliveries: DataFrame) -> Data
     counted = stack([value_counts(matches, COUNTED_MATCH_FIELDS), value_counts(raw_deliveries, ["dismissal_kind"])])
     labels = materialize(counted.toDF("field_name", "label", "row_count").where(F.isnotnull("label")))
     fields = labels.groupBy("field_name").agg(F.sum("row_count").alias("field_rows"))
-    shares = labels.join(fields, "field_name").select(
+    shares = attach(labels, fields, ["field_name"]).select(
         *labels.columns, ratio(F.col("row_count"), F.col("field_rows"), 100).alias("share_percent")
     )
     return number_rows(shares, ["field_name"], [F.desc("row_count"), "label"])

@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.aggregates import count_cells, total
 from creaseline.functions.rates import ratio
 from creaseline.operators.distributions import describe
-from creaseline.operators.reshape import as_rows, literal_rows, stack, value_counts
+from creaseline.operators.reshape import as_rows, literal_rows, named, stack, value_counts
 from creaseline.schemas import TEXT, columns
 
 # 2**14 registers: a sketch takes 8 KB and has a standard error of 0.8 percent.
@@ -79,34 +81,39 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def describe_measures(sources: Sequence[tuple[DataFrame, Mapping[str, Column]]]) -> DataFrame:
     """Count, mean, spread and exact quartiles of named measures, each an expression over its frame."""
-    values = stack(
-        frame.select(as_rows({"measure": name, "value": value.cast("double")} for name, value in measures.items()))
+    counts = stack(
+        value_counts(frame.select(*named(measures)), list(measures)).withColumnRenamed("column_name", "measure")
         for frame, measures in sources
     )
     names = [(name,) for _, measures in sources for name in measures]
-    listing = literal_rows(values.sparkSession, names, columns(measure=TEXT))
-    return listing.join(describe(values, ["measure"], "value"), "measure", "left").fillna(0, ["value_count"])
+    listing = literal_rows(counts.sparkSession, names, columns(measure=TEXT))
+    described = describe(counts, ["measure"], "value", weight="row_count")
+    return listing.join(described, "measure", "left").fillna(0, ["value_count"])
 
 
-def distinct_sketch(*names: str) -> Column:
-    """A HyperLogLog sketch of the distinct combinations of some columns, over the rows where all are set."""
-    # Hashing first lets a sketch take any type, and makes it count empty text, which it would otherwise skip.
-    return F.hll_sketch_agg(F.when(_all_set(names), F.xxhash64(*names)), SKETCH_PRECISION)
+def hashed(*names: str) -> Column:
+    """One number for the values of some columns, which a sketch can take whatever their types; null if any is null."""
+    return F.when(reduce(and_, map(F.isnotnull, names)), F.xxhash64(*names))
 
 
-def _all_set(names: Sequence[str]) -> Column:
-    return F.least(F.lit(True), *[F.isnotnull(name) for name in names])
+def _estimate(name: str, values: Column, overlooked: Column | int = 0) -> Column:
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(values, SKETCH_PRECISION)) + overlooked
+    return F.struct(
+        F.lit(name).alias("column_name"), F.count(values).alias("non_null_rows"), distinct.alias("distinct_estimate")
+    )
 
 
 def estimate_cardinality(frame: DataFrame, keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """Estimated distinct values of every column and of the named composite keys, from one scan."""
-    subjects = {name: [name] for name in frame.columns} | dict(keys or {})
-    estimates = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(_all_set(parts)).alias("non_null_rows"),
-            F.hll_sketch_estimate(distinct_sketch(*parts)).alias("distinct_estimate"),
-        )
-        for name, parts in subjects.items()
-    ]
+    """HyperLogLog estimates of the distinct values of every column and of the named composite keys.
+
+    It takes one scan and shuffles a few sketches per task, however many distinct values there are.
+    """
+    estimates = []
+    for name, data_type in frame.dtypes:
+        if data_type == "string":
+            # A sketch passes over empty text, which is a value here.
+            estimates.append(_estimate(name, F.col(name), F.least(F.count_if(F.col(name) == ""), F.lit(1))))
+        else:
+            estimates.append(_estimate(name, F.col(name) if data_type in ("int", "bigint") else hashed(name)))
+    estimates += [_estimate(name, hashed(*parts)) for name, parts in (keys or {}).items()]
     return frame.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))

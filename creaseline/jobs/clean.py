@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.aggregates import count_cells, total
 from creaseline.jobs.common import InputWatch, Outcome, conclude, write_all
 from creaseline.operators.duplicates import unpaired_rows
-from creaseline.operators.reshape import literal_rows
+from creaseline.operators.reshape import literal_rows, named
 from creaseline.parallel import in_parallel
 from creaseline.plans.layers import RAW_PAIR, Archive, CleanLayer
 from creaseline.quality.checks import only, run_checks
@@ -84,11 +84,16 @@ def export_clean_layer(archive: Archive, target: Store, reports: Store, file_for
 
 
 def _there_and_back(draft: Draft, name: str, frame: DataFrame) -> tuple[tuple, list[Finding]]:
-    written = Observation()
+    written, read = Observation(), Observation()
     loaded = draft.write(name, frame.observe(written, F.count("*").alias("rows")), "csv")
-    characters = sum(total(F.length(column)) for column in text_columns(loaded))
-    rows_read, nulls, length = loaded.agg(F.count("*"), count_cells(loaded.columns, F.isnull), characters).first()
-    lost, gained = unpaired_rows(frame, loaded).first()
+    contents = {
+        "rows": F.count("*"),
+        "nulls": count_cells(loaded.columns, F.isnull),
+        "characters": sum(total(F.length(column)) for column in text_columns(loaded)),
+    }
+    # Parsing CSV is the slow part, so the loaded rows are measured while they are being compared.
+    lost, gained = unpaired_rows(frame, loaded.observe(read, *named(contents))).first()
+    rows_read, nulls, length = (read.get[measure] for measure in contents)
     findings = [
         *check_schemas({name: loaded}, {name: frame.schema}),
         expect("read_back", f"{name}_rows_lost", 0, lost, "Written rows without an equal loaded row."),

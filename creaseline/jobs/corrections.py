@@ -31,18 +31,23 @@ def load_deliveries(raw_deliveries: DataFrame, target: Store, buckets: MatchBuck
         draft.publish(buckets=asdict(buckets))
 
 
-def _corrected(deliveries: DataFrame, events: DataFrame, keys: KeySet) -> DataFrame:
+def _apply(deliveries: DataFrame, events: DataFrame) -> DataFrame:
     """The deliveries with all rows of each event's ball replaced by the event, or by nothing if it is void."""
-    return keys.remove(deliveries).unionByName(standing_balls(events).select(*RAW_DELIVERIES.names))
-
-
-def _audit(before: DataFrame, after: DataFrame, replaced: DataFrame, events: DataFrame) -> DataFrame:
-    void, details = F.bool_or("is_void"), F.struct(*BALL_DETAILS)
-    copies = F.count_if(F.isnull("is_void"))
-    differs = (copies > 1) | (F.min(details) != F.max(details))
-    per_ball = stack([events, replaced]).groupBy(*BALL_KEY).agg(
+    remaining = deliveries.join(events, BALL_KEY, "left_anti")
+    return standing_balls(events).select(*RAW_DELIVERIES.names).unionByName(remaining)
+
+
+def _audit(before: DataFrame, after: DataFrame, affected: DataFrame, events: DataFrame) -> DataFrame:
+    details = F.struct(*BALL_DETAILS)
+    rivals = affected.join(events.select(*BALL_KEY, details.alias("new_details")), BALL_KEY)
+    evidence = [
+        events.select(*BALL_KEY, "is_void"),
+        rivals.select(*BALL_KEY, (details != F.col("new_details")).alias("differs")),
+    ]
+    void, copies = F.bool_or("is_void"), F.count("differs")
+    per_ball = stack(evidence).groupBy(*BALL_KEY).agg(
         (~void & (copies == 0)).cast("int").alias("keys_inserted"),
-        (~void & differs).cast("int").alias("keys_changed"),
+        (~void & ((copies > 1) | F.bool_or("differs"))).cast("int").alias("keys_changed"),
         (void & (copies > 0)).cast("int").alias("keys_deleted"),
     )
     rows = stack(
@@ -58,8 +63,8 @@ def _audit(before: DataFrame, after: DataFrame, replaced: DataFrame, events: Dat
 def merge_corrections(feed: DataFrame, target: Store) -> DataFrame:
     """Insert, replace and delete balls in the stored table, and return what that changed in each match.
 
-    Only the buckets of the affected matches are rewritten. The version applied to each ball is stored with them, so
-    an event that comes again, or after a later revision of its ball, changes nothing.
+    Only the buckets of the affected matches are rewritten, and only those matches are compared ball by ball. The
+    version applied to each ball is stored too, so an event that comes again, or after a later one, changes nothing.
     """
     release = target.current()
     buckets = MatchBuckets(**release.notes["buckets"])
@@ -70,18 +75,21 @@ def merge_corrections(feed: DataFrame, target: Store) -> DataFrame:
     winners = work_table(latest_per_key(rivals, BALL_KEY, [*EVENT_VERSION, "is_applied"]), "current-events")
 
     events = winners.where(~F.col("is_applied"))
-    touched, keys = buckets.touched_by(events), KeySet(events.select(*BALL_KEY))
+    touched, in_play = buckets.touched_by(events), KeySet(events.select("match_id").distinct())
     stored = release.read(DELIVERIES, touched)
     if touched:
-        tables = {
-            DELIVERIES: _corrected(stored, events, keys),
-            APPLIED: winners.where(buckets.of().isin(touched)).select(*BALL_KEY, *EVENT_VERSION),
-        }
+        corrected, others = _apply(in_play.keep(stored), events), in_play.remove(stored)
+        if not in_play.is_broadcast:
+            corrected, others = corrected.unionByName(others), None
+        versions = winners.where(buckets.of().isin(touched)).select(*BALL_KEY, *EVENT_VERSION)
         with target.draft(release) as draft:
-            writes = [partial(draft.write_parts, name, rows, buckets.of(), touched) for name, rows in tables.items()]
+            writes = [
+                partial(draft.write_parts, DELIVERIES, corrected, buckets.of(), touched, carried_over=others),
+                partial(draft.write_parts, APPLIED, versions, buckets.of(), touched),
+            ]
             in_parallel(target.spark, writes)
             draft.publish()
-    return _audit(release.read(DELIVERIES), target.read(DELIVERIES), keys.keep(stored), events)
+    return _audit(release.read(DELIVERIES), target.read(DELIVERIES), in_play.keep(stored), events)
 
 
 def _season_part(season: str) -> Column:
@@ -111,7 +119,7 @@ def refresh_batting_summary(matches: DataFrame, raw_deliveries: DataFrame, feed:
         in_season = matches.where(part.isin(touched))
         events = work_table(current_events(feed), "current-events")
         balls = KeySet(in_season.select("match_id")).keep(raw_deliveries)
-        rebuilt = batting_summary(in_season, _corrected(balls, events, KeySet(events.select(*BALL_KEY))))
+        rebuilt = batting_summary(in_season, _apply(balls, events))
         with target.draft(target.current()) as draft:
             draft.write_parts(BATTING, rebuilt, _season_part("season"), touched)
             draft.publish()

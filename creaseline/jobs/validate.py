@@ -11,7 +11,7 @@ from creaseline.operators.reshape import coerce
 from creaseline.parallel import in_parallel
 from creaseline.plans.layers import RAW_PAIR, Archive, CleanLayer
 from creaseline.quality import data_loss, rules
-from creaseline.quality.checks import rows_where, run_checks
+from creaseline.quality.checks import Check, rows_where, run_checks
 from creaseline.quality.coverage import coverage_figures
 from creaseline.quality.domains import check_label_domains
 from creaseline.quality.keys import check_keys
@@ -61,6 +61,11 @@ def _data_loss_findings(archive: Archive, matches: DataFrame, deliveries: DataFr
     )
 
 
+def _row_findings(frame: DataFrame, category: str, own: dict[str, Check], derived: dict[str, Check]) -> DataFrame:
+    findings = as_findings(run_checks(frame, own | derived), category)
+    return findings.withColumn("category", F.when(F.col("check_name").isin(*derived), "derived").otherwise(category))
+
+
 def _check_baseline(archive: Archive, matches: DataFrame, deliveries: DataFrame, baseline: Baseline) -> list[Finding]:
     findings = []
     if baseline.clean:
@@ -94,10 +99,8 @@ def validate_clean_layer(
         lambda: as_findings(check_keys(archive.raw_matches, archive.raw_deliveries, matches, deliveries), "keys"),
         lambda: _domain_findings(archive),
         lambda: as_findings(check_standard_labels(matches, deliveries, archive.rules), "labels"),
-        lambda: as_findings(run_checks(matches, rules.match_rules()), "matches"),
-        lambda: as_findings(run_checks(deliveries, rules.delivery_rules()), "deliveries"),
-        lambda: as_findings(run_checks(matches, rules.derived_match_rules()), "derived"),
-        lambda: as_findings(run_checks(deliveries, rules.derived_delivery_rules()), "derived"),
+        lambda: _row_findings(matches, "matches", rules.match_rules(), rules.derived_match_rules()),
+        lambda: _row_findings(deliveries, "deliveries", rules.delivery_rules(), rules.derived_delivery_rules()),
         lambda: as_findings(run_checks(rules.chase_targets(matches, deliveries), wrong_target), "targets"),
     ]
     for findings in in_parallel(archive.spark, [partial(_evaluate, group) for group in groups]):

@@ -23,7 +23,8 @@ HALFWAY_OVER = 10
 # Faulty records can hold any number. Model inputs are limited to this, so that no single match decides a fit.
 MOST_PLAUSIBLE_RUNS = 400
 
-FORECAST_TOLERANCE = 0.001
+# Strengths that are off by this much move a probability by far less than their sampling error does.
+FORECAST_TOLERANCE = 0.05
 
 
 def _within(value: Column, low: float, high: float) -> Column:

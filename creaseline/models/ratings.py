@@ -19,8 +19,9 @@ PRIOR_WINS = 5
 # A player's effect is shrunk as if they had also played this many perfectly average balls.
 PRIOR_BALLS = 120
 
-STRENGTH_TOLERANCE = 0.004
-RATE_TOLERANCE = 0.003
+STRENGTH_TOLERANCE = 0.008
+RATE_TOLERANCE = 0.004
+NEGLIGIBLE_RATE = 1e-4
 
 
 def properly_won(outcomes: DataFrame) -> DataFrame:
@@ -57,40 +58,53 @@ def team_strengths(outcomes: DataFrame, tolerance: float = STRENGTH_TOLERANCE) -
     return solve_fixed_point(start, assess, tolerance).select("team", "matches", "wins", F.exp(own).alias("strength"))
 
 
+def _effects(duels: DataFrame, role: str, opponents: DataFrame, mean: float) -> DataFrame:
+    """Balls, runs and best-fitting `effect` of each player in one role, given the other role's names and effects."""
+    opposing_role, opposing_effect = opponents.columns
+    unexplained = F.col("runs") - (mean + F.col(opposing_effect)) * F.col("balls")
+    return duels.join(opponents, opposing_role).groupBy(role).agg(
+        F.sum("balls").alias("balls"),
+        F.sum("runs").alias("runs"),
+        (F.sum(unexplained) / (F.sum("balls") + PRIOR_BALLS)).alias("effect"),
+    )
+
+
 def opponent_adjusted_rates(deliveries: DataFrame, tolerance: float = RATE_TOLERANCE) -> DataFrame:
-    """Runs per hundred balls of every batter and bowler, after allowing for whom they faced.
+    """Runs per hundred balls of every batter and bowler after allowing for whom they faced, to a relative `tolerance`.
 
-    A ball's runs are modelled as the overall mean plus an effect each of batter and bowler, fitted by ridge regression.
+    A ball's runs are modelled as the overall mean plus an effect each of batter and bowler, fitted by ridge
+    regression. The batters' effects follow directly from the bowlers', so only the latter are iterated on.
     """
     faced = deliveries.dropna(subset=["batter", "bowler"]).where(is_ball_faced())
     duels = work_table(
         faced.groupBy("batter", "bowler").agg(F.count("*").alias("balls"), F.sum("batsman_runs").alias("runs")), "duels"
     )
     mean = duels.agg(F.sum("runs") / F.sum("balls")).first()[0] or 0.0
-    both_ways = as_rows(
-        [
-            {"bats": True, "player": F.col("batter"), "opponent_bats": False, "opponent": F.col("bowler")},
-            {"bats": False, "player": F.col("bowler"), "opponent_bats": True, "opponent": F.col("batter")},
-        ]
-    )
-    pairs, key = duels.select(both_ways, "balls", "runs"), ["bats", "player"]
-    effect, weight, excess_runs = F.col("value"), F.col("weight"), F.col("runs") - mean * F.col("balls")
-
-    def assess(players: DataFrame) -> DataFrame:
-        opponents = players.select(*key, "value").toDF("opponent_bats", "opponent", "opposing")
-        met = pairs.join(opponents, ["opponent_bats", "opponent"]).groupBy(*key)
-        explained = met.agg(F.sum(F.col("balls") * F.col("opposing")).alias("due_to_opponents"))
-        unexplained = excess_runs - F.col("due_to_opponents") - weight * effect
-        # No effect is further from the solution than the most unexplained runs divided by the prior balls.
-        error = F.abs(unexplained) / PRIOR_BALLS / F.greatest(F.abs(mean + effect), F.lit(1e-6))
-        return players.join(explained, key).withColumns({"step": unexplained / weight, "error": error})
-
-    records = pairs.groupBy(*key).agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs"))
-    start = records.withColumn("weight", F.col("balls") + PRIOR_BALLS).withColumn("value", excess_runs / weight)
-    return solve_fixed_point(start, assess, tolerance).select(
-        F.when(F.col("bats"), "batting").otherwise("bowling").alias("player_role"),
-        "player",
-        "balls",
-        "runs",
-        (100 * (mean + effect)).alias("adjusted_rate"),
-    )
+
+    def batters_given(bowlers: DataFrame) -> DataFrame:
+        return _effects(duels, "batter", bowlers.select("bowler", "value"), mean)
+
+    def assess(bowlers: DataFrame) -> DataFrame:
+        refitted = _effects(duels, "bowler", batters_given(bowlers).select("batter", "effect"), mean)
+        step = F.col("effect") - F.col("value")
+        # No effect is further from the solution than any bowler's unexplained runs divided by the prior balls.
+        error = F.abs(step) * F.col("weight") / PRIOR_BALLS
+        return bowlers.join(refitted.select("bowler", "effect"), "bowler").withColumns({"step": step, "error": error})
+
+    def rates(bowlers: DataFrame) -> DataFrame:
+        batting = batters_given(bowlers).select(F.lit("batting"), "batter", "balls", "runs", "effect")
+        effects = batting.union(bowlers.select(F.lit("bowling"), "bowler", "balls", "runs", "value"))
+        adjusted = effects.withColumn("effect", 100 * (mean + F.col("effect")))
+        return work_table(adjusted.toDF("player_role", "player", "balls", "runs", "adjusted_rate"), "rates")
+
+    bowlers = duels.groupBy("bowler").agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs"))
+    bowlers = bowlers.withColumns({"weight": F.col("balls") + PRIOR_BALLS, "value": F.lit(0.0)})
+    # The solver's error is absolute, so it has to suit the smallest rate. That is guessed first and then looked up.
+    smallest_assumed = abs(mean) / 2
+    while True:
+        bowlers = solve_fixed_point(bowlers, assess, tolerance * max(smallest_assumed, NEGLIGIBLE_RATE))
+        result = rates(bowlers)
+        smallest = (result.agg(F.min(F.abs("adjusted_rate"))).first()[0] or 0.0) / 100
+        if smallest >= smallest_assumed or smallest_assumed <= NEGLIGIBLE_RATE:
+            return result
+        smallest_assumed = smallest / 2

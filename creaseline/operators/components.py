@@ -7,13 +7,14 @@ about log n passes. Each step is a minimum per node and a join, so a node with v
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from creaseline.operators.joins import attach
 from creaseline.sources.workspace import work_table
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its parent at the parent's smallest neighbour."""
     grandparents = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    return edges.join(grandparents, "parent", "left").select(
+    return attach(edges, grandparents, ["parent"], "left").select(
         "node", F.coalesce("grandparent", "parent").alias("parent"), F.col("grandparent").isNotNull().alias("moved")
     )
 
@@ -22,7 +23,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node one parent, its smallest, and hang its other parents under that one."""
     smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
     is_other = F.col("parent") != F.col("smallest")
-    return edges.join(smallest, "node").select(
+    return attach(edges, smallest, ["node"]).select(
         F.when(is_other, F.col("parent")).otherwise(F.col("node")).alias("node"),
         F.col("smallest").alias("parent"),
         (F.col("moved") | is_other).alias("moved"),

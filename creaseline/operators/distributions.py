@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.operators.joins import attach
 from creaseline.operators.ranking import weight_ahead
 from creaseline.operators.reshape import literal_rows, named
 from creaseline.schemas import BIGINT, DOUBLE, TEXT, columns
@@ -24,10 +25,10 @@ def describe(frame: DataFrame, group: Sequence[str], value: str, weight: str | N
     number, copies, count, mean = F.col("_value"), F.col("_copies"), F.col("value_count"), F.col("mean")
     values = frame.withColumn("_value", F.col(value).cast("double")).where(number.isNotNull() & ~F.isnan(number))
     tallies = materialize(values.groupBy(*group, "_value").agg(F.sum(weight or F.lit(1)).alias("_copies")))
-    totals = tallies.groupBy(F.struct(*group).alias("_group")).agg(
+    totals = tallies.groupBy(*group).agg(
         F.sum(copies).alias("value_count"), (F.sum(number * copies) / F.sum(copies)).alias("mean")
     )
-    placed = weight_ahead(tallies, group, ["_value"], "_copies", "_larger").withColumn("_group", F.struct(*group))
+    placed = weight_ahead(tallies, group, ["_value"], "_copies", "_larger")
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(count - F.col("_larger") > position, number))
@@ -43,7 +44,7 @@ def describe(frame: DataFrame, group: Sequence[str], value: str, weight: str | N
         **{name: quantile(share) for name, share in QUARTILES.items()},
         "maximum": F.max(number),
     }
-    return placed.join(totals, "_group").groupBy(*group, "value_count", "mean").agg(*named(statistics))
+    return attach(placed, totals, group).groupBy(*group, "value_count", "mean").agg(*named(statistics))
 
 
 def _smallest_double_from(edge: Fraction) -> float:

@@ -5,6 +5,7 @@ Plain iteration crawls when groups of rows are only loosely tied together, as le
 their handful of inner products ever leave the executors.
 """
 
+import logging
 from collections.abc import Callable
 
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from creaseline.sources.workspace import work_table
 
+log = logging.getLogger(__name__)
+
 MEMORY = 12
 SETBACK = 4.0
 
@@ -61,8 +64,9 @@ def solve_fixed_point(
     """
     state = unknowns.withColumns({"_proposals": F.array("value"), "_steps": F.array().cast("array<double>")})
     weights, products = [1.0], np.zeros((0, 0))
-    for _ in range(max_iterations):
+    for iteration in range(1, max_iterations + 1):
         trial, error, newest = _try_mixture(state, weights, assess)
+        log.info("Iteration %d leaves an error of at most %g", iteration, error)
         if error <= tolerance:
             return trial.select(*unknowns.columns)
         if len(weights) > 1 and not newest[0] <= SETBACK * products[0, 0]:

@@ -20,6 +20,16 @@ def look_up(frame: DataFrame, table: DataFrame, source: str, target: str) -> Dat
     return frame.join(table.toDF(source, target), source, "left")
 
 
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join what was worked out per key back onto rows among which one key may be hot. Null keys match each other.
+
+    Adaptive execution can split a hot key only if the join has shuffles of its own, shared with no aggregate before
+    or after it. Joining on a struct of the keys sees to that.
+    """
+    packed = F.struct(*keys).alias("_key")
+    return rows.select("*", packed).join(per_key.select("*", packed).drop(*keys), "_key", how).drop("_key")
+
+
 def require_unique(frame: DataFrame, keys: Sequence[str], description: str = "the frame") -> None:
     """Raise `CardinalityError` if a key occurs more than once."""
     repeated = frame.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1).first()

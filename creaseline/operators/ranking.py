@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.rates import rounded_ratio
+from creaseline.operators.joins import attach
 from creaseline.operators.reshape import as_rows
 from creaseline.sources.workspace import materialize
 
@@ -81,15 +82,15 @@ def weight_ahead(tallies: DataFrame, group: Sequence[str], scores: Sequence[str]
     """
     leading = F.col(scores[0]).cast("double")
     band = F.floor(F.signum(leading) * F.log1p(F.abs(leading)) * BANDS_PER_LOG_UNIT)
-    banded = tallies.withColumn("_band", F.struct(*group, band.alias("_level")))
+    banded, band_key = tallies.withColumn("_band", band), [*group, "_band"]
 
-    bands = banded.groupBy("_band").agg(F.sum(weight).alias("_weight"))
-    across = Window.partitionBy(*[F.col("_band")[key] for key in group]).orderBy(F.desc("_band._level"))
-    starts = bands.select("_band", (F.sum("_weight").over(across) - F.col("_weight")).alias("_start"))
+    bands = banded.groupBy(*band_key).agg(F.sum(weight).alias("_weight"))
+    across = Window.partitionBy(*group).orderBy(F.desc("_band"))
+    starts = bands.select(*band_key, (F.sum("_weight").over(across) - F.col("_weight")).alias("_start"))
 
-    within = Window.partitionBy("_band").orderBy(*[F.desc(score) for score in scores])
+    within = Window.partitionBy(*band_key).orderBy(*[F.desc(score) for score in scores])
     running = banded.withColumn("_within", F.sum(weight).over(within) - F.col(weight))
-    return running.join(starts, "_band").select(*tallies.columns, (F.col("_start") + F.col("_within")).alias(name))
+    return attach(running, starts, band_key).select(*tallies.columns, (F.col("_start") + F.col("_within")).alias(name))
 
 
 def rank_rows(frame: DataFrame, group: Sequence[str], scores: Sequence[str], name: str) -> DataFrame:
@@ -100,10 +101,8 @@ def rank_rows(frame: DataFrame, group: Sequence[str], scores: Sequence[str], nam
     keys = [*group, *scores]
     rows = materialize(frame)
     ties = rows.groupBy(*keys).agg(F.count("*").alias("_tied"))
-    ranks = weight_ahead(ties, group, scores, "_tied", "_ahead").select(
-        F.struct(*keys).alias("_tie"), (F.col("_ahead") + 1).alias(name)
-    )
-    return rows.withColumn("_tie", F.struct(*keys)).join(ranks, "_tie").drop("_tie")
+    ranks = weight_ahead(ties, group, scores, "_tied", "_ahead").select(*keys, (F.col("_ahead") + 1).alias(name))
+    return attach(rows, ranks, keys)
 
 
 def rank_side_by_side(frame: DataFrame, scores: Mapping[str, Column]) -> DataFrame:

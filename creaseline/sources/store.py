@@ -104,13 +104,25 @@ class Draft(Release):
         self.tables[name] = StoredTable(frame.schema.jsonValue(), {WHOLE: self._relative(path)}, file_format)
         return self.read(name)
 
-    def write_parts(self, name: str, frame: DataFrame, part: Column, replacing: Collection[int] = ()) -> None:
-        """Write rows into the parts that `part` numbers. Parts in `replacing` go even if no row is left for them."""
+    def write_parts(
+        self,
+        name: str,
+        frame: DataFrame,
+        part: Column,
+        replacing: Collection[int] = (),
+        carried_over: DataFrame | None = None,
+    ) -> None:
+        """Write rows into the parts that `part` numbers. Parts in `replacing` go even if no row is left for them.
+
+        `carried_over` are further rows that come straight from the files of those parts, and so need no shuffle.
+        """
         dropped = {str(number) for number in replacing}
         kept = {number: folder for number, folder in self._folders(name).items() if number not in dropped}
         # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-        written = self._write_by_part(name, frame.withColumn("part", part).hint("rebalance", "part"))
-        self.tables[name] = StoredTable(frame.schema.jsonValue(), kept | written)
+        rows = frame.withColumn("part", part).hint("rebalance", "part")
+        if carried_over is not None:
+            rows = rows.unionByName(carried_over.withColumn("part", part))
+        self.tables[name] = StoredTable(frame.schema.jsonValue(), kept | self._write_by_part(name, rows))
 
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to a table."""
