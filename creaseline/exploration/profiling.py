@@ -91,29 +91,26 @@ def describe_measures(sources: Sequence[tuple[DataFrame, Mapping[str, Column]]])
     return listing.join(described, "measure", "left").fillna(0, ["value_count"])
 
 
-def hashed(*names: str) -> Column:
-    """One number for the values of some columns, which a sketch can take whatever their types; null if any is null."""
-    return F.when(reduce(and_, map(F.isnotnull, names)), F.xxhash64(*names))
+def _is_filled(*names: str) -> Column:
+    return reduce(and_, map(F.isnotnull, names))
 
 
-def _estimate(name: str, values: Column, overlooked: Column | int = 0) -> Column:
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(values, SKETCH_PRECISION)) + overlooked
-    return F.struct(
-        F.lit(name).alias("column_name"), F.count(values).alias("non_null_rows"), distinct.alias("distinct_estimate")
-    )
+def hashed(*names: str) -> Column:
+    """One number for the values of some columns, which a sketch can take whatever their types; null if any is null."""
+    return F.when(_is_filled(*names), F.xxhash64(*names))
 
 
 def estimate_cardinality(frame: DataFrame, keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """HyperLogLog estimates of the distinct values of every column and of the named composite keys.
 
-    It takes one scan and shuffles a few sketches per task, however many distinct values there are.
+    It shuffles one sketch per column and task, however many distinct values there are.
     """
-    estimates = []
-    for name, data_type in frame.dtypes:
-        if data_type == "string":
-            # A sketch passes over empty text, which is a value here.
-            estimates.append(_estimate(name, F.col(name), F.least(F.count_if(F.col(name) == ""), F.lit(1))))
-        else:
-            estimates.append(_estimate(name, F.col(name) if data_type in ("int", "bigint") else hashed(name)))
-    estimates += [_estimate(name, hashed(*parts)) for name, parts in (keys or {}).items()]
-    return frame.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    subjects = {name: [name] for name in frame.columns} | dict(keys or {})
+    filled = {name: F.count_if(_is_filled(*parts)) for name, parts in subjects.items()}
+    estimates = {
+        name: F.hll_sketch_estimate(F.hll_sketch_agg(hashed(*parts), SKETCH_PRECISION))
+        for name, parts in subjects.items()
+    }
+    # Beside the sketches, the counts would fall out of generated code, which costs more than a scan of their own.
+    counts = figures(frame, filled).toDF("column_name", "non_null_rows")
+    return counts.join(figures(frame, estimates).toDF("column_name", "distinct_estimate"), "column_name")

@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from creaseline.functions.aggregates import count_cells, total
 from creaseline.jobs.common import InputWatch, Outcome, conclude, write_all
 from creaseline.operators.duplicates import unpaired_rows
-from creaseline.operators.reshape import literal_rows, named
+from creaseline.operators.reshape import literal_rows
 from creaseline.parallel import in_parallel
 from creaseline.plans.layers import RAW_PAIR, Archive, CleanLayer
 from creaseline.quality.checks import only, run_checks
@@ -84,22 +83,20 @@ def export_clean_layer(archive: Archive, target: Store, reports: Store, file_for
 
 
 def _there_and_back(draft: Draft, name: str, frame: DataFrame) -> tuple[tuple, list[Finding]]:
-    written, read = Observation(), Observation()
-    loaded = draft.write(name, frame.observe(written, F.count("*").alias("rows")), "csv")
-    contents = {
-        "rows": F.count("*"),
-        "nulls": count_cells(loaded.columns, F.isnull),
-        "characters": sum(total(F.length(column)) for column in text_columns(loaded)),
-    }
-    # Parsing CSV is the slow part, so the loaded rows are measured while they are being compared.
-    lost, gained = unpaired_rows(frame, loaded.observe(read, *named(contents))).first()
-    rows_read, nulls, length = (read.get[measure] for measure in contents)
+    loaded = draft.write(name, frame, "csv")
+    lost, gained, rows_read, nulls, length = unpaired_rows(
+        frame,
+        loaded,
+        rows=F.lit(1),
+        nulls=sum(F.isnull(column).cast("int") for column in loaded.columns),
+        characters=F.length(F.concat_ws("", *text_columns(loaded))),
+    ).first()
     findings = [
         *check_schemas({name: loaded}, {name: frame.schema}),
         expect("read_back", f"{name}_rows_lost", 0, lost, "Written rows without an equal loaded row."),
         expect("read_back", f"{name}_rows_gained", 0, gained, "Loaded rows without an equal written row."),
     ]
-    return (name, written.get["rows"], rows_read, len(loaded.columns), nulls, length, lost), findings
+    return (name, frame.count(), rows_read, len(loaded.columns), nulls, length, lost), findings
 
 
 def hand_over_as_csv(clean: CleanLayer, target: Store, reports: Store) -> Outcome:

@@ -15,11 +15,6 @@ class CardinalityError(ValueError):
     """A join side that was declared unique holds a key more than once."""
 
 
-def look_up(frame: DataFrame, table: DataFrame, source: str, target: str) -> DataFrame:
-    """Add as `target` what a two-column table with unique keys lists for `source`; null where it lists nothing."""
-    return frame.join(table.toDF(source, target), source, "left")
-
-
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join what was worked out per key back onto rows among which one key may be hot. Null keys match each other.
 

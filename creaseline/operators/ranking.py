@@ -31,9 +31,11 @@ def first_rows(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1.
 
-    Spark cuts every task's share of a group down to `count` rows before the shuffle, for counts up to
-    `spark.sql.optimizer.windowGroupLimitThreshold`.
+    Up to a threshold, Spark cuts every task's share of a group down to `count` rows before the shuffle. A longer list
+    is numbered in slices instead.
     """
+    if count > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return number_rows(frame, group, order, name).where(F.col(name) <= count)
     numbered = frame.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("bigint"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.cricket import is_legal_ball
 from creaseline.functions.dates import season_start_year, valid_date
 from creaseline.functions.text import trimmed
-from creaseline.operators.joins import look_up
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.reshape import stack
 from creaseline.schemas import DELIVERIES_CLEAN, DELIVERY_TEAM_COLUMNS, MATCH_TEAM_COLUMNS, MATCHES_CLEAN
 from creaseline.sources.inputs import InputFolder
@@ -24,24 +24,24 @@ class Rules:
         self._inputs = inputs
 
     @cached_property
-    def team_aliases(self) -> DataFrame:
+    def team_aliases(self) -> Lookup:
         """Former and misspelt team names, with their standard names."""
-        return self._inputs.lookup_table("team_aliases")
+        return Lookup(self._inputs.table("team_aliases"))
 
     @cached_property
-    def venue_aliases(self) -> DataFrame:
+    def venue_aliases(self) -> Lookup:
         """Variants of venue names, with their standard names."""
-        return self._inputs.lookup_table("venue_aliases")
+        return Lookup(self._inputs.table("venue_aliases"))
 
     @cached_property
-    def city_aliases(self) -> DataFrame:
+    def city_aliases(self) -> Lookup:
         """Former city names, with their standard names."""
-        return self._inputs.lookup_table("city_aliases")
+        return Lookup(self._inputs.table("city_aliases"))
 
     @cached_property
-    def venue_cities(self) -> DataFrame:
+    def venue_cities(self) -> Lookup:
         """The city to assume at a standard venue when none is recorded."""
-        return self._inputs.lookup_table("venue_cities")
+        return Lookup(self._inputs.table("venue_cities"))
 
     @cached_property
     def listing(self) -> DataFrame:
@@ -52,12 +52,11 @@ class Rules:
         )
 
 
-def apply_aliases(frame: DataFrame, aliases: DataFrame, columns: Sequence[str]) -> DataFrame:
+def apply_aliases(frame: DataFrame, aliases: Lookup, columns: Sequence[str]) -> DataFrame:
     """Replace each column by `<name>_raw` and `<name>_standard`: one exact lookup, never chained."""
     renamed = frame.withColumnsRenamed({name: f"{name}_raw" for name in columns})
-    for name in columns:
-        renamed = look_up(renamed, aliases, f"{name}_raw", f"{name}_standard")
-    return renamed.withColumns({f"{name}_standard": F.coalesce(f"{name}_standard", f"{name}_raw") for name in columns})
+    listed = aliases.add(renamed, {f"{name}_standard": f"{name}_raw" for name in columns})
+    return listed.withColumns({f"{name}_standard": F.coalesce(f"{name}_standard", f"{name}_raw") for name in columns})
 
 
 def standardize_calendar(raw_matches: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def standardize_venues(matches: DataFrame, rules: Rules) -> DataFrame:
 def standardize_places(matches: DataFrame, rules: Rules) -> DataFrame:
     """Give venue and city their standard names, and fill a missing city from the standard venue."""
     renamed = apply_aliases(standardize_venues(matches, rules), rules.city_aliases, ["city"])
-    filled = look_up(renamed, rules.venue_cities, "venue_standard", "city_of_venue")
+    filled = rules.venue_cities.add(renamed, {"city_of_venue": "venue_standard"})
     return filled.withColumn("city_standard", F.coalesce("city_standard", "city_of_venue")).drop("city_of_venue")
 
 

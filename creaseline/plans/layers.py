@@ -199,5 +199,6 @@ class Archive(Summaries):
     def with_shared_innings(self) -> "Archive":
         """An archive whose innings summary is computed now, so that the deliveries are scanned for it only once."""
         shared = Archive(self.spark, self.inputs.path)
+        shared.rules = self.rules
         shared.innings_summary = materialize(self.innings_summary)
         return shared

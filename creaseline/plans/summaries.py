@@ -4,15 +4,16 @@ The match table grows with the deliveries, so no plan here forces it to be broad
 one row per match and innings or player, mostly before any shuffle, and only those rows are joined to their match.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline import schemas
 from creaseline.functions import cricket
-from creaseline.functions.aggregates import total
 from creaseline.functions.logic import holds
 from creaseline.functions.rates import Rate
-from creaseline.operators.reshape import as_rows, named, stack
+from creaseline.operators.reshape import as_rows, named
 
 INNINGS_TOTALS = [
     "recorded_deliveries", "legal_balls", "illegal_deliveries", "total_runs", "batsman_runs", "extra_runs",
@@ -153,30 +154,31 @@ def team_season_summary(matches: DataFrame, innings: DataFrame) -> DataFrame:
     return _finish(seasons.fillna(0, TEAM_SCORING_TOTALS), "team_season_summary")
 
 
+def _player_seasons(matches: DataFrame, balls: DataFrame, player: str, totals: Mapping[str, Column]) -> DataFrame:
+    """`matches` and additive totals for each season and each name in the column `player`."""
+    per_match = balls.where(F.isnotnull(player)).groupBy("match_id", player).agg(*named(totals))
+    return (
+        per_match.join(match_seasons(matches), "match_id")
+        .groupBy("season", player)
+        .agg(F.count("*").alias("matches"), *[F.sum(name).alias(name) for name in totals])
+    )
+
+
 def batting_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per season and batter. A dismissal counts against the player who was out, striker or not."""
-    at_strike = {
-        "runs": F.col("batsman_runs"),
-        "balls_faced": cricket.is_ball_faced().cast("int"),
-        "fours": cricket.is_four().cast("int"),
-        "sixes": cricket.is_six().cast("int"),
-        "dot_balls": cricket.is_dot_ball().cast("int"),
+    totals = {
+        "runs": F.sum("batsman_runs"),
+        "balls_faced": F.count_if(cricket.is_ball_faced()),
+        "fours": F.count_if(cricket.is_four()),
+        "sixes": F.count_if(cricket.is_six()),
+        "dot_balls": F.count_if(cricket.is_dot_ball()),
     }
-    balls = deliveries.where(F.col("batter").isNotNull()).select(
-        "match_id", "batter", F.lit(True).alias("batted"), *named(at_strike)
-    )
-    outs = deliveries.where(cricket.is_dismissal()).select(
-        "match_id", F.col("player_dismissed").alias("batter"), F.lit(1).alias("dismissals")
-    )
-    sums = [total(name).alias(name) for name in [*at_strike, "dismissals"]]
-    per_match = stack([balls, outs]).groupBy("match_id", "batter").agg(F.max("batted").alias("batted"), *sums)
-    per_season = (
-        per_match.join(match_seasons(matches), "match_id")
-        .groupBy("season", "batter")
-        .agg(F.count_if("batted").alias("matches"), *sums)
-        .where(F.col("matches") > 0)
-    )
-    return _finish(per_season.withColumn("boundary_runs", cricket.boundary_runs()), "batting_summary")
+    outs = deliveries.where(cricket.is_dismissal()).select("match_id", F.col("player_dismissed").alias("batter"))
+    dismissals = _player_seasons(matches, outs, "batter", {"dismissals": F.count("*")}).drop("matches")
+    # Both sides are already partitioned by this key, and Spark drops the join from a plan that uses no dismissals.
+    seasons = _player_seasons(matches, deliveries, "batter", totals).join(dismissals, ["season", "batter"], "left")
+    derived = {"dismissals": F.coalesce("dismissals", F.lit(0)), "boundary_runs": cricket.boundary_runs()}
+    return _finish(seasons.withColumns(derived), "batting_summary")
 
 
 def bowling_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -189,11 +191,6 @@ def bowling_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         "wides": F.count_if(F.col("extras_type") == "wides"),
         "no_balls": F.count_if(F.col("extras_type") == "noballs"),
     }
-    per_match = deliveries.where(F.col("bowler").isNotNull()).groupBy("match_id", "bowler").agg(*named(totals))
-    per_season = (
-        per_match.join(match_seasons(matches), "match_id")
-        .groupBy("season", "bowler")
-        .agg(F.count("*").alias("matches"), *[F.sum(name).alias(name) for name in totals])
-    )
+    seasons = _player_seasons(matches, deliveries, "bowler", totals)
     overs = F.col("legal_balls") / cricket.BALLS_PER_OVER
-    return _finish(per_season.withColumn("overs_bowled", overs), "bowling_summary")
+    return _finish(seasons.withColumn("overs_bowled", overs), "bowling_summary")

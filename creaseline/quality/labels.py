@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.aggregates import total
 from creaseline.functions.text import is_blank
-from creaseline.operators.joins import look_up
 from creaseline.operators.reshape import as_rows, stack
 from creaseline.plans.cleaning import Rules
 from creaseline.quality.checks import WARN, Check, rows_where, run_checks
@@ -72,7 +71,7 @@ def check_standard_labels(matches: DataFrame, deliveries: DataFrame, rules: Rule
     return stack(
         [
             run_checks(renamings(matches, deliveries, rules), of_renamings),
-            run_checks(look_up(matches, rules.venue_cities, "venue_standard", "city_of_venue"), of_places),
+            run_checks(rules.venue_cities.add(matches, {"city_of_venue": "venue_standard"}), of_places),
             run_checks(venues_in_many_cities(matches), of_venues),
         ]
     )

@@ -9,11 +9,8 @@ SETTINGS = {
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The ids of all events ever seen are streaming state, so that state has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A task that splits its rows over a few folders, such as accepted and quarantined, need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A validation run has more distinct stages than the default cache of 100 generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -15,7 +15,7 @@ class MatchBuckets:
     """Runs of `span` consecutive match ids, dealt out over `count` buckets.
 
     Matches being played or corrected tend to have recent, neighbouring ids. They share a few buckets this way,
-    whereas a hash would scatter them over all.
+    whereas a hash would scatter them over all. Ids that follow no such pattern cost time, never correctness.
     """
 
     count: int = 256

@@ -61,9 +61,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that this library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self._spark = spark
-        self._path = f"{parent}/{uuid.uuid4().hex}"
+        self._path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
     @property
     def path(self) -> str:

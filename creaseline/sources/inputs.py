@@ -1,14 +1,11 @@
 """The folder that holds the raw tables, the live feed and the cleaning rules."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creaseline.schemas import INPUT_TABLES
 from creaseline.sources import files
 from creaseline.sources.csv_folders import read_raw_csv
 
-RULE_BROADCAST_BYTES = 4 * 1024 * 1024
-
 
 class InputFolder:
     """Tables stored as `<name>.parquet` or `<name>.csv`, each a single file or a folder of files."""
@@ -36,19 +33,6 @@ class InputFolder:
             return read_raw_csv(self.spark, location, INPUT_TABLES[name])
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(location)
 
-    def lookup_table(self, name: str) -> DataFrame:
-        """A two-column rule table for joining: broadcast if its stored size is small, otherwise shuffled.
-
-        Grouping by the key stops a query on rules that contradict each other. It also proves to Spark that a lookup
-        cannot multiply rows, so a plan drops every lookup whose result it does not use.
-        """
-        key, value = INPUT_TABLES[name].names
-        conflict = F.raise_error(F.concat(F.lit(f"{name} has contradicting rules for "), key))
-        only_value = F.when(F.min(value) != F.max(value), conflict).otherwise(F.min(value)).alias(value)
-        if self.size_in_bytes(name) > RULE_BROADCAST_BYTES:
-            return self.table(name).groupBy(key).agg(only_value)
-        return F.broadcast(self.table(name).coalesce(1).groupBy(key).agg(only_value))
-
     def require_columns(self, *names: str) -> None:
         """Stop if a Parquet table lacks a declared column, which would otherwise be read as all nulls."""
         for name in names:

@@ -3,7 +3,7 @@
 A job writes ordinary Parquet or CSV folders aside, checks them, and then adds one small numbered JSON file that
 lists them. Readers follow the newest such file, so a job that fails or is stopped changes nothing for them:
 
-    <root>/data/<run>/<table>/part-*.parquet
+    <root>/data/<table>-<unique suffix>/part-*.parquet
     <root>/releases/000000000001.json
 
 A store has one writer at a time. Earlier releases stay readable until their owner clears them away.
@@ -11,6 +11,7 @@ A store has one writer at a time. Earlier releases stay readable until their own
 
 import json
 import posixpath
+from collections import deque
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -25,13 +26,15 @@ from creaseline.sources.csv_folders import read_exact_csv, write_exact_csv
 DATA, RELEASES = "data", "releases"
 WHOLE = "whole"
 
+FOLDERS_PER_PART = 16
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows are: one folder per part, relative to the store's root."""
+    """Where a table's rows are: the folders of each part, relative to the store's root."""
 
     schema: dict
-    folders: dict[str, str]
+    folders: dict[str, list[str]]
     file_format: str = "parquet"
 
 
@@ -51,8 +54,8 @@ class Release:
         if name not in self.tables:
             raise FileNotFoundError(f"{self.root} holds no table {name}")
         folders = self.tables[name].folders
-        wanted = folders if parts is None else [str(part) for part in parts if str(part) in folders]
-        return [f"{self.root}/{folders[part]}" for part in wanted]
+        wanted = folders if parts is None else map(str, parts)
+        return [f"{self.root}/{folder}" for part in wanted for folder in folders.get(part, [])]
 
     def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
         """A table, or the given parts of it."""
@@ -77,31 +80,41 @@ class Draft(Release):
         super().__init__(previous.spark, previous.root, previous.number + 1)
         if keep_tables:
             self.tables, self.views, self.notes = dict(previous.tables), list(previous.views), dict(previous.notes)
-        self.folder = files.OwnFolder(self.spark, f"{self.root}/{DATA}")
+        self.own_folders: list[files.OwnFolder] = []
         self.handed_over = False
 
+    def _new_folder(self, name: str) -> str:
+        folder = files.OwnFolder(self.spark, f"{self.root}/{DATA}", name)
+        self.own_folders.append(folder)
+        return folder.path
+
     def _relative(self, path: str) -> str:
         return posixpath.relpath(path, self.root)
 
     def _write_by_part(self, name: str, frame: DataFrame) -> dict[str, str]:
-        path = f"{self.folder.path}/{name}"
+        path = self._new_folder(name)
         frame.write.partitionBy("part").parquet(path)
         written = files.names_in(self.spark, path, "part=*")
         return {entry.removeprefix("part="): self._relative(f"{path}/{entry}") for entry in written}
 
-    def _folders(self, name: str) -> dict[str, str]:
+    def _folders(self, name: str) -> dict[str, list[str]]:
         return self.tables[name].folders if name in self.tables else {}
 
+    def _record(self, name: str, schema: StructType, added: Mapping[str, str], dropped: Collection[str] = ()) -> None:
+        kept = {part: folders for part, folders in self._folders(name).items() if part not in dropped}
+        grown = {part: [*kept.get(part, []), folder] for part, folder in added.items()}
+        self.tables[name] = StoredTable(schema.jsonValue(), kept | grown)
+
     def write(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a whole table, and return it as read back from its files."""
-        path = f"{self.folder.path}/{name}"
+        path = self._new_folder(name)
         if file_format == "csv":
             write_exact_csv(frame, path)
         elif file_format == "parquet":
             frame.write.parquet(path)
         else:
             raise ValueError(f"The file format must be parquet or csv, not {file_format}")
-        self.tables[name] = StoredTable(frame.schema.jsonValue(), {WHOLE: self._relative(path)}, file_format)
+        self.tables[name] = StoredTable(frame.schema.jsonValue(), {WHOLE: [self._relative(path)]}, file_format)
         return self.read(name)
 
     def write_parts(
@@ -112,17 +125,22 @@ class Draft(Release):
         replacing: Collection[int] = (),
         carried_over: DataFrame | None = None,
     ) -> None:
-        """Write rows into the parts that `part` numbers. Parts in `replacing` go even if no row is left for them.
+        """Add rows to the parts that `part` numbers. The parts in `replacing` lose all their earlier rows.
 
         `carried_over` are further rows that come straight from the files of those parts, and so need no shuffle.
         """
-        dropped = {str(number) for number in replacing}
-        kept = {number: folder for number, folder in self._folders(name).items() if number not in dropped}
         # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
         rows = frame.withColumn("part", part).hint("rebalance", "part")
         if carried_over is not None:
             rows = rows.unionByName(carried_over.withColumn("part", part))
-        self.tables[name] = StoredTable(frame.schema.jsonValue(), kept | self._write_by_part(name, rows))
+        self._record(name, frame.schema, self._write_by_part(name, rows), {str(number) for number in replacing})
+
+    def append_parts(self, name: str, frame: DataFrame, part: Column) -> None:
+        """`write_parts` for frequent small additions: a part that lies in many folders by now is rewritten as one."""
+        scattered = [int(number) for number, folders in self._folders(name).items() if len(folders) >= FOLDERS_PER_PART]
+        if scattered:
+            frame = frame.unionByName(self.read(name, scattered))
+        self.write_parts(name, frame, part, scattered)
 
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to a table."""
@@ -132,14 +150,16 @@ class Draft(Release):
         """Append each row to the table that `table` names for it, in one pass. Each table has its own columns."""
         written = self._write_by_part("-".join(columns), frame.withColumn("part", table))
         for name, selected in columns.items():
-            added = {str(self.number): written[name]} if name in written else {}
-            self.tables[name] = StoredTable(frame.select(*selected).schema.jsonValue(), self._folders(name) | added)
+            self._record(name, frame.select(*selected).schema, {WHOLE: written[name]} if name in written else {})
 
     def adopt(self, source: Release, name: str) -> None:
         """Take over a table of another store without copying its files."""
         stored = source.tables[name]
-        folders = {part: self._relative(f"{source.root}/{folder}") for part, folder in stored.folders.items()}
-        self.tables[name] = replace(stored, folders=folders)
+        relocated = {
+            part: [self._relative(f"{source.root}/{folder}") for folder in folders]
+            for part, folders in stored.folders.items()
+        }
+        self.tables[name] = replace(stored, folders=relocated)
 
     def publish(self, **notes) -> None:
         """Make this the store's current release."""
@@ -151,6 +171,25 @@ class Draft(Release):
         files.create_text(self.spark, f"{self.root}/{RELEASES}/{self.number:012d}.json", listing)
 
 
+class Retention:
+    """Keeps a writer that publishes again and again, such as a stream, from filling its store.
+
+    Only folders that this writer made are removed, once none of its last `releases_kept` releases lists them.
+    """
+
+    def __init__(self, releases_kept: int):
+        self._written: dict[str, files.OwnFolder] = {}
+        self._listed: deque[set[str]] = deque(maxlen=releases_kept)
+
+    def clear_after(self, published: Draft) -> None:
+        """Take note of a new release, and remove the folders that have thereby become too old."""
+        self._written |= {folder.path: folder for folder in published.own_folders}
+        locations = [location for name in published.tables for location in published.locations(name)]
+        self._listed.append({*locations, *map(posixpath.dirname, locations)})
+        for path in self._written.keys() - set().union(*self._listed):
+            self._written.pop(path).discard()
+
+
 class Store:
     """A location that holds successive releases of some tables."""
 
@@ -188,7 +227,8 @@ class Store:
             yield draft
         finally:
             if not draft.handed_over:
-                draft.folder.discard()
+                for folder in draft.own_folders:
+                    folder.discard()
 
     def replace(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Publish a new version of one table, keeping the others, and return it as read back."""

@@ -1,60 +1,64 @@
 """Cleaning live events as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
 from creaseline.functions import cricket
 from creaseline.functions.aggregates import names_that_hold
+from creaseline.operators.lookup import Lookup
+from creaseline.parallel import in_parallel
 from creaseline.plans.cleaning import apply_aliases
-from creaseline.schemas import BOOLEAN, DELIVERY_FEED, DELIVERY_TEAM_COLUMNS, TEXT, columns, joined
-from creaseline.streaming.running import start
-
-SOUND_EVENTS = joined(DELIVERY_FEED, columns(is_legal_delivery=BOOLEAN))
-JUDGED_EVENTS = joined(SOUND_EVENTS, columns(reasons=ArrayType(TEXT), verdict=TEXT))
-
-
-def judge_events(events: DataFrame, team_aliases: DataFrame) -> DataFrame:
-    """Events with standard teams, the legal-ball flag, their faults as `reasons`, and a `verdict`."""
-    details_missing = F.isnull("player_dismissed") | F.isnull("dismissal_kind")
-    faults = {
-        "negative_runs": cricket.has_negative_runs(),
-        "run_arithmetic": cricket.has_wrong_total(),
-        "wicket_details_missing": (F.col("is_wicket") == 1) & details_missing,
-    }
-    standard = apply_aliases(events, team_aliases, DELIVERY_TEAM_COLUMNS).withColumnsRenamed(
-        {f"{name}_standard": name for name in DELIVERY_TEAM_COLUMNS}
-    )
-    judged = standard.withColumns({"is_legal_delivery": cricket.is_legal_ball(), "reasons": names_that_hold(faults)})
-    verdict = F.when(F.size("reasons") == 0, "sound").otherwise("quarantined")
-    return judged.withColumn("verdict", verdict).select(*JUDGED_EVENTS.names)
-
-
-class CleanFeed:
-    """Every event of the feed exactly once: sound ones in `events/verdict=sound`, the rest in quarantine beside it.
-
-    Both are partitions of one file sink, whose log commits them together with the stream's progress. A redelivery
-    may come at any time, so there is no watermark, and the state keeps one small key per event.
+from creaseline.schemas import DELIVERY_FEED, DELIVERY_TEAM_COLUMNS
+from creaseline.sources.buckets import MatchBuckets
+from creaseline.sources.store import Draft, Store
+from creaseline.streaming.sink import FeedSink
+
+SOUND, QUARANTINED = "sound_events", "quarantined_events"
+
+
+def _append_unseen(draft: Draft, table: str, events: DataFrame, buckets: MatchBuckets) -> None:
+    """Append each event that the table does not hold yet. Its copies can only be in the bucket of its match."""
+    unseen = events.dropDuplicates(["event_id"])
+    if table in draft.tables:
+        unseen = unseen.join(draft.read(table, buckets.touched_by(events)), "event_id", "left_anti")
+    draft.append_parts(table, unseen, buckets.of())
+
+
+class CleanFeed(FeedSink):
+    """Every event of the feed exactly once: the sound ones in one table, the faulty ones with reasons in another.
+
+    The tables themselves are the memory of what has been seen. Dropping duplicates on the stream instead would keep
+    every id in executor state for ever, and send all copies of an event to one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    def __init__(self, home: Store, team_aliases: Lookup, buckets: MatchBuckets | None = None):
+        super().__init__(home, buckets)
+        self._team_aliases = team_aliases
 
-    def start(self, feed: DataFrame, team_aliases: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a streaming feed; see `running.start` for `every`."""
-        judged = judge_events(feed.dropDuplicates(["event_id"]), team_aliases)
-        sink = judged.writeStream.format("parquet").partitionBy("verdict").option("path", f"{self.folder}/events")
-        return start(sink, self.folder, every)
+    def entries(self, events: DataFrame) -> DataFrame:
+        details_missing = F.isnull("player_dismissed") | F.isnull("dismissal_kind")
+        faults = {
+            "negative_runs": cricket.has_negative_runs(),
+            "run_arithmetic": cricket.has_wrong_total(),
+            "wicket_details_missing": (F.col("is_wicket") == 1) & details_missing,
+        }
+        standard = apply_aliases(events, self._team_aliases, DELIVERY_TEAM_COLUMNS).withColumnsRenamed(
+            {f"{name}_standard": name for name in DELIVERY_TEAM_COLUMNS}
+        )
+        legal = cricket.is_legal_ball().alias("is_legal_delivery")
+        return standard.select(*DELIVERY_FEED.names, legal, names_that_hold(faults).alias("reasons"))
 
-    def _events(self, verdict: str) -> DataFrame:
-        return self.spark.read.schema(JUDGED_EVENTS).parquet(f"{self.folder}/events").where(F.col("verdict") == verdict)
+    def merge(self, draft: Draft, entries: DataFrame, buckets: MatchBuckets) -> None:
+        is_sound = F.size("reasons") == 0
+        tables = {SOUND: entries.where(is_sound).drop("reasons"), QUARANTINED: entries.where(~is_sound)}
+        in_parallel(draft.spark, [partial(_append_unseen, draft, *table, buckets) for table in tables.items()])
 
-    def sound(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The sound events so far."""
-        return self._events("sound").select(*SOUND_EVENTS.names)
+        return self.store.read(SOUND)
 
     def quarantined(self) -> DataFrame:
         """The faulty events so far, with their reasons."""
-        return self._events("quarantined").drop("verdict")
+        return self.store.read(QUARANTINED)

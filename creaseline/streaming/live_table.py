@@ -1,76 +1,53 @@
-"""Keeping a stored table current from a feed in which no event is ever too late.
+"""Results that follow the feed, and that a late event or a correction can change after the fact."""
 
-A watermark would drop the corrections that come days after a match, and without one Spark could never evict its
-state. So what must be remembered is kept in a ledger on shared storage, split into buckets of matches. A micro-batch
-reads and rewrites only the buckets of its own matches; finished matches cost nothing until an event reopens them.
-"""
-
-from abc import ABC, abstractmethod
-from dataclasses import asdict
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.sources.buckets import MatchBuckets
-from creaseline.sources.store import Draft, Store
-from creaseline.streaming.running import start
-
-LEDGER, BY_MATCH, OVERALL = "ledger", "by_match", "overall"
+from creaseline.sources.store import Draft
+from creaseline.streaming.sink import FeedSink
 
+LEDGER, IN_PLAY, BY_MATCH, OVERALL = "ledger", "in_play", "by_match", "overall"
 
-class LiveTable(ABC):
-    """A result that follows the feed. A subclass says what to remember of the events and what to make of it."""
 
-    def __init__(self, home: Store, buckets: MatchBuckets | None = None):
-        """`home` takes the tables and the stream's progress. `buckets` counts only when they are first written."""
-        self._folder = home.root
-        self._buckets = buckets or MatchBuckets()
-        self.store = home.child("tables")
+class LiveTable(FeedSink):
+    """A result that follows the feed. A subclass says what to remember of the events and what to make of it.
 
-    @abstractmethod
-    def entries(self, events: DataFrame) -> DataFrame:
-        """One ledger row, with `match_id`, per event."""
+    A batch is appended to a ledger, and only the matches that it mentions are worked out again. The events of other
+    matches are neither shuffled nor rewritten for it.
+    """
 
     @abstractmethod
     def condense(self, entries: DataFrame) -> DataFrame:
-        """Old and new ledger rows merged into what has to be remembered."""
+        """Entries merged into what has to be remembered. Applying this in several steps must give the same."""
 
     @abstractmethod
     def by_match(self, ledger: DataFrame) -> DataFrame:
-        """Result rows, with `match_id`, each of which depends on one match alone."""
+        """From condensed entries, result rows with `match_id` that each depend on one match alone."""
 
     def overall(self, by_match: DataFrame) -> DataFrame | None:
         """The result across matches, where the rows per match are not the result already."""
         return None
 
-    def _update(self, draft: Draft, entries: DataFrame, buckets: MatchBuckets) -> None:
-        touched = buckets.touched_by(entries)
-        if LEDGER in draft.tables:
-            entries = draft.read(LEDGER, touched).unionByName(entries)
-        draft.write_parts(LEDGER, self.condense(entries), buckets.of(), touched)
-        draft.write_parts(BY_MATCH, self.by_match(draft.read(LEDGER, touched)), buckets.of(), touched)
+    def _redo_matches(self, draft: Draft, entries: DataFrame, buckets: MatchBuckets) -> None:
+        # Once written, the list has a measured size by which Spark decides whether to broadcast it.
+        in_play = draft.write(IN_PLAY, entries.select("match_id").distinct())
+        touched = buckets.touched_by(in_play)
+        redone = self.by_match(self.condense(draft.read(LEDGER, touched).join(in_play, "match_id", "left_semi")))
+        others = draft.read(BY_MATCH, touched).join(in_play, "match_id", "left_anti")
+        draft.write_parts(BY_MATCH, redone.unionByName(others), buckets.of(), touched)
+
+    def merge(self, draft: Draft, entries: DataFrame, buckets: MatchBuckets) -> None:
+        draft.append_parts(LEDGER, self.condense(entries), buckets.of())
+        if BY_MATCH in draft.tables:
+            self._redo_matches(draft, entries, buckets)
+        else:
+            draft.write_parts(BY_MATCH, self.by_match(draft.read(LEDGER)), buckets.of())
         overall = self.overall(draft.read(BY_MATCH))
         if overall is not None:
             draft.write(OVERALL, overall)
 
-    def apply_batch(self, entries: DataFrame, batch_id: int) -> None:
-        """Publish ledger, result and batch number together. A batch that is replayed after a stop is passed over."""
-        release = self.store.current()
-        last_applied = release.notes.get("batch_id", -1)
-        if batch_id == last_applied:
-            return
-        if batch_id != last_applied + 1:
-            raise RuntimeError(f"{self._folder} is at batch {last_applied}, but the stream is at batch {batch_id}")
-        buckets = MatchBuckets(**release.notes.get("buckets", asdict(self._buckets)))
-        with self.store.draft(release) as draft:
-            self._update(draft, entries, buckets)
-            draft.publish(batch_id=batch_id, buckets=asdict(buckets))
-
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a streaming feed; see `running.start` for `every`."""
-        return start(self.entries(feed).writeStream.foreachBatch(self.apply_batch), self._folder, every)
-
     def read(self) -> DataFrame:
-        """The result as of the last finished batch."""
         release = self.store.current()
         return release.read(OVERALL if OVERALL in release.tables else BY_MATCH)

@@ -10,9 +10,9 @@ from creaseline.plans.layers import Archive
 from creaseline.sources.inputs import InputFolder
 from creaseline.sources.outputs import Outputs
 from creaseline.streaming.cleaning import CleanFeed
-from creaseline.streaming.live_table import LiveTable
 from creaseline.streaming.monitoring import FeedHealth, PlaySessions
 from creaseline.streaming.scores import Scoreboard, SeasonLeaders
+from creaseline.streaming.sink import FeedSink
 
 # A long backlog is worked off in batches of about this size, so that a stop loses little.
 BYTES_PER_BATCH = 64 * 1024**3
@@ -22,19 +22,17 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return InputFolder(spark, data_dir).stream("delivery_feed", maxBytesPerTrigger=BYTES_PER_BATCH)
 
 
-def _follow(table: LiveTable, feed: DataFrame, every: str | None) -> DataFrame:
-    table.start(feed, every).awaitTermination()
-    return table.read()
+def _follow(sink: FeedSink, feed: DataFrame, every: str | None) -> DataFrame:
+    sink.start(feed, every).awaitTermination()
+    return sink.read()
 
 
 def stream_clean_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Drop redeliveries, set faulty events aside, and append the rest to a table."""
-    cleaned = CleanFeed(spark, Outputs(spark, output_dir).live("clean_deliveries").root)
-    team_aliases = Archive(spark, data_dir).rules.team_aliases
-    cleaned.start(_feed(spark, data_dir), team_aliases, every).awaitTermination()
-    return cleaned.sound()
+    home = Outputs(spark, output_dir).live("clean_deliveries")
+    return _follow(CleanFeed(home, Archive(spark, data_dir).rules.team_aliases), _feed(spark, data_dir), every)
 
 
 def stream_live_scoreboard(

@@ -1,6 +1,6 @@
 """Scores and leaders that honour corrections.
 
-The ledger holds each ball's current event. Totals are recomputed from it, which takes back whatever a corrected or
+A match's totals are recomputed from the current event of each of its balls, which takes back whatever a corrected or
 struck-out ball had added.
 """
 

@@ -15,9 +15,10 @@ from creaseline.operators.duplicates import latest_per_key, unpaired_rows
 from creaseline.operators.fixed_point import NotConverged, solve_fixed_point
 from creaseline.operators.joins import CardinalityError, KeySet, checked_join
 from creaseline.operators.leaderboards import Board, leaderboards
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.ranking import first_ranks, highest, lowest, number_rows, rank_rows, rank_side_by_side
 from creaseline.operators.reshape import literal_rows
-from creaseline.schemas import BIGINT, DOUBLE, TEXT, columns
+from creaseline.schemas import ALIASES, BIGINT, DOUBLE, TEXT, columns
 from tests.records import by_key, rows_of
 
 PAIRS = columns(a=BIGINT, b=BIGINT)
@@ -154,11 +155,31 @@ def test_key_set_is_broadcast_only_up_to_its_limit(spark, capsys, limit, join):
     assert join in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("inline_limit", [0, 3, 4])
+def test_lookup_is_inlined_only_up_to_its_limit_and_gives_the_same_either_way(spark, capsys, inline_limit):
+    odd = 'it\'s "${x}" \\ \N{CRICKET BAT AND BALL}'
+    rules = literal_rows(spark, [("a", "b"), ("a", "b"), ("b", odd), (odd, ""), (None, "c")], ALIASES)
+    names = literal_rows(spark, [(name,) for name in ("a", "b", odd, "A", None)], columns(name=TEXT))
+    found = Lookup(rules, inline_limit).add(names, {"listed": "name"})
+    assert dict(found.collect()) == {"a": "b", "b": odd, odd: "", "A": None, None: None}
+    assert found.count() == 5
+    found.explain()
+    assert ("Join" in capsys.readouterr().out) == (inline_limit < 4)
+
+
+@pytest.mark.parametrize("inline_limit", [0, 2])
+def test_lookup_refuses_rules_that_contradict_each_other(spark, inline_limit):
+    rules = literal_rows(spark, [("a", "b"), ("a", "c")], ALIASES)
+    with pytest.raises(CardinalityError, match="'a'"):
+        Lookup(rules, inline_limit).add(rules, {"listed": "raw_name"})
+
+
 def test_unpaired_rows_counts_repeats_and_sees_a_moved_null(spark):
     shared = [(number, number) for number in range(5000)]
     left = literal_rows(spark, [*shared, (7, 7), (7, 7), (1, None)], PAIRS)
     right = literal_rows(spark, [*shared, (None, 1)], PAIRS)
     assert unpaired_rows(left, right).first() == (3, 1)
+    assert unpaired_rows(left, right, rows=F.lit(1), nulls=F.isnull("a").cast("int")).first() == (3, 1, 5001, 1)
     assert unpaired_rows(left, left.orderBy(F.desc("a"))).first() == (0, 0)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creaseline.operators.reshape import literal_rows
 from creaseline.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, RAW_DELIVERIES, TEXT, columns
-from creaseline.sources import inputs, workspace
+from creaseline.sources import workspace
 from creaseline.sources.buckets import MatchBuckets
 from creaseline.sources.fingerprints import file_digests, fingerprint
 from creaseline.sources.inputs import InputFolder
@@ -102,15 +102,6 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
         folder.table("raw_deliveries")
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10, False)])
-def test_rule_tables_are_broadcast_only_when_small(spark, sound_dir, configure, monkeypatch, capsys, limit, is_broadcast):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr(inputs, "RULE_BROADCAST_BYTES", limit)
-    folder = InputFolder(spark, sound_dir)
-    folder.table("raw_matches").join(folder.lookup_table("team_aliases"), F.col("team1") == F.col("raw_name")).explain()
-    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
-
-
 def test_fingerprint_and_digest_follow_the_files(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"one")
     before = fingerprint(spark, [str(tmp_path)])

@@ -12,9 +12,11 @@ from creaseline.duckdb_sql import statement
 from creaseline.plans.layers import Archive
 from creaseline.queries import AREAS
 from creaseline.schemas import INPUT_TABLES
+from creaseline.sources import store
 from creaseline.sources.buckets import MatchBuckets
 from creaseline.sources.inputs import InputFolder
 from creaseline.sources.store import Draft
+from creaseline.streaming import sink
 from creaseline.streaming.cleaning import CleanFeed
 from creaseline.streaming.monitoring import FeedHealth, PlaySessions
 from creaseline.streaming.scores import Scoreboard
@@ -65,6 +67,33 @@ def test_the_scoreboard_takes_back_corrected_and_struck_out_balls(outputs, arriv
     assert board.store.current().locations("ledger", [2]) == quiet_match
 
 
+def test_a_batch_leaves_the_other_matches_of_its_bucket_as_they_are(outputs, arrive):
+    board = Scoreboard(outputs.live("scoreboard"), MatchBuckets(count=1))
+    arrive(board, event(1, ball(1, runs=6)), event(2, ball(2, runs=1)))
+    later = arrive(board, event(3, ball(1, number=2, runs=4)))
+    assert rows_of(later.select("match_id", "total_runs")) == [(1, 10), (2, 1)]
+
+
+def test_a_long_run_compacts_its_ledger_and_removes_only_its_own_old_folders(
+    spark, outputs, arrive, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store, "FOLDERS_PER_PART", 2)
+    monkeypatch.setattr(sink, "RELEASES_KEPT", 1)
+    arrive(Scoreboard(outputs.live("scoreboard")), event(1, ball(runs=1)))
+    board = Scoreboard(outputs.live("scoreboard"))
+    data = Path(board.store.root, "data")
+    of_earlier_run = set(data.iterdir())
+
+    for number in (2, 3, 4):
+        add_feed_file(tmp_path, [event(number, ball(number=number, runs=1))])
+    board.start(InputFolder(spark, str(tmp_path)).stream("delivery_feed", maxFilesPerTrigger=1)).awaitTermination()
+    assert board.read().first().total_runs == 4
+    assert len(board.store.current().locations("ledger")) == 2
+    assert of_earlier_run < set(data.iterdir())
+    left = sorted(folder.name.split("-")[0] for folder in set(data.iterdir()) - of_earlier_run)
+    assert left == ["by_match", "in_play", "ledger", "ledger"]
+
+
 def test_a_late_event_joins_two_sessions_and_exactly_fifteen_minutes_is_no_break(outputs, arrive):
     sessions = PlaySessions(outputs.live("sessions"))
     apart = arrive(sessions, event(1, ball(), minute=0), event(2, ball(), minute=30), event(3, ball(), minute=45.5))
@@ -96,14 +125,14 @@ def test_a_table_refuses_a_batch_that_does_not_follow_its_last(spark, outputs):
         health.apply_batch(health.entries(frame_of(spark, "delivery_feed", [event(1, ball())])), 7)
 
 
-def test_faulty_events_are_quarantined_once_with_their_reasons(spark, sound_dir, tmp_path):
+def test_faulty_events_are_quarantined_once_with_their_reasons(spark, sound_dir, outputs, tmp_path):
     events = [event(1, ball()), event(2, ball(runs=-1, total_runs=0)), event(3, ball(**wicket(None)))]
-    cleaned = CleanFeed(spark, str(tmp_path / "output"))
+    cleaned = CleanFeed(outputs.live("clean"), Archive(spark, sound_dir).rules.team_aliases)
     for _ in range(2):
         add_feed_file(tmp_path, events)
     feed = InputFolder(spark, str(tmp_path)).stream("delivery_feed", maxFilesPerTrigger=1)
-    cleaned.start(feed, Archive(spark, sound_dir).rules.team_aliases).awaitTermination()
-    assert rows_of(cleaned.sound().select("event_id")) == [(1,)]
+    cleaned.start(feed).awaitTermination()
+    assert rows_of(cleaned.read().select("event_id")) == [(1,)]
     assert rows_of(cleaned.quarantined().select("event_id", "reasons")) == [
         (2, ["negative_runs", "run_arithmetic"]), (3, ["wicket_details_missing"]),
     ]
