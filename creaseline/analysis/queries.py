@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.analysis import batting, bowling, inventory, play, seasons, teams, toss
+from creaseline.analysis import batting, bowling, inventory, play, seasons, squads, teams, toss
 from creaseline.plans.cleaning import standardize_venues
 from creaseline.plans.layers import Archive
 
@@ -227,3 +227,15 @@ def venue_scoring_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each venue plays: first-innings scores, and how often the chase succeeds."""
     archive = Archive(spark, data_dir)
     return play.venue_scoring_profile(standardize_venues(archive.dated_matches, archive.rules), archive.raw_deliveries)
+
+
+def team_squads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who batted or bowled for each team in each season, with their runs, balls and wickets for it."""
+    archive = Archive(spark, data_dir)
+    return squads.team_squads(archive.dated_matches, archive.clean_deliveries)
+
+
+def fielding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catches, stumpings and run outs of every fielder in every season."""
+    archive = Archive(spark, data_dir)
+    return squads.fielding_summary(archive.dated_matches, archive.raw_deliveries)

@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.analysis import catalog
 from creaseline.analysis.thresholds import Thresholds
 from creaseline.dashboard.filters import Filters
-from creaseline.jobs import analyze, clean, extracts, ingest, publish, quarantine, refresh, summarize, validate
+from creaseline.jobs import (
+    analyze,
+    clean,
+    extracts,
+    ingest,
+    publish,
+    quarantine,
+    refresh,
+    snapshot,
+    summarize,
+    validate,
+)
 from creaseline.jobs.common import Outcome
 from creaseline.operators.joins import CardinalityError
 from creaseline.plans.database import Database
@@ -21,7 +32,6 @@ from creaseline.quality.checks import PASS
 from creaseline.quality.report import NO_BASELINE, Baseline, ChecksFailed
 from creaseline.queries import AREAS, QUERIES
 from creaseline.session import build_session
-from creaseline.sources.csv_text import read_source_folder
 from creaseline.sources.outputs import Outputs
 from creaseline.sources.store import Release, Store
 
@@ -66,8 +76,19 @@ class Commands:
     def ingest(self) -> DataFrame:
         """Load a folder of CSV files by header name into a typed table, setting unreadable lines aside."""
         dataset = self._options.dataset
-        files = read_source_folder(self._spark, self._options.input, dataset)
-        return ingest.ingest_files(files, dataset, self._outputs.ingested(dataset))
+        return ingest.ingest_folder(self._options.input, dataset, self._outputs.ingested(dataset))
+
+    def upsert(self) -> DataFrame:
+        """Merge reissued and late match rows into the stored match table."""
+        return QUERIES["upsert_matches"](self._spark, self._options.input, self._options.output)
+
+    def correct(self) -> DataFrame:
+        """Merge the feed's new, corrected and struck-out balls into the stored delivery table."""
+        return QUERIES["merge_delivery_corrections"](self._spark, self._options.input, self._options.output)
+
+    def snapshot(self) -> DataFrame:
+        """Write a new input folder that includes everything ingested, updated and corrected so far."""
+        return snapshot.take_snapshot(self._archive.inputs, self._outputs, self._options.folder)
 
     def quarantine(self) -> Outcome:
         """Split the raw tables into sound matches and faulty ones, with reasons."""
@@ -155,6 +176,7 @@ ARGUMENTS = {
     "name": dict(choices=QUERIES, metavar="NAME", help="the query"),
     "job": dict(choices=AREAS["streaming"]),
     "dataset": dict(choices=ingest.FILE_KINDS),
+    "folder": dict(help="where to write; it must be new or empty"),
     "statement": dict(help="the query's text"),
     "--input": dict(required=True, metavar="FOLDER", help="the folder to read"),
     "--format": dict(choices=["parquet", "csv"], default="parquet", help="the format of the written tables"),
@@ -171,6 +193,9 @@ ARGUMENTS = {
 COMMAND_ARGUMENTS = {
     "refresh": ["--input"],
     "ingest": ["dataset", "--input"],
+    "upsert": ["--input"],
+    "correct": ["--input"],
+    "snapshot": ["folder", "--input"],
     "quarantine": ["--input"],
     "clean": ["--input", "--unchecked", "--format"],
     "validate": ["--input", "--from-database", "--baseline"],
@@ -230,6 +255,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     commands = Commands(SparkSession.getActiveSession() or build_session(options.local), options)
     try:
         return 0 if _show(getattr(commands, options.command)()) else 1
-    except (ChecksFailed, CardinalityError, publish.UnexpectedObjects, FileNotFoundError) as refusal:
+    except (ChecksFailed, CardinalityError, publish.UnexpectedObjects, FileNotFoundError, FileExistsError) as refusal:
         log.error("%s", refusal)
         return 1

@@ -104,7 +104,8 @@ def match_mix_by_selection(tables: Summaries) -> DataFrame:
     """How the matches of every selection divide by result, by toss decision and by stage. Null is a label too."""
     selected = by_selection(tables.match_outcomes, "season_label")
     charts = as_rows({"chart": name, "label": F.col(name)} for name in ("result", "toss_decision", "match_stage"))
-    bars = selected.select("selection", charts).groupBy("selection", "chart", "label").agg(F.count("*").alias("matches"))
+    labelled = selected.select("selection", charts)
+    bars = labelled.groupBy("selection", "chart", "label").agg(F.count("*").alias("matches"))
     sizes = selected.groupBy("selection").agg(F.count("*").alias("selected_matches"))
     share = ratio(F.col("matches"), F.col("selected_matches"), 100)
     return bars.join(sizes, "selection").select(*bars.columns, share.alias("share_percent"))

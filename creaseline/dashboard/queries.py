@@ -48,6 +48,11 @@ def team_metric_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.team_metric_ranking(Archive(spark, data_dir))
 
 
+def team_charts_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams ranked by win, toss and toss-to-match percentage, for every season selection."""
+    return teams.team_charts_by_selection(Archive(spark, data_dir))
+
+
 def player_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batting and bowling cards of every season selection."""
     return players.player_kpi_cards(Archive(spark, data_dir))

@@ -1,12 +1,14 @@
-"""The team dashboard: weighted rates under the season and team filters, and a ranking by the viewer's metric."""
+"""The team dashboard: weighted rates under the season and team filters, and the ranked charts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.analysis.thresholds import DEFAULTS, Thresholds
 from creaseline.functions import cricket
 from creaseline.functions.rates import Rate
-from creaseline.operators.ranking import rank_rows
+from creaseline.operators.ranking import number_rows, rank_rows
 from creaseline.operators.reshape import as_rows
+from creaseline.plans.careers import TEAM_RESULT_TOTALS, TEAM_TOSS_TOTALS
 from creaseline.plans.layers import Summaries
 from creaseline.plans.selections import ALL, totals_by_selection
 
@@ -69,3 +71,29 @@ def team_metric_ranking(tables: Summaries) -> DataFrame:
     teams = totals_by_selection(tables.team_season_summary, "team", totals).select("selection", "team", values)
     ranked = rank_rows(teams, ["selection", "metric"], ["metric_value"], "metric_rank")
     return ranked.select("selection", "metric", "team", "metric_value", "metric_rank")
+
+
+def team_charts_by_selection(tables: Summaries, limits: Thresholds = DEFAULTS) -> DataFrame:
+    """The ranked bar charts of team percentages in every selection.
+
+    The minimum samples are meant for careers, so they apply to all seasons together but not to a single one.
+    """
+    minimums = {
+        "win_percentage": limits.min_decided_matches,
+        "toss_win_percentage": limits.min_toss_matches,
+        "toss_to_match_win_percentage": limits.min_decided_toss_wins,
+    }
+    charts = as_rows(
+        {
+            "chart": name,
+            "attempts": F.col(WEIGHTED_RATES[name].denominator),
+            "successes": F.col(WEIGHTED_RATES[name].numerator),
+            "percentage": WEIGHTED_RATES[name].exact(),
+            "minimum": F.when(F.col("selection") == ALL, minimum).otherwise(1),
+        }
+        for name, minimum in minimums.items()
+    )
+    teams = totals_by_selection(tables.team_results, "team", TEAM_RESULT_TOTALS + TEAM_TOSS_TOTALS)
+    bars = teams.select("selection", "team", charts).where(F.col("attempts") >= F.col("minimum"))
+    placed = number_rows(bars, ["selection", "chart"], [F.desc("percentage"), F.desc("successes"), "team"])
+    return placed.select("selection", "chart", "place", "team", "attempts", "successes", "percentage")

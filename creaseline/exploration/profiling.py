@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.aggregates import count_cells, total
 from creaseline.functions.rates import ratio
 from creaseline.operators.distributions import describe
-from creaseline.operators.reshape import as_rows, literal_rows, named, stack, value_counts
+from creaseline.operators.reshape import as_rows, figures, literal_rows, named, stack, value_counts
 from creaseline.schemas import TEXT, columns
 
 # 2**14 registers: a sketch takes 8 KB and has a standard error of 0.8 percent.

@@ -15,7 +15,7 @@ from creaseline.plans.feed import EVENT_VERSION, current_events, standing_balls
 from creaseline.plans.summaries import batting_summary
 from creaseline.schemas import BALL_KEY, RAW_DELIVERIES
 from creaseline.sources.buckets import MatchBuckets
-from creaseline.sources.store import Store
+from creaseline.sources.store import Store, gathered
 from creaseline.sources.workspace import work_table
 
 DELIVERIES, APPLIED, BATTING = "deliveries", "applied_events", "batting_summary"
@@ -23,11 +23,14 @@ BALL_DETAILS = [name for name in RAW_DELIVERIES.names if name not in BALL_KEY]
 
 
 def load_deliveries(raw_deliveries: DataFrame, target: Store, buckets: MatchBuckets) -> None:
-    """Store the delivery table that corrections are merged into, unless the target has one already."""
+    """Store the delivery table that corrections are merged into, unless the target has one already.
+
+    An archive that is kept match by match, as most are, falls into its buckets without a shuffle.
+    """
     if DELIVERIES in target.current().tables:
         return
     with target.draft() as draft:
-        draft.write_parts(DELIVERIES, raw_deliveries, buckets.of())
+        draft.write_parts(DELIVERIES, raw_deliveries, buckets.of(), gather=buckets.scatter(raw_deliveries))
         draft.publish(buckets=asdict(buckets))
 
 
@@ -78,13 +81,13 @@ def merge_corrections(feed: DataFrame, target: Store) -> DataFrame:
     touched, in_play = buckets.touched_by(events), KeySet(events.select("match_id").distinct())
     stored = release.read(DELIVERIES, touched)
     if touched:
-        corrected, others = _apply(in_play.keep(stored), events), in_play.remove(stored)
-        if not in_play.is_broadcast:
-            corrected, others = corrected.unionByName(others), None
+        # The other matches come straight from their buckets' files, unless singling them out took a shuffle.
+        others = in_play.remove(stored) if in_play.is_broadcast else gathered(in_play.remove(stored), buckets.of())
+        merged = gathered(_apply(in_play.keep(stored), events), buckets.of()).unionByName(others)
         versions = winners.where(buckets.of().isin(touched)).select(*BALL_KEY, *EVENT_VERSION)
         with target.draft(release) as draft:
             writes = [
-                partial(draft.write_parts, DELIVERIES, corrected, buckets.of(), touched, carried_over=others),
+                partial(draft.write_parts, DELIVERIES, merged, buckets.of(), touched, gather=False),
                 partial(draft.write_parts, APPLIED, versions, buckets.of(), touched),
             ]
             in_parallel(target.spark, writes)

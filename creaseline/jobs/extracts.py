@@ -23,6 +23,7 @@ def _extracts(tables: Summaries, limits: Thresholds) -> dict[str, Callable[[], D
         "match_mix_by_selection": partial(matches.match_mix_by_selection, tables),
         "team_rates_by_selection": partial(teams.team_rates_by_selection, tables),
         "team_metric_ranking": partial(teams.team_metric_ranking, tables),
+        "team_charts_by_selection": partial(teams.team_charts_by_selection, tables, limits),
         "player_kpi_cards": partial(players.player_kpi_cards, tables),
         "player_charts_by_selection": partial(players.player_charts_by_selection, tables, limits),
         "batter_details_by_selection": partial(players.batter_details_by_selection, tables, limits),

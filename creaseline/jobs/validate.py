@@ -10,7 +10,7 @@ from creaseline.jobs.common import Outcome, conclude
 from creaseline.operators.reshape import coerce
 from creaseline.parallel import in_parallel
 from creaseline.plans.layers import RAW_PAIR, Archive, CleanLayer
-from creaseline.quality import data_loss, rules
+from creaseline.quality import data_loss, rules, scorecards
 from creaseline.quality.checks import Check, rows_where, run_checks
 from creaseline.quality.coverage import coverage_figures
 from creaseline.quality.domains import check_label_domains
@@ -32,14 +32,17 @@ from creaseline.sources.fingerprints import file_digests
 from creaseline.sources.store import Store
 
 TALLIED_CATEGORIES = ["domains", "keys", "matches", "deliveries", "labels", "data_loss"]
-LABELS_QUOTED = 10
 
 
 def _domain_findings(archive: Archive) -> DataFrame:
     raw = {name: archive.inputs.table(name) for name in RAW_PAIR}
-    examples = [F.slice(name, 1, LABELS_QUOTED).cast("string") for name in ("unknown_labels", "unseen_labels")]
-    found = F.format_string("%d blank, %d unknown such as %s, unseen %s", "blank_rows", "unknown_rows", *examples)
-    return check_label_domains(raw, archive.inputs.table("allowed_labels")).select(
+    found = F.concat_ws(
+        ", ",
+        F.format_string("%d blank, %d unknown", "blank_rows", "unknown_rows"),
+        F.concat(F.lit("such as "), "unknown_labels"),
+        F.concat(F.lit("never "), "unseen_labels"),
+    )
+    return check_label_domains(raw, archive.inputs.table("allowed_labels"), quote=F.min).select(
         F.lit("domains").alias("category"),
         F.concat_ws(".", "table_name", "column_name").alias("check_name"),
         F.lit("0 blank, 0 unknown").alias("expected"),
@@ -101,7 +104,7 @@ def validate_clean_layer(
         lambda: as_findings(check_standard_labels(matches, deliveries, archive.rules), "labels"),
         lambda: _row_findings(matches, "matches", rules.match_rules(), rules.derived_match_rules()),
         lambda: _row_findings(deliveries, "deliveries", rules.delivery_rules(), rules.derived_delivery_rules()),
-        lambda: as_findings(run_checks(rules.chase_targets(matches, deliveries), wrong_target), "targets"),
+        lambda: as_findings(run_checks(scorecards.chase_targets(matches, deliveries), wrong_target), "targets"),
     ]
     for findings in in_parallel(archive.spark, [partial(_evaluate, group) for group in groups]):
         report += findings

@@ -16,8 +16,6 @@ from creaseline.sources.workspace import work_table
 
 HELD_OUT_SEASONS = ("2012", "2013", "2014")
 
-OVERS_PER_INNINGS = 20
-WICKETS_PER_INNINGS = 10
 HALFWAY_OVER = 10
 
 # Faulty records can hold any number. Model inputs are limited to this, so that no single match decides a fit.
@@ -44,10 +42,10 @@ def _linear_score(model: LinearRegressionModel | LogisticRegressionModel, featur
 
 def _chase_features() -> list[Column]:
     """What is needed and what is left to get it with, measured against the spread of the remaining play."""
-    innings_balls = OVERS_PER_INNINGS * cricket.BALLS_PER_OVER
+    innings_balls = cricket.OVERS_PER_INNINGS * cricket.BALLS_PER_OVER
     balls_left = _within(innings_balls - (F.col("over") + 1) * cricket.BALLS_PER_OVER, 0, innings_balls)
     needed = _within(F.col("runs_needed"), 0, MOST_PLAUSIBLE_RUNS)
-    lost = _within(F.col("wickets_lost"), 0, WICKETS_PER_INNINGS) / WICKETS_PER_INNINGS
+    lost = _within(F.col("wickets_lost"), 0, cricket.WICKETS_PER_INNINGS) / cricket.WICKETS_PER_INNINGS
     spread = F.sqrt(balls_left + cricket.BALLS_PER_OVER)
     terms = [needed - balls_left, balls_left, balls_left * lost * lost, lost]
     return [term / spread for term in terms]

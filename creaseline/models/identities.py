@@ -14,8 +14,9 @@ from creaseline.functions.aggregates import label_of_largest
 from creaseline.functions.logic import holds, is_one_of
 from creaseline.functions.text import name_key
 from creaseline.operators.components import connected_components
+from creaseline.operators.joins import attach
 from creaseline.operators.reshape import as_rows
-from creaseline.sources.workspace import work_table
+from creaseline.sources.workspace import materialize, work_table
 
 SIDE_OF = {
     "batter": "batting_team_standard",
@@ -64,7 +65,7 @@ def _renamed_teams(stints: DataFrame) -> DataFrame:
     Each name ties its other labels to the one it played under most, so the work is linear even for a common name.
     """
     usual = stints.groupBy("name_key").agg(label_of_largest(F.col("team"), F.col("matches")).alias("usual"))
-    ties = stints.join(usual, "name_key").where(F.col("team") != F.col("usual"))
+    ties = attach(stints, usual, ["name_key"]).where(F.col("team") != F.col("usual"))
     shared = ties.groupBy(F.least("team", "usual").alias("one"), F.greatest("team", "usual").alias("other")).count()
     squads = stints.groupBy("team").count()
     for side in ("one", "other"):
@@ -87,7 +88,7 @@ def _people(stints: DataFrame) -> DataFrame:
     )
     years = spells.withColumn("year", F.explode(F.sequence("first_year", "last_year")))
     crowding = years.groupBy("name_key", "year").agg(F.count("*").alias("clubs"))
-    judged = years.join(crowding, ["name_key", "year"]).groupBy(*spells.columns).agg(F.max("clubs").alias("clubs"))
+    judged = attach(years, crowding, ["name_key", "year"]).groupBy(*spells.columns).agg(F.max("clubs").alias("clubs"))
 
     # A spell with namesakes stands alone. The others of a name never overlap, so there are no more of them than years.
     in_order = Window.partitionBy("name_key", F.when(F.col("clubs") > 1, F.col("club"))).orderBy("first_year")
@@ -118,15 +119,11 @@ def resolve_player_identities(matches: DataFrame, deliveries: DataFrame) -> Data
         F.count("*").alias("matches"), F.sum("mentions").alias("mentions")
     )
     person = F.concat_ws(" ", "name_key", F.coalesce("debut_team", "best_known"))
-    resolved = (
-        _with_club(entries, renamed)
-        .join(people.drop("matches"), ["name_key", "club"], "left")
-        .join(bearers, "name_key", "left")
-        .withColumn("player_id", F.md5(person))
-    )
+    placed = _with_club(entries, renamed).join(people.drop("matches"), ["name_key", "club"], "left")
+    resolved = materialize(attach(placed, bearers, ["name_key"], "left").withColumn("player_id", F.md5(person)))
     spellings = resolved.groupBy("player_id", "name").agg(F.sum("mentions").alias("mentions"))
     names = spellings.groupBy("player_id").agg(label_of_largest(F.col("name"), F.col("mentions")).alias("player_name"))
-    return resolved.join(names, "player_id").select(
+    return attach(resolved, names, ["player_id"]).select(
         "name",
         "team",
         "season",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import is_ball_faced
 from creaseline.operators.fixed_point import solve_fixed_point
-from creaseline.operators.reshape import as_rows
+from creaseline.operators.joins import attach
 from creaseline.plans.summaries import appearances
 from creaseline.sources.workspace import work_table
 
@@ -62,7 +62,7 @@ def _effects(duels: DataFrame, role: str, opponents: DataFrame, mean: float) ->
     """Balls, runs and best-fitting `effect` of each player in one role, given the other role's names and effects."""
     opposing_role, opposing_effect = opponents.columns
     unexplained = F.col("runs") - (mean + F.col(opposing_effect)) * F.col("balls")
-    return duels.join(opponents, opposing_role).groupBy(role).agg(
+    return attach(duels, opponents, [opposing_role]).groupBy(role).agg(
         F.sum("balls").alias("balls"),
         F.sum("runs").alias("runs"),
         (F.sum(unexplained) / (F.sum("balls") + PRIOR_BALLS)).alias("effect"),

@@ -154,7 +154,7 @@ def team_season_summary(matches: DataFrame, innings: DataFrame) -> DataFrame:
     return _finish(seasons.fillna(0, TEAM_SCORING_TOTALS), "team_season_summary")
 
 
-def _player_seasons(matches: DataFrame, balls: DataFrame, player: str, totals: Mapping[str, Column]) -> DataFrame:
+def player_seasons(matches: DataFrame, balls: DataFrame, player: str, totals: Mapping[str, Column]) -> DataFrame:
     """`matches` and additive totals for each season and each name in the column `player`."""
     per_match = balls.where(F.isnotnull(player)).groupBy("match_id", player).agg(*named(totals))
     return (
@@ -174,9 +174,9 @@ def batting_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         "dot_balls": F.count_if(cricket.is_dot_ball()),
     }
     outs = deliveries.where(cricket.is_dismissal()).select("match_id", F.col("player_dismissed").alias("batter"))
-    dismissals = _player_seasons(matches, outs, "batter", {"dismissals": F.count("*")}).drop("matches")
+    dismissals = player_seasons(matches, outs, "batter", {"dismissals": F.count("*")}).drop("matches")
     # Both sides are already partitioned by this key, and Spark drops the join from a plan that uses no dismissals.
-    seasons = _player_seasons(matches, deliveries, "batter", totals).join(dismissals, ["season", "batter"], "left")
+    seasons = player_seasons(matches, deliveries, "batter", totals).join(dismissals, ["season", "batter"], "left")
     derived = {"dismissals": F.coalesce("dismissals", F.lit(0)), "boundary_runs": cricket.boundary_runs()}
     return _finish(seasons.withColumns(derived), "batting_summary")
 
@@ -191,6 +191,6 @@ def bowling_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         "wides": F.count_if(F.col("extras_type") == "wides"),
         "no_balls": F.count_if(F.col("extras_type") == "noballs"),
     }
-    seasons = _player_seasons(matches, deliveries, "bowler", totals)
+    seasons = player_seasons(matches, deliveries, "bowler", totals)
     overs = F.col("legal_balls") / cricket.BALLS_PER_OVER
     return _finish(seasons.withColumn("overs_bowled", overs), "bowling_summary")

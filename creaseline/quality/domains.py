@@ -1,8 +1,8 @@
 """Text columns against their documented values."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.aggregates import total
@@ -44,8 +44,18 @@ def _sightings(table_name: str, frame: DataFrame, allowed: DataFrame, fields: li
     return stack(parts).withColumn("table_name", F.lit(table_name))
 
 
-def check_label_domains(tables: Mapping[str, DataFrame], allowed_labels: DataFrame) -> DataFrame:
-    """For every text column: its blank cells and, if its values are documented, the unknown and the unused ones."""
+def every_label(label: Column) -> Column:
+    """All labels of a group, ascending."""
+    return F.sort_array(F.collect_list(label))
+
+
+def check_label_domains(
+    tables: Mapping[str, DataFrame], allowed_labels: DataFrame, quote: Callable[[Column], Column] = every_label
+) -> DataFrame:
+    """For every text column: its blank cells and, if its values are documented, the unknown and the unused ones.
+
+    `quote` is the aggregate that shows those labels. With `F.min`, even a column full of junk gives a small row.
+    """
     names = [name for frame in tables.values() for name in text_columns(frame)]
     allowed = allowed_labels.where(F.col("field_name").isin(names)).select(
         F.col("field_name").alias("column_name"),
@@ -66,9 +76,10 @@ def check_label_domains(tables: Mapping[str, DataFrame], allowed_labels: DataFra
         F.sum("blank_rows").alias("blank_rows"),
         F.sum("null_rows").alias("null_rows"),
         total(F.when(unknown, rows)).alias("unknown_rows"),
-        F.sort_array(F.collect_list(F.when(unknown, value))).alias("unknown_labels"),
-        F.sort_array(F.collect_list(F.when(rows == 0, value))).alias("unseen_labels"),
+        quote(F.when(unknown, value)).alias("unknown_labels"),
+        quote(F.when(rows == 0, value)).alias("unseen_labels"),
+        F.count_if(rows == 0).alias("unseen_count"),
     )
     soiled = F.greatest("blank_rows", "unknown_rows") > 0
-    incomplete = F.col("column_name").isin(*EXHAUSTIVE_FIELDS) & (F.greatest(F.size("unseen_labels"), "null_rows") > 0)
-    return per_column.withColumn("status", status(~soiled & ~incomplete)).drop("null_rows")
+    incomplete = F.col("column_name").isin(*EXHAUSTIVE_FIELDS) & (F.greatest("unseen_count", "null_rows") > 0)
+    return per_column.withColumn("status", status(~soiled & ~incomplete)).drop("null_rows", "unseen_count")

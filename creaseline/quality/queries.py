@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creaseline.operators.joins import require_unique
 from creaseline.operators.reshape import stack
 from creaseline.plans.cleaning import standardize_places
 from creaseline.plans.layers import RAW_PAIR, Archive
-from creaseline.quality import data_loss, domains, keys, labels, rules, summary_rules
+from creaseline.quality import data_loss, domains, keys, labels, rules, scorecards, summary_rules
 from creaseline.quality.checks import run_checks
 from creaseline.schemas import BALL_KEY
 from creaseline.sources.inputs import InputFolder
@@ -52,7 +53,18 @@ def reconcile_raw_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_chase_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded chase target against the runs of the first innings."""
     archive = Archive(spark, data_dir)
-    return rules.chase_targets(archive.dated_matches, archive.raw_deliveries)
+    return scorecards.chase_targets(archive.dated_matches, archive.raw_deliveries)
+
+
+def check_result_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recorded result and margin against those that follow from the balls."""
+    archive = Archive(spark, data_dir)
+    return scorecards.replayed_results(archive.dated_matches, archive.raw_deliveries)
+
+
+def irregular_overs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overs that are too short, too long or follow a gap, which points to balls lost or loaded twice."""
+    return scorecards.irregular_overs(Archive(spark, data_dir).raw_deliveries)
 
 
 def venues_in_many_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +78,19 @@ def summary_constraint_violations(spark: SparkSession, data_dir: str) -> DataFra
     return summary_rules.constraint_violations(Archive(spark, data_dir).with_shared_innings().tables())
 
 
-def check_join_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether three lookups are really many to one. `operators.joins.checked_join` refuses those that fail here."""
+def check_join_cardinality(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Whether three lookups are really many to one. `strict` refuses one that is not, as `checked_join` does."""
     inputs = InputFolder(spark, data_dir)
     deliveries = inputs.table("raw_deliveries")
     matches, updates = (
         inputs.table(name).withColumnRenamed("id", "match_id") for name in ("raw_matches", "match_updates")
     )
-    return stack(
-        [
-            keys.check_many_to_one("deliveries_to_matches", deliveries, matches, ["match_id"]),
-            keys.check_many_to_one("deliveries_to_updates", deliveries, updates, ["match_id"]),
-            keys.check_many_to_one("feed_to_deliveries", inputs.table("delivery_feed"), deliveries, BALL_KEY),
-        ]
-    )
+    joins = {
+        "deliveries_to_matches": (deliveries, matches, ["match_id"]),
+        "deliveries_to_updates": (deliveries, updates, ["match_id"]),
+        "feed_to_deliveries": (inputs.table("delivery_feed"), deliveries, BALL_KEY),
+    }
+    if strict:
+        for name, (_, right, key) in joins.items():
+            require_unique(right, key, f"the right side of {name}")
+    return stack(keys.check_many_to_one(name, *join) for name, join in joins.items())

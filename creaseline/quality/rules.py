@@ -1,9 +1,7 @@
 """Rules that each clean match and each clean delivery must keep by itself."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.analysis.play import first_innings_scores
 from creaseline.functions import cricket
 from creaseline.functions.aggregates import count_cells
 from creaseline.functions.dates import season_covers_year, season_start_year, valid_date
@@ -102,17 +100,3 @@ def derived_delivery_rules() -> dict[str, Check]:
         "wrong_legal_flags": rows_where(~flags_agree, "A legal-ball flag does not follow from the extras type."),
         "null_ball_key_cells": Check(count_cells(BALL_KEY, F.isnull), "Null cells in the ball key."),
     }
-
-
-def chase_targets(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each recorded target beside its first innings, which it should exceed by one. Rain-hit matches are left out."""
-    eligible = matches.where(F.isnotnull("target_runs") & F.isnull("method"))
-    difference = F.col("target_runs") - F.col("first_innings_runs") - 1
-    return eligible.join(first_innings_scores(deliveries), "match_id").select(
-        "match_id",
-        F.col("season_standard").alias("season"),
-        "target_runs",
-        "first_innings_runs",
-        difference.alias("difference"),
-        (difference == 0).alias("agrees"),
-    )

@@ -11,8 +11,12 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task that splits its rows over a few folders, such as accepted and quarantined, need not sort them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # A validation run has more distinct stages than the default cache of 100 generated classes holds.
+    # Most aggregates group by names, for which Spark's first-level hash map is slower than the regular one.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # The jobs run hundreds of short stages, many of them alike. These let them share their generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -24,6 +28,7 @@ def build_session(local_cores: int | None = None, local_memory: str = "8g") -> S
         settings |= {
             "spark.master": f"local[{local_cores}]",
             "spark.driver.memory": local_memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": str(local_cores),
             # Deliveries compress to a few bytes a row, so even a small file is worth splitting across cores.
             "spark.sql.files.openCostInBytes": str(256 * 1024),

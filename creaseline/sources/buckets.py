@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 BYTES_PER_BUCKET = 1024**3
 FEWEST_BUCKETS, MOST_BUCKETS = 16, 65_536
 
+# The deliveries of this many matches fill a few input splits.
+ARCHIVE_SPAN = 2**18
+MOST_FILES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class MatchBuckets:
@@ -23,8 +27,8 @@ class MatchBuckets:
 
     @classmethod
     def for_table_size(cls, size_in_bytes: int) -> "MatchBuckets":
-        """Enough buckets for each to hold about a gigabyte."""
-        return cls(min(max(math.ceil(size_in_bytes / BYTES_PER_BUCKET), FEWEST_BUCKETS), MOST_BUCKETS))
+        """Enough buckets for each to hold about a gigabyte of an archive."""
+        return cls(min(max(math.ceil(size_in_bytes / BYTES_PER_BUCKET), FEWEST_BUCKETS), MOST_BUCKETS), ARCHIVE_SPAN)
 
     def of(self, match_id: str = "match_id") -> Column:
         """The bucket of a row."""
@@ -33,3 +37,9 @@ class MatchBuckets:
     def touched_by(self, frame: DataFrame, match_id: str = "match_id") -> list[int]:
         """The buckets, at most `count`, in which the frame has rows."""
         return sorted(bucket for (bucket,) in frame.select(self.of(match_id)).distinct().collect())
+
+    def scatter(self, frame: DataFrame) -> bool:
+        """Whether writing the frame's rows by bucket, just as they lie, would leave many small files."""
+        pieces = frame.select(F.spark_partition_id().alias("task"), self.of()).distinct()
+        files, tasks = pieces.agg(F.count("*"), F.count_distinct("task")).first()
+        return files > MOST_FILES_PER_TASK * tasks

@@ -27,6 +27,13 @@ DATA, RELEASES = "data", "releases"
 WHOLE = "whole"
 
 FOLDERS_PER_PART = 16
+WRITERS_PER_PART = 4
+
+
+def gathered(frame: DataFrame, part: Column) -> DataFrame:
+    """The rows shuffled so that each part is written by a few tasks. Adaptive execution adds more for a large one."""
+    salted = frame.withColumns({"_part": part, "_salt": F.spark_partition_id() % WRITERS_PER_PART})
+    return salted.hint("rebalance", "_part", "_salt").drop("_part", "_salt")
 
 
 @dataclass(frozen=True)
@@ -118,21 +125,13 @@ class Draft(Release):
         return self.read(name)
 
     def write_parts(
-        self,
-        name: str,
-        frame: DataFrame,
-        part: Column,
-        replacing: Collection[int] = (),
-        carried_over: DataFrame | None = None,
+        self, name: str, frame: DataFrame, part: Column, replacing: Collection[int] = (), gather: bool = True
     ) -> None:
         """Add rows to the parts that `part` numbers. The parts in `replacing` lose all their earlier rows.
 
-        `carried_over` are further rows that come straight from the files of those parts, and so need no shuffle.
+        Rows that already lie part by part need not be gathered, which saves their shuffle.
         """
-        # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-        rows = frame.withColumn("part", part).hint("rebalance", "part")
-        if carried_over is not None:
-            rows = rows.unionByName(carried_over.withColumn("part", part))
+        rows = (gathered(frame, part) if gather else frame).withColumn("part", part)
         self._record(name, frame.schema, self._write_by_part(name, rows), {str(number) for number in replacing})
 
     def append_parts(self, name: str, frame: DataFrame, part: Column) -> None:

@@ -153,7 +153,8 @@ def awkward_league(seed: int = 1) -> dict[str, list[dict]]:
     feed = [
         event(
             event_id, _corrupted(rng, row, ODD_BALL_VALUES, 0.02), minute=5 * rng.randrange(400),
-            delay=rng.choice([-2.5, 0.25, 600, 600.001, 90_000]), revision=rng.randint(1, 3), is_void=rng.random() < 0.1,
+            delay=rng.choice([-2.5, 0.25, 600, 600.001, 90_000]),
+            revision=rng.randint(1, 3), is_void=rng.random() < 0.1,
         )
         for event_id, row in enumerate(live)
     ]
@@ -174,7 +175,8 @@ def awkward_league(seed: int = 1) -> dict[str, list[dict]]:
         "source_files": files,
         "team_aliases": aliases({"Old Owls": "Owls", "Older Owls": "Old Owls", "Unused": "Hares"}),
         "venue_aliases": aliases(
-            {"North Oval, Northby": "North Oval", "Ring A": "Ring B", "Ring B": "Ring C", "Ring C": "Ring A", "?!": "!?"}
+            {"North Oval, Northby": "North Oval", "?!": "!?"}
+            | {"Ring A": "Ring B", "Ring B": "Ring C", "Ring C": "Ring A"}
         ),
         "city_aliases": aliases({"Old Northby": "Northby", "Older Northby": "Old Northby"}),
         "allowed_labels": [*tables["allowed_labels"], {"field_name": "city", "allowed_label": "Northby"}],

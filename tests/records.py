@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -101,6 +102,17 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: (repr([cell for cell in row if not isinstance(cell, float)]), repr(row)))
 
 
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Both tables must have the same columns, types and rows, in any order. Doubles may differ in their last digits."""
+    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+    for found, stated in zip(rows_of(actual), rows_of(expected), strict=True):
+        assert list(map(type, found)) == list(map(type, stated)), (found, stated)
+        if found != stated:
+            roughly = tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in stated)
+            assert found == roughly, (found, stated)
+
+
 def by_key(frame: DataFrame, *key: str) -> dict:
     """A frame's rows by the values of their key columns, which must be unique."""
     rows = frame.collect()

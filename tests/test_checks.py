@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from creaseline.jobs.clean import store_clean_layer
 from creaseline.jobs.summarize import store_summaries
 from creaseline.jobs.validate import validate_clean_layer
+from creaseline.operators.joins import CardinalityError
 from creaseline.plans.layers import Archive, CleanLayer, SummaryTables
 from creaseline.quality import summary_rules
 from creaseline.quality.keys import ball_tiles
+from creaseline.quality.queries import check_join_cardinality
 from creaseline.quality.reconciliation import audit_summaries
 from creaseline.sources.store import Store
 from tests.records import ball, frame_of
@@ -31,7 +33,8 @@ def tampered(frame, where: str, **values):
 
 
 def test_ball_tiles_tell_all_keys_apart(spark):
-    keys = [(over, number) for over in (-5, -1, 0, 3, 4, 64, 2**31 - 1) for number in (-17, -1, 0, 15, 16, 64, -(2**31))]
+    overs, numbers = (-5, -1, 0, 3, 4, 64, 2**31 - 1), (-17, -1, 0, 15, 16, 64, -(2**31))
+    keys = [(over, number) for over in overs for number in numbers]
     balls = [ball(1, number, over=over) for over, number in keys + keys[:5]]
     assert ball_tiles(frame_of(spark, "raw_deliveries", balls)).agg(F.sum("repeated_balls")).first()[0] == 5
 
@@ -40,7 +43,8 @@ def test_validation_finds_what_a_faulty_cleaning_would_do(spark, sound_dir, clea
     matches = tampered(clean.matches, "match_id = 1", city_standard="Elsewhere", match_day=1, season_start_year=7)
     matches = tampered(matches, "match_id = 2", venue_standard="Renamed", player_of_match=None).drop("umpire2")
     deliveries = tampered(clean.deliveries, "match_id = 3 AND ball = 1", ball=50, legal_ball=5)
-    report = validate_clean_layer(Archive(spark, sound_dir), CleanLayer(matches, deliveries, []), outputs.reports("v")).report
+    tampered = CleanLayer(matches, deliveries, [])
+    report = validate_clean_layer(Archive(spark, sound_dir), tampered, outputs.reports("v")).report
     assert {(finding.category, finding.check_name) for finding in report.failures} == {
         ("schema", "matches_clean"),
         ("labels", "fill_mismatches"),
@@ -77,7 +81,8 @@ def test_the_audit_finds_what_faulty_summaries_would_hold(clean, tables):
 @pytest.mark.parametrize(("error", "expected"), [(1e-12, "PASS"), (1e-6, "FAIL"), (None, "FAIL")])
 def test_a_rate_may_differ_from_its_formula_only_in_the_last_digits(tables, error, expected):
     innings = tampered(tables["innings_summary"], "match_id = 1", run_rate=F.col("run_rate") + F.lit(error))
-    assert summary_rules.check_rows({"innings_summary": innings}, summary_rules.formula_checks).first().status == expected
+    results = summary_rules.check_rows({"innings_summary": innings}, summary_rules.formula_checks)
+    assert results.first().status == expected
 
 
 def test_a_null_passes_a_constraint_fails_a_required_column_and_only_warns_in_a_rate(tables):
@@ -85,3 +90,8 @@ def test_a_null_passes_a_constraint_fails_a_required_column_and_only_warns_in_a_
     checks = summary_rules.constraint_checks, summary_rules.not_null_checks
     results = summary_rules.check_rows({"innings_summary": innings}, *checks).where("status <> 'PASS'")
     assert dict(results.select("check_name", "status").collect()) == {"not_null": "FAIL", "undefined_rates": "WARN"}
+
+
+def test_a_strict_cardinality_check_names_the_join_that_it_refuses(spark, awkward_dir):
+    with pytest.raises(CardinalityError, match="deliveries_to_updates"):
+        check_join_cardinality(spark, awkward_dir, strict=True)

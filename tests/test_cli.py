@@ -1,9 +1,12 @@
+import csv
 import json
 
 import pytest
 
 from creaseline.cli import main
 from creaseline.queries import QUERIES
+from creaseline.sources.inputs import InputFolder
+from tests.records import ball, event, match, rows_of, update, write_folder
 
 
 @pytest.fixture
@@ -32,6 +35,38 @@ def test_the_jobs_follow_one_another_from_raw_tables_to_dashboards(command, soun
     assert "v_toss_by_season" in printed and "Owls" in printed
 
 
+def _send(folder, rows: list[dict]) -> str:
+    folder.mkdir()
+    for name in ("once.csv", "again.csv"):
+        with (folder / name).open("w", newline="") as file:
+            writer = csv.DictWriter(file, list(rows[0]))
+            writer.writeheader()
+            writer.writerows(rows)
+    return str(folder)
+
+
+def test_files_updates_and_corrections_reach_the_database_through_a_snapshot(spark, command, outputs, tmp_path):
+    raw = write_folder(
+        tmp_path / "raw",
+        raw_matches=[match(1)],
+        raw_deliveries=[ball(1, runs=1)],
+        match_updates=[update(1, match(1, city="Southby"))],
+        delivery_feed=[event(1, ball(1, runs=4))],
+    )
+    sent = {"matches": [match(1), match(2), match(3, venue=None)], "deliveries": [ball(1, number=2), ball(2, runs=6)]}
+    for dataset, rows in sent.items():
+        assert command("ingest", dataset, "--input", _send(tmp_path / dataset, rows)) == 0
+    assert command("upsert", "--input", raw) == command("correct", "--input", raw) == 0
+
+    snapshot = str(tmp_path / "snapshot")
+    assert command("snapshot", snapshot, "--input", raw) == 0
+    assert command("snapshot", snapshot, "--input", raw) == 1
+    assert InputFolder(spark, snapshot).table("raw_matches").count() == 2
+    assert command("refresh", "--input", snapshot) == 0
+    published = outputs.database.read("match_summary").select("match_id", "city", "match_total_runs")
+    assert rows_of(published) == [(1, "Southby", 4), (2, "Northby", 6)]
+
+
 def test_a_failed_check_or_a_missing_table_gives_exit_status_one(command, awkward_dir, capsys):
     assert command("clean", "--input", awkward_dir) == 1
     assert "FAIL gate.repeated_ball_keys" in capsys.readouterr().out

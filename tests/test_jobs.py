@@ -107,7 +107,8 @@ def test_sound_data_passes_validation_and_a_baseline_shows_only_in_the_report(so
 def test_quarantine_takes_whole_matches_and_loses_no_row(partly_faulty, outputs):
     outcome = quarantine.quarantine_bad_matches(partly_faulty, outputs.quarantine)
     assert rows_of(outcome.result) == [
-        (2, ["bad_date", "repeated_ball"], 2), (3, ["foreign_team"], 1), (4, ["no_deliveries"], 0), (9, ["no_match"], 1),
+        (2, ["bad_date", "repeated_ball"], 2), (3, ["foreign_team"], 1),
+        (4, ["no_deliveries"], 0), (9, ["no_match"], 1),
     ]
     read = outputs.quarantine.read
     assert [row.asDict() for row in read("accepted_matches").collect()] == [match(1)]
@@ -159,7 +160,8 @@ def test_the_database_is_replaced_only_by_a_valid_one(spark, summaries, outputs,
         publish.publish_database(holed, target, reports)
 
     database = Database(target.current())
-    assert set(database.objects().collect()) == {("table", n) for n in SUMMARY_TABLES} | {("view", n) for n in VIEW_NAMES}
+    listed = {("table", name) for name in SUMMARY_TABLES} | {("view", name) for name in VIEW_NAMES}
+    assert set(database.objects().collect()) == listed
     database.register("published_")
     assert spark.sql("SELECT sum(matches_played) FROM published_v_team_overall").first()[0] == 36
 

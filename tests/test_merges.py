@@ -107,7 +107,8 @@ def test_a_refresh_rewrites_only_touched_seasons_and_drops_struck_out_batters(sp
     matches = standardize_calendar(frame_of(spark, "raw_matches", seasons))
     kept, struck_out = [ball(1, runs=1), ball(2, runs=2)], [ball(2, 2, batter="Ghost"), ball(3)]
     raw = frame_of(spark, "raw_deliveries", kept + struck_out)
-    events = [event(number, row, is_void=True) for number, row in enumerate(struck_out)] + [event(9, ball(2, 3, runs=4))]
+    events = [event(number, row, is_void=True) for number, row in enumerate(struck_out)]
+    events.append(event(9, ball(2, 3, runs=4)))
     feed, target = frame_of(spark, "delivery_feed", events), outputs.maintained("batting_summary")
 
     corrections.store_batting_summary(matches, raw, target)

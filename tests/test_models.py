@@ -35,7 +35,9 @@ def test_team_strengths_solve_the_bradley_terry_equations(spark, folder):
     renames = dict(pd.read_parquet(f"{folder}/team_aliases.parquet").to_numpy())
     played = pd.read_parquet(f"{folder}/raw_matches.parquet").query("result in ['runs', 'wickets']")
     games = [[renames.get(name, name) for name in row] for row in played[["team1", "team2", "winner"]].to_numpy()]
-    results = [(won, one if won == other else other) for one, other, won in games if one != other and won in (one, other)]
+    results = [
+        (won, one if won == other else other) for one, other, won in games if one != other and won in (one, other)
+    ]
     teams = sorted({team for result in results for team in result})
     beat = np.zeros((len(teams), len(teams)))
     for winner, loser in results:
@@ -135,7 +137,8 @@ def test_a_forecast_copes_with_no_training_match_and_with_a_single_one(spark, tm
     balls = [ball(number, inning=inning, over=over) for number in (1, 2) for inning in (1, 2) for over in (0, 15)]
     untrained = forecast(spark, write_folder(tmp_path / "none", raw_matches=matches[:1], raw_deliveries=balls))
     assert {row[-1] for row in untrained.collect()} == {fallback}
-    barely_trained = forecast(spark, write_folder(tmp_path / "one", raw_matches=matches, raw_deliveries=balls)).collect()
+    with_one = write_folder(tmp_path / "one", raw_matches=matches, raw_deliveries=balls)
+    barely_trained = forecast(spark, with_one).collect()
     assert barely_trained and all(0 <= row[-1] <= 1 for row in barely_trained)
 
 
@@ -213,7 +216,8 @@ def test_identities_join_spellings_transfers_and_renames_and_separate_namesakes(
 
     later = [*careers, ("C Mover", "Adders", 2006), *[("A.B. Elm", "Owls", 2003)] * 5]
     random.Random(6).shuffle(later)
-    rerun = by_key(queries.resolve_player_identities(spark, _careers(tmp_path / "later", later)), "name", "team", "season")
+    extended = _careers(tmp_path / "later", later)
+    rerun = by_key(queries.resolve_player_identities(spark, extended), "name", "team", "season")
     assert all(rerun[row.name, row.team, row.season].player_id == row.player_id for row in rows if not row.is_guess)
 
 

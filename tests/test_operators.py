@@ -16,7 +16,15 @@ from creaseline.operators.fixed_point import NotConverged, solve_fixed_point
 from creaseline.operators.joins import CardinalityError, KeySet, checked_join
 from creaseline.operators.leaderboards import Board, leaderboards
 from creaseline.operators.lookup import Lookup
-from creaseline.operators.ranking import first_ranks, highest, lowest, number_rows, rank_rows, rank_side_by_side
+from creaseline.operators.ranking import (
+    first_ranks,
+    first_rows,
+    highest,
+    lowest,
+    number_rows,
+    rank_rows,
+    rank_side_by_side,
+)
 from creaseline.operators.reshape import literal_rows
 from creaseline.schemas import ALIASES, BIGINT, DOUBLE, TEXT, columns
 from tests.records import by_key, rows_of
@@ -72,6 +80,13 @@ def test_side_by_side_ranks_treat_null_as_the_smallest_value(scores):
     assert rows_of(ranked.select("id", "down", "up")) == rows_of(scores.select("id", *windows))
 
 
+def test_a_list_too_long_for_spark_to_cut_early_has_the_same_rows(spark, configure):
+    numbers = spark.range(100).withColumn("group", F.col("id") % 2)
+    expected = rows_of(first_rows(numbers, ["group"], [F.desc("id")], 7))
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": 6})
+    assert rows_of(first_rows(numbers, ["group"], [F.desc("id")], 7)) == expected
+
+
 def test_first_ranks_keeps_ties_at_the_cut(spark):
     frame = literal_rows(spark, enumerate([9, 8, 7, 7, 6]), PAIRS)
     assert rows_of(first_ranks(frame, [], [F.desc("b")], 3, "rank")) == [(0, 9, 1), (1, 8, 2), (2, 7, 3), (3, 7, 3)]
@@ -89,7 +104,9 @@ def test_each_board_has_its_own_order_qualification_and_length(spark, length):
 def test_describe_equals_numpy(spark):
     rng = np.random.default_rng(3)
     samples = {
-        "spread": rng.normal(0, 50, 1001), "far_from_zero": 1e9 + rng.random(500), "few_values": rng.integers(0, 3, 802),
+        "spread": rng.normal(0, 50, 1001),
+        "far_from_zero": 1e9 + rng.random(500),
+        "few_values": rng.integers(0, 3, 802),
         "pair": np.array([1.0, 4.0]), None: np.array([2.0, 2.0, 3.0]),
     }
     rows = [(name, float(value)) for name, values in samples.items() for value in values]

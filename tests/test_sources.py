@@ -127,3 +127,9 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_buckets_grow_with_the_table_and_keep_neighbouring_matches_together(spark):
     assert MatchBuckets.for_table_size(10).count < MatchBuckets.for_table_size(2**40).count == 1024
     assert MatchBuckets(count=4, span=10).touched_by(spark.range(35, 45), "id") == [0, 3]
+
+
+def test_only_rows_in_no_order_of_matches_need_gathering(spark):
+    buckets, ids = MatchBuckets(count=64, span=10), spark.range(640, numPartitions=16)
+    assert not buckets.scatter(ids.toDF("match_id"))
+    assert buckets.scatter(ids.select((F.col("id") * 77 % 640).alias("match_id")))

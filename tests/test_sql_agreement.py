@@ -8,7 +8,7 @@ import pytest
 from creaseline.duckdb_sql import STATEMENT_FILES, statement
 from creaseline.queries import AREAS, QUERIES
 from creaseline.schemas import INPUT_TABLES
-from tests.records import rows_of, write_folder
+from tests.records import assert_same_table, write_folder
 
 STATED = [name for name in QUERIES if name in STATEMENT_FILES]
 
@@ -40,13 +40,7 @@ def results(request, spark, folder):
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_returns_what_its_sql_states(results, duck, name):
-    actual, expected = results[name].result(), duck.sql(statement(name)).to_arrow_table()
-    assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
-    for found, stated in zip(rows_of(actual), rows_of(expected), strict=True):
-        assert list(map(type, found)) == list(map(type, stated)), (found, stated)
-        if found != stated:
-            assert found == tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in stated)
+    assert_same_table(results[name].result(), duck.sql(statement(name)).to_arrow_table())
 
 
 def test_only_estimates_and_models_have_no_sql():
