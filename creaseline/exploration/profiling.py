@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.aggregates import count_cells, total
 from creaseline.functions.rates import ratio
 from creaseline.operators.distributions import describe
-from creaseline.operators.reshape import as_rows, figures, literal_rows, named, stack, value_counts
+from creaseline.operators.reshape import as_rows, literal_rows, named, stack, value_counts
 from creaseline.schemas import TEXT, columns
 
 # 2**14 registers: a sketch takes 8 KB and has a standard error of 0.8 percent.
@@ -91,26 +91,25 @@ def describe_measures(sources: Sequence[tuple[DataFrame, Mapping[str, Column]]])
     return listing.join(described, "measure", "left").fillna(0, ["value_count"])
 
 
-def _is_filled(*names: str) -> Column:
-    return reduce(and_, map(F.isnotnull, names))
-
-
 def hashed(*names: str) -> Column:
     """One number for the values of some columns, which a sketch can take whatever their types; null if any is null."""
-    return F.when(_is_filled(*names), F.xxhash64(*names))
+    return F.when(reduce(and_, map(F.isnotnull, names)), F.xxhash64(*names))
 
 
 def estimate_cardinality(frame: DataFrame, keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """HyperLogLog estimates of the distinct values of every column and of the named composite keys.
 
-    It shuffles one sketch per column and task, however many distinct values there are.
+    It takes one scan and shuffles a few sketches per task, however many distinct values there are.
     """
     subjects = {name: [name] for name in frame.columns} | dict(keys or {})
-    filled = {name: F.count_if(_is_filled(*parts)) for name, parts in subjects.items()}
-    estimates = {
-        name: F.hll_sketch_estimate(F.hll_sketch_agg(hashed(*parts), SKETCH_PRECISION))
-        for name, parts in subjects.items()
-    }
-    # Beside the sketches, the counts would fall out of generated code, which costs more than a scan of their own.
-    counts = figures(frame, filled).toDF("column_name", "non_null_rows")
-    return counts.join(figures(frame, estimates).toDF("column_name", "distinct_estimate"), "column_name")
+    # In a step of its own the hashing is compiled. Inside the sketches it would be interpreted, at twice the time.
+    hashes = frame.select(*[hashed(*parts).alias(name) for name, parts in subjects.items()])
+    estimates = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("non_null_rows"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_PRECISION)).alias("distinct_estimate"),
+        )
+        for name in subjects
+    ]
+    return hashes.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))

@@ -1,6 +1,6 @@
 """Whether cleaning applied exactly the approved renames and city fills."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.aggregates import total
@@ -11,10 +11,10 @@ from creaseline.quality.checks import WARN, Check, rows_where, run_checks
 from creaseline.schemas import DELIVERY_TEAM_COLUMNS, MATCH_TEAM_COLUMNS
 
 
-def _cells(frame: DataFrame, kinds: dict[str, str]) -> DataFrame:
+def _steps(frame: DataFrame, kinds: dict[str, str], cells: Column) -> DataFrame:
     return frame.select(
         as_rows(
-            {"kind": kind, "raw": F.col(f"{name}_raw"), "standard": F.col(f"{name}_standard")}
+            {"kind": kind, "raw": F.col(f"{name}_raw"), "standard": F.col(f"{name}_standard"), "cells": cells}
             for name, kind in kinds.items()
         )
     )
@@ -25,9 +25,11 @@ def renamings(matches: DataFrame, deliveries: DataFrame, rules: Rules) -> DataFr
 
     `is_wrong` marks a step that the rules do not prescribe, `is_former` one that ends in a name they would change.
     """
-    in_matches = _cells(matches, dict.fromkeys(MATCH_TEAM_COLUMNS, "team") | {"venue": "venue", "city": "city"})
-    in_deliveries = _cells(deliveries, dict.fromkeys(DELIVERY_TEAM_COLUMNS, "team"))
-    steps = in_matches.union(in_deliveries).groupBy("kind", "raw", "standard").agg(F.count("*").alias("cells"))
+    match_kinds = dict.fromkeys(MATCH_TEAM_COLUMNS, "team") | {"venue": "venue", "city": "city"}
+    sides = deliveries.groupBy(*[f"{name}_{form}" for name in DELIVERY_TEAM_COLUMNS for form in ("raw", "standard")])
+    in_matches = _steps(matches, match_kinds, F.lit(1))
+    in_deliveries = _steps(sides.count(), dict.fromkeys(DELIVERY_TEAM_COLUMNS, "team"), F.col("count"))
+    steps = in_matches.union(in_deliveries).groupBy("kind", "raw", "standard").agg(F.sum("cells").alias("cells"))
     looked_up = steps.join(rules.listing.toDF("kind", "raw", "prescribed"), ["kind", "raw"], "left").join(
         rules.listing.toDF("kind", "standard", "successor"), ["kind", "standard"], "left"
     )

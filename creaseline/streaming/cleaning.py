@@ -1,12 +1,15 @@
 """Cleaning live events as they arrive."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions import cricket
 from creaseline.functions.aggregates import names_that_hold
+from creaseline.functions.logic import holds
+from creaseline.operators.duplicates import latest_per_key
 from creaseline.operators.lookup import Lookup
 from creaseline.parallel import in_parallel
 from creaseline.plans.cleaning import apply_aliases
@@ -18,9 +21,18 @@ from creaseline.streaming.sink import FeedSink
 SOUND, QUARANTINED = "sound_events", "quarantined_events"
 
 
+def _faults() -> dict[str, Column]:
+    details_missing = F.isnull("player_dismissed") | F.isnull("dismissal_kind")
+    return {
+        "negative_runs": cricket.has_negative_runs(),
+        "run_arithmetic": cricket.has_wrong_total(),
+        "wicket_details_missing": (F.col("is_wicket") == 1) & details_missing,
+    }
+
+
 def _append_unseen(draft: Draft, table: str, events: DataFrame, buckets: MatchBuckets) -> None:
     """Append each event that the table does not hold yet. Its copies can only be in the bucket of its match."""
-    unseen = events.dropDuplicates(["event_id"])
+    unseen = latest_per_key(events, ["event_id"], ["sent_at"])
     if table in draft.tables:
         unseen = unseen.join(draft.read(table, buckets.touched_by(events)), "event_id", "left_anti")
     draft.append_parts(table, unseen, buckets.of())
@@ -38,21 +50,18 @@ class CleanFeed(FeedSink):
         self._team_aliases = team_aliases
 
     def entries(self, events: DataFrame) -> DataFrame:
-        details_missing = F.isnull("player_dismissed") | F.isnull("dismissal_kind")
-        faults = {
-            "negative_runs": cricket.has_negative_runs(),
-            "run_arithmetic": cricket.has_wrong_total(),
-            "wicket_details_missing": (F.col("is_wicket") == 1) & details_missing,
-        }
         standard = apply_aliases(events, self._team_aliases, DELIVERY_TEAM_COLUMNS).withColumnsRenamed(
             {f"{name}_standard": name for name in DELIVERY_TEAM_COLUMNS}
         )
-        legal = cricket.is_legal_ball().alias("is_legal_delivery")
-        return standard.select(*DELIVERY_FEED.names, legal, names_that_hold(faults).alias("reasons"))
+        return standard.select(*DELIVERY_FEED.names, cricket.is_legal_ball().alias("is_legal_delivery"))
 
     def merge(self, draft: Draft, entries: DataFrame, buckets: MatchBuckets) -> None:
-        is_sound = F.size("reasons") == 0
-        tables = {SOUND: entries.where(is_sound).drop("reasons"), QUARANTINED: entries.where(~is_sound)}
+        faults = _faults()
+        is_faulty = holds(reduce(or_, faults.values()))
+        tables = {
+            SOUND: entries.where(~is_faulty),
+            QUARANTINED: entries.where(is_faulty).withColumn("reasons", names_that_hold(faults)),
+        }
         in_parallel(draft.spark, [partial(_append_unseen, draft, *table, buckets) for table in tables.items()])
 
     def read(self) -> DataFrame:

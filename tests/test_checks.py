@@ -43,8 +43,8 @@ def test_validation_finds_what_a_faulty_cleaning_would_do(spark, sound_dir, clea
     matches = tampered(clean.matches, "match_id = 1", city_standard="Elsewhere", match_day=1, season_start_year=7)
     matches = tampered(matches, "match_id = 2", venue_standard="Renamed", player_of_match=None).drop("umpire2")
     deliveries = tampered(clean.deliveries, "match_id = 3 AND ball = 1", ball=50, legal_ball=5)
-    tampered = CleanLayer(matches, deliveries, [])
-    report = validate_clean_layer(Archive(spark, sound_dir), tampered, outputs.reports("v")).report
+    faulty = CleanLayer(matches, deliveries, [])
+    report = validate_clean_layer(Archive(spark, sound_dir), faulty, outputs.reports("v")).report
     assert {(finding.category, finding.check_name) for finding in report.failures} == {
         ("schema", "matches_clean"),
         ("labels", "fill_mismatches"),

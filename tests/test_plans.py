@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,16 +19,20 @@ PLANNED = [
 ]
 
 
-@pytest.fixture
-def plan_of(spark, sound_dir, configure, capsys):
+@pytest.fixture(scope="module")
+def plan_of(spark, sound_dir):
     """The plan of a query as it would be if no table were small enough for Spark to broadcast."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000})
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 2000)
 
     def explain(name: str) -> str:
-        QUERIES[name](spark, sound_dir).explain()
-        return capsys.readouterr().out
+        return QUERIES[name](session, sound_dir)._jdf.queryExecution().executedPlan().toString()
 
-    return explain
+    pool = ThreadPoolExecutor(5)
+    plans = {name: pool.submit(explain, name) for name in PLANNED}
+    yield lambda name: plans[name].result()
+    pool.shutdown(cancel_futures=True)
 
 
 def delivery_scans(plan: str) -> list[str]:
