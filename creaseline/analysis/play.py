@@ -7,8 +7,8 @@ from creaseline.functions import cricket
 from creaseline.functions.rates import ratio
 from creaseline.operators.distributions import describe
 from creaseline.operators.joins import attach
-
-INNINGS_KEY = ["match_id", "inning"]
+from creaseline.plans.summaries import first_innings_scores
+from creaseline.schemas import INNINGS_KEY
 
 
 def batter_bowler_matchups(deliveries: DataFrame) -> DataFrame:
@@ -78,12 +78,6 @@ def batting_partnerships(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def first_innings_scores(deliveries: DataFrame) -> DataFrame:
-    """`first_innings_runs` of every match that has a recorded first innings."""
-    first_innings = deliveries.where(F.col("inning") == 1)
-    return first_innings.groupBy("match_id").agg(F.sum("total_runs").alias("first_innings_runs"))
-
-
 def venue_scoring_profile(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """For each standard venue, how often the chase succeeds and what sides batting first score in decided matches."""
     played = matches.select("match_id", F.col("venue_standard").alias("venue"), "result")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from creaseline.operators.joins import attach
-from creaseline.sources.workspace import work_table
+from creaseline.sources.workspace import LoopTable
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -35,12 +35,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after its smallest node. That node has no row, and neither has a node without links.
     """
-    ends = links.columns
+    ends, table = links.columns, LoopTable("links")
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = work_table(edges.where(F.col("node") != F.col("parent")).distinct(), "links")
+    edges = table.write(edges.where(F.col("node") != F.col("parent")).distinct())
     while True:
         progress = Observation()
         rewired = _small_star(_large_star(edges)).groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-        edges = work_table(rewired.observe(progress, F.count_if("moved").alias("moved")).drop("moved"), "links")
+        edges = table.write(rewired.observe(progress, F.count_if("moved").alias("moved")).drop("moved"))
         if progress.get["moved"] == 0:
             return edges.withColumnRenamed("parent", "component")

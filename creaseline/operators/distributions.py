@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,13 +53,15 @@ def _smallest_double_from(edge: Fraction) -> float:
     return nearest if nearest >= edge else math.nextafter(nearest, math.inf)
 
 
-def _equal_bins(low: float, high: float, bins: int) -> list[tuple]:
-    """Number, start and end of each bin, then the doubles that bound it from below and, exclusively, from above."""
+def _equal_edges(low: float, high: float, bins: int) -> list[Fraction]:
     padding = Fraction(1, 2) if low == high else 0
     first, last = Fraction(low) - padding, Fraction(high) + padding
-    edges = [first + (last - first) * step / bins for step in range(bins + 1)]
-    bounds = [_smallest_double_from(edge) for edge in edges[:-1]] + [math.inf]
-    return [(i + 1, float(edges[i]), float(edges[i + 1]), bounds[i], bounds[i + 1]) for i in range(bins)]
+    return [first + (last - first) * step / bins for step in range(bins + 1)]
+
+
+def _bin_number(number: Column, edges: Sequence[Fraction]) -> Column:
+    starts = F.lit([_smallest_double_from(edge) for edge in edges[:-1]])
+    return F.array_size(F.filter(starts, lambda start: start <= number))
 
 
 def histogram(frame: DataFrame, group: str, labels: Sequence[str], value: str, bins: int) -> DataFrame:
@@ -67,12 +70,15 @@ def histogram(frame: DataFrame, group: str, labels: Sequence[str], value: str, b
     The edges are exact fractions, so a value on an edge cannot slip into the wrong bin.
     """
     number = F.col(value).cast("double")
-    values = frame.where(F.col(group).isin(*labels) & (F.abs(number) < math.inf)).select(group, number.alias("_value"))
-    extremes = values.groupBy(group).agg(F.min("_value"), F.max("_value")).collect()
-    layout = columns(**{group: TEXT}, bin_number=BIGINT, bin_start=DOUBLE, bin_end=DOUBLE, _from=DOUBLE, _below=DOUBLE)
-    rows = [(label, *one_bin) for label, low, high in extremes for one_bin in _equal_bins(low, high, bins)]
+    values = frame.where(F.col(group).isin(*labels) & (F.abs(number) < math.inf))
+    extremes = values.groupBy(group).agg(F.min(number), F.max(number)).collect()
+    bin_number, rows = F.lit(None).cast("bigint"), []
+    for label, low, high in extremes:
+        edges = _equal_edges(low, high, bins)
+        bin_number = F.when(F.col(group) == label, _bin_number(number, edges)).otherwise(bin_number)
+        rows += [(label, place, float(start), float(end)) for place, (start, end) in enumerate(pairwise(edges), 1)]
+
+    counts = values.groupBy(group, bin_number.alias("bin_number")).agg(F.count("*").alias("row_count"))
+    layout = columns(**{group: TEXT}, bin_number=BIGINT, bin_start=DOUBLE, bin_end=DOUBLE)
     ranges = literal_rows(frame.sparkSession, rows, layout)
-
-    inside = (F.col("_value") >= F.col("_from")) & (F.col("_value") < F.col("_below"))
-    binned = values.join(F.broadcast(ranges), group).groupBy(group, "bin_number", "bin_start", "bin_end")
-    return binned.agg(F.count_if(inside).alias("row_count"))
+    return ranges.join(counts, [group, "bin_number"], "left").fillna(0, ["row_count"])

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from creaseline.sources.workspace import work_table
+from creaseline.sources.workspace import LoopTable
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def _mixture(products: np.ndarray) -> list[float]:
 
 
 def _try_mixture(
-    state: DataFrame, weights: list[float], assess: Callable[[DataFrame], DataFrame]
+    state: DataFrame, weights: list[float], assess: Callable[[DataFrame], DataFrame], table: LoopTable
 ) -> tuple[DataFrame, float, list[float]]:
     """The state after one more iteration, its largest error, and the new step's product with each remembered one."""
     kept = min(len(weights), MEMORY - 1)
@@ -48,7 +48,7 @@ def _try_mixture(
     progress = Observation()
     products = [F.sum(F.col("weight") * F.col("step") * F.get("_steps", age)).alias(str(age)) for age in range(MEMORY)]
     observed = remembered.observe(progress, F.max("error").alias("error"), *products)
-    next_state = work_table(observed.select(*state.columns), "iteration")
+    next_state = table.write(observed.select(*state.columns))
     seen = progress.get
     return next_state, seen["error"] or 0.0, [seen[str(age)] for age in range(MEMORY) if seen[str(age)] is not None]
 
@@ -63,9 +63,9 @@ def solve_fixed_point(
     solution if applied again and again, and `error`, a bound on what is still wrong.
     """
     state = unknowns.withColumns({"_proposals": F.array("value"), "_steps": F.array().cast("array<double>")})
-    weights, products = [1.0], np.zeros((0, 0))
+    weights, products, table = [1.0], np.zeros((0, 0)), LoopTable("iteration")
     for iteration in range(1, max_iterations + 1):
-        trial, error, newest = _try_mixture(state, weights, assess)
+        trial, error, newest = _try_mixture(state, weights, assess, table)
         log.info("Iteration %d leaves an error of at most %g", iteration, error)
         if error <= tolerance:
             return trial.select(*unknowns.columns)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creaseline.analysis.play import INNINGS_KEY, first_innings_scores
 from creaseline.functions import cricket
+from creaseline.plans.summaries import first_innings_scores
+from creaseline.schemas import INNINGS_KEY
 
 
 def chase_targets(matches: DataFrame, deliveries: DataFrame) -> DataFrame:

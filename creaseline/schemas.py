@@ -10,7 +10,8 @@ INT = T.IntegerType()
 TEXT = T.StringType()
 TIMESTAMP = T.TimestampType()
 
-BALL_KEY = ["match_id", "inning", "over", "ball"]
+INNINGS_KEY = ["match_id", "inning"]
+BALL_KEY = [*INNINGS_KEY, "over", "ball"]
 RUN_COLUMNS = ["batsman_runs", "extra_runs", "total_runs"]
 MATCH_TEAM_COLUMNS = ["team1", "team2", "toss_winner", "winner"]
 DELIVERY_TEAM_COLUMNS = ["batting_team", "bowling_team"]

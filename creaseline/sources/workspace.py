@@ -2,10 +2,11 @@
 
 import re
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creaseline.sources.files import OwnFolder
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return OwnFolder(spark, shared_folder(spark), purpose).path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -31,12 +32,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def work_table(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame and read it back.
 
     Unlike a checkpoint, which inherits the size estimate of its plan, a written table has a true size. Loops need
     that: estimates multiply with every join, and the choice of a broadcast should rest on a measurement.
     """
-    path = new_work_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, new_work_folder(frame.sparkSession, purpose))
+
+
+class LoopTable:
+    """A `work_table` that a loop writes anew in every pass. Only its last two versions are kept."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._versions: list[OwnFolder] = []
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        """Write the next version, which may be computed from either of the two before it, and read it back."""
+        spark = frame.sparkSession
+        self._versions.append(OwnFolder(spark, shared_folder(spark), self._purpose))
+        written = _write_and_read(frame, self._versions[-1].path)
+        if len(self._versions) > 2:
+            self._versions.pop(0).discard()
+        return written

@@ -41,10 +41,7 @@ def delivery_scans(plan: str) -> list[str]:
 
 @pytest.mark.parametrize("name", PLANNED)
 def test_no_plan_pairs_all_rows_calls_python_or_forces_a_broadcast(plan_of, name):
-    plan = plan_of(name)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
-    # The histogram broadcasts its forty bins.
-    assert ("BroadcastExchange" in plan) == (name == "margin_histogram")
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|BroadcastExchange", plan_of(name))
 
 
 @pytest.mark.parametrize("name", ["toss_win_rate", "team_wins_year_over_year", "team_head_to_head"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creaseline.operators.reshape import literal_rows
 from creaseline.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, RAW_DELIVERIES, TEXT, columns
-from creaseline.sources import workspace
+from creaseline.sources import files, workspace
 from creaseline.sources.buckets import MatchBuckets
 from creaseline.sources.fingerprints import file_digests, fingerprint
 from creaseline.sources.inputs import InputFolder
@@ -133,3 +133,11 @@ def test_only_rows_in_no_order_of_matches_need_gathering(spark):
     buckets, ids = MatchBuckets(count=64, span=10), spark.range(640, numPartitions=16)
     assert not buckets.scatter(ids.toDF("match_id"))
     assert buckets.scatter(ids.select((F.col("id") * 77 % 640).alias("match_id")))
+
+
+def test_a_loop_keeps_only_its_last_two_tables(spark):
+    table, numbers = workspace.LoopTable("doubling"), spark.range(1, 2)
+    for _ in range(4):
+        numbers = table.write(numbers.select((F.col("id") * 2).alias("id")))
+    assert numbers.first().id == 16
+    assert len(files.names_in(spark, workspace.shared_folder(spark), "doubling-*")) == 2
