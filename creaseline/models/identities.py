@@ -15,7 +15,9 @@ from creaseline.functions.logic import holds, is_one_of
 from creaseline.functions.text import name_key
 from creaseline.operators.components import connected_components
 from creaseline.operators.joins import attach
+from creaseline.operators.lookup import Lookup
 from creaseline.operators.reshape import as_rows
+from creaseline.schemas import DELIVERY_TEAM_COLUMNS
 from creaseline.sources.workspace import materialize, work_table
 
 SIDE_OF = {
@@ -59,19 +61,38 @@ def _stints(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _renamed_teams(stints: DataFrame) -> DataFrame:
-    """`team` and `club` for the labels that belong to another label's club.
+def _shared_squads(stints: DataFrame) -> DataFrame:
+    """The pairs of labels, `team` and `other_team`, under which enough of the same players appear to be one club.
 
     Each name ties its other labels to the one it played under most, so the work is linear even for a common name.
     """
     usual = stints.groupBy("name_key").agg(label_of_largest(F.col("team"), F.col("matches")).alias("usual"))
     ties = attach(stints, usual, ["name_key"]).where(F.col("team") != F.col("usual"))
-    shared = ties.groupBy(F.least("team", "usual").alias("one"), F.greatest("team", "usual").alias("other")).count()
+    pair = ["team", "other_team"]
+    shared = ties.groupBy(F.least("team", "usual"), F.greatest("team", "usual")).count().toDF(*pair, "shared_players")
     squads = stints.groupBy("team").count()
-    for side in ("one", "other"):
-        shared = shared.join(squads.toDF(side, f"{side}_squad"), side)
-    needed = F.greatest(F.lit(MIN_SHARED_PLAYERS), MIN_SHARE_OF_SQUAD * F.least("one_squad", "other_squad"))
-    return connected_components(shared.where(F.col("count") >= needed).select("one", "other")).toDF("team", "club")
+    for side in pair:
+        shared = shared.join(squads.toDF(side, f"{side}_players"), side)
+    needed = F.greatest(F.lit(MIN_SHARED_PLAYERS), MIN_SHARE_OF_SQUAD * F.least("team_players", "other_team_players"))
+    linked = shared.where(F.col("shared_players") >= needed)
+    return linked.select(*pair, "team_players", "other_team_players", "shared_players")
+
+
+def team_alias_candidates(matches: DataFrame, deliveries: DataFrame, team_aliases: Lookup) -> DataFrame:
+    """Pairs of raw team labels in the clean tables that look like one club, because they field the same players.
+
+    `is_merged` says whether the aliases already give both one standard name. The others want a look and, if they
+    are renames, a rule.
+    """
+
+    def as_recorded(frame: DataFrame, *names: str) -> DataFrame:
+        return frame.withColumns({f"{name}_standard": F.col(f"{name}_raw") for name in names})
+
+    sightings = _sightings(as_recorded(matches, "team1", "team2"), as_recorded(deliveries, *DELIVERY_TEAM_COLUMNS))
+    pairs = _shared_squads(work_table(_stints(sightings), "stints").where(F.col("name_key") != ""))
+    looked_up = team_aliases.add(pairs, {"alias": "team", "other_alias": "other_team"})
+    is_merged = F.coalesce("alias", "team") == F.coalesce("other_alias", "other_team")
+    return looked_up.select(*pairs.columns, is_merged.alias("is_merged"))
 
 
 def _with_club(frame: DataFrame, renamed: DataFrame) -> DataFrame:
@@ -108,7 +129,7 @@ def resolve_player_identities(matches: DataFrame, deliveries: DataFrame) -> Data
     """
     sightings = work_table(_sightings(matches, deliveries), "sightings").where(F.col("name_key") != "")
     stints = work_table(_stints(sightings), "stints")
-    renamed = _renamed_teams(stints)
+    renamed = connected_components(_shared_squads(stints).select("team", "other_team")).toDF("team", "club")
     people = work_table(_people(_with_club(stints, renamed)), "people")
     bearers = people.groupBy("name_key").agg(
         label_of_largest(F.col("debut_team"), F.col("matches")).alias("best_known"),

@@ -42,3 +42,9 @@ def resolve_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stable id per player, joining spelling variants and separating namesakes."""
     archive = Archive(spark, data_dir)
     return identities.resolve_player_identities(archive.fixtures, archive.clean_deliveries)
+
+
+def team_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw team labels that field the same players and so look like one club, with whether an alias joins them yet."""
+    archive = Archive(spark, data_dir)
+    return identities.team_alias_candidates(archive.fixtures, archive.clean_deliveries, archive.rules.team_aliases)

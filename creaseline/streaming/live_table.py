@@ -2,7 +2,8 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from creaseline.sources.buckets import MatchBuckets
 from creaseline.sources.store import Draft
@@ -11,6 +12,16 @@ from creaseline.streaming.sink import FeedSink
 LEDGER, IN_PLAY, BY_MATCH, OVERALL = "ledger", "in_play", "by_match", "overall"
 
 
+def signed(rows: DataFrame, sign: int = 1) -> DataFrame:
+    """Rows as changes to running totals: with `sign` 1 they are added, with -1 taken back."""
+    return rows.withColumn("sign", F.lit(sign).cast("bigint"))
+
+
+def net_total(name: str) -> Column:
+    """What `signed` rows add up to in a column, under that column's name."""
+    return F.sum(F.col(name) * F.col("sign")).alias(name)
+
+
 class LiveTable(FeedSink):
     """A result that follows the feed. A subclass says what to remember of the events and what to make of it.
 
@@ -26,27 +37,31 @@ class LiveTable(FeedSink):
     def by_match(self, ledger: DataFrame) -> DataFrame:
         """From condensed entries, result rows with `match_id` that each depend on one match alone."""
 
-    def overall(self, by_match: DataFrame) -> DataFrame | None:
-        """The result across matches, where the rows per match are not the result already."""
-        return None
+    def roll_up(self, draft: Draft, changes: DataFrame) -> None:
+        """Where the result spans matches, bring the table `OVERALL` up to date with `signed` rows of `by_match`."""
 
-    def _redo_matches(self, draft: Draft, entries: DataFrame, buckets: MatchBuckets) -> None:
+    def _redo_matches(self, draft: Draft, entries: DataFrame, buckets: MatchBuckets) -> DataFrame:
+        """Replace the rows of the batch's matches, and return their old and new rows as changes."""
         # Once written, the list has a measured size by which Spark decides whether to broadcast it.
         in_play = draft.write(IN_PLAY, entries.select("match_id").distinct())
         touched = buckets.touched_by(in_play)
-        redone = self.by_match(self.condense(draft.read(LEDGER, touched).join(in_play, "match_id", "left_semi")))
-        others = draft.read(BY_MATCH, touched).join(in_play, "match_id", "left_anti")
+
+        def rows_in_play(table: str) -> DataFrame:
+            return draft.read(table, touched).join(in_play, "match_id", "left_semi")
+
+        old, others = rows_in_play(BY_MATCH), draft.read(BY_MATCH, touched).join(in_play, "match_id", "left_anti")
+        redone = self.by_match(self.condense(rows_in_play(LEDGER)))
         draft.write_parts(BY_MATCH, redone.unionByName(others), buckets.of(), touched)
+        return signed(old, -1).unionByName(signed(rows_in_play(BY_MATCH)))
 
     def merge(self, draft: Draft, entries: DataFrame, buckets: MatchBuckets) -> None:
         draft.append_parts(LEDGER, self.condense(entries), buckets.of())
         if BY_MATCH in draft.tables:
-            self._redo_matches(draft, entries, buckets)
+            changes = self._redo_matches(draft, entries, buckets)
         else:
             draft.write_parts(BY_MATCH, self.by_match(draft.read(LEDGER)), buckets.of())
-        overall = self.overall(draft.read(BY_MATCH))
-        if overall is not None:
-            draft.write(OVERALL, overall)
+            changes = signed(draft.read(BY_MATCH))
+        self.roll_up(draft, changes)
 
     def read(self) -> DataFrame:
         release = self.store.current()

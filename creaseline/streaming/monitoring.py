@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import has_wrong_total
-from creaseline.streaming.live_table import LiveTable
+from creaseline.operators.reshape import stack
+from creaseline.sources.store import Draft
+from creaseline.streaming.live_table import OVERALL, LiveTable, net_total, signed
 
 HEALTH_WINDOW = timedelta(hours=1)
 LATE_AFTER = timedelta(minutes=10)
@@ -51,18 +53,20 @@ class FeedHealth(LiveTable):
         return ledger.groupBy("match_id", "window_start").agg(
             F.sum("copies").alias("received_rows"),
             F.count("*").alias("events"),
+            F.lit(1).alias("matches"),
             *[F.count_if(flag).alias(flag) for flag in self.FLAGS],
             F.max("delay_seconds").alias("max_delay_seconds"),
         )
 
-    def overall(self, by_match: DataFrame) -> DataFrame:
-        return by_match.groupBy("window_start").agg(
-            F.sum("received_rows").alias("received_rows"),
-            F.sum("events").alias("events"),
-            F.count("*").alias("matches"),
-            *[F.sum(flag).alias(flag) for flag in self.FLAGS],
-            F.max("max_delay_seconds").alias("max_delay_seconds"),
+    def roll_up(self, draft: Draft, changes: DataFrame) -> None:
+        if OVERALL in draft.tables:
+            changes = stack([changes, signed(draft.read(OVERALL))])
+        counts = ["received_rows", "events", "matches", *self.FLAGS]
+        # No event ever leaves its hour, so the longest delay never has to be taken back.
+        hours = changes.groupBy("window_start").agg(
+            *[net_total(name) for name in counts], F.max("max_delay_seconds").alias("max_delay_seconds")
         )
+        draft.write(OVERALL, hours)
 
 
 class PlaySessions(LiveTable):

@@ -47,7 +47,7 @@ def stream_season_leaders(
 ) -> DataFrame:
     """Keep each season's top ten run scorers and wicket takers current."""
     home = Outputs(spark, output_dir).live("season_leaders")
-    return _follow(SeasonLeaders(home, lambda: Archive(spark, data_dir).match_seasons), _feed(spark, data_dir), every)
+    return _follow(SeasonLeaders(home, InputFolder(spark, data_dir)), _feed(spark, data_dir), every)
 
 
 def stream_feed_health(

@@ -4,22 +4,25 @@ A match's totals are recomputed from the current event of each of its balls, whi
 struck-out ball had added.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions import cricket
 from creaseline.functions.rates import ratio
 from creaseline.operators.ranking import first_rows
-from creaseline.operators.reshape import as_rows
+from creaseline.operators.reshape import as_rows, stack
+from creaseline.plans.cleaning import standardize_calendar
 from creaseline.plans.feed import EVENT_VERSION, current_events, standing_balls
+from creaseline.plans.summaries import match_seasons
 from creaseline.schemas import BALL_KEY
 from creaseline.sources.buckets import MatchBuckets
-from creaseline.sources.store import Store
-from creaseline.streaming.live_table import LiveTable
+from creaseline.sources.fingerprints import fingerprint
+from creaseline.sources.inputs import InputFolder
+from creaseline.sources.store import Draft, Store
+from creaseline.streaming.live_table import BY_MATCH, OVERALL, LiveTable, net_total, signed
 
 BALL_IDENTITY = [*BALL_KEY, *EVENT_VERSION, "is_void"]
+SEASON_TOTALS = "season_totals"
 
 
 class Scoreboard(LiveTable):
@@ -47,14 +50,13 @@ class Scoreboard(LiveTable):
 class SeasonLeaders(LiveTable):
     """Each season's leading run scorers and wicket takers.
 
-    `match_seasons` is called for every batch, so a match that is listed only after its first balls still counts.
+    Every player's season totals are kept, and a batch adds to them only what it changed. Whenever the match table
+    in `inputs` has changed, they are added up anew, so a match that is listed only after its first balls still counts.
     """
 
-    def __init__(
-        self, home: Store, match_seasons: Callable[[], DataFrame], buckets: MatchBuckets | None = None, places: int = 10
-    ):
+    def __init__(self, home: Store, inputs: InputFolder, buckets: MatchBuckets | None = None, places: int = 10):
         super().__init__(home, buckets)
-        self._match_seasons = match_seasons
+        self._inputs = inputs
         self._places = places
 
     def entries(self, events: DataFrame) -> DataFrame:
@@ -72,10 +74,19 @@ class SeasonLeaders(LiveTable):
             ]
         )
         credited = standing_balls(ledger).select("match_id", credits).where(F.isnotnull("player"))
-        return credited.groupBy("match_id", "board", "player").agg(F.sum("amount").alias("amount"))
-
-    def overall(self, by_match: DataFrame) -> DataFrame:
-        players = by_match.join(self._match_seasons(), "match_id").groupBy("season", "board", "player")
-        totals = players.agg(F.sum("amount").alias("amount"), F.count("*").alias("matches"))
+        players = credited.groupBy("match_id", "board", "player")
+        return players.agg(F.sum("amount").alias("amount"), F.lit(1).alias("matches"))
+
+    def roll_up(self, draft: Draft, changes: DataFrame) -> None:
+        match_files = fingerprint(draft.spark, [self._inputs.location("raw_matches")])
+        seasons = match_seasons(standardize_calendar(self._inputs.table("raw_matches")))
+        if draft.notes.get("match_files") == match_files:
+            rows = stack([changes.join(seasons, "match_id"), signed(draft.read(SEASON_TOTALS))])
+        else:
+            rows = signed(draft.read(BY_MATCH)).join(seasons, "match_id")
+        draft.notes["match_files"] = match_files
+
+        sums = rows.groupBy("season", "board", "player").agg(net_total("amount"), net_total("matches"))
+        totals = draft.write(SEASON_TOTALS, sums.where(F.col("matches") > 0))
         leaders = first_rows(totals, ["season", "board"], [F.desc("amount"), "player"], self._places)
-        return leaders.select("season", "board", "place", "player", "amount", "matches")
+        draft.write(OVERALL, leaders.select("season", "board", "place", "player", "amount", "matches"))

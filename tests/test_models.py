@@ -221,7 +221,25 @@ def test_identities_join_spellings_transfers_and_renames_and_separate_namesakes(
     assert all(rerun[row.name, row.team, row.season].player_id == row.player_id for row in rows if not row.is_guess)
 
 
+def test_labels_are_candidates_for_an_alias_only_if_they_share_most_of_an_eleven(spark, tmp_path):
+    careers = [
+        *[(f"Squad {number}", team, 2005) for number in range(6) for team in ("Old Voles", "New Voles")],
+        *[(name, team, 2005) for name in ("A", "B", "C", "D", "E", ".", None) for team in ("Owls", "Hares")],
+    ]
+    candidates = queries.team_alias_candidates(spark, _careers(tmp_path, careers, [ball(999)]))
+    assert rows_of(candidates) == [("New Voles", "Old Voles", 6, 6, 6, False)]
+
+
+def test_shared_squads_alone_reveal_the_approved_renames(spark, data_root):
+    archive = Archive(spark, str(data_root / "sf0.1"))
+    in_use = {team for sides in archive.raw_matches.select("team1", "team2").collect() for team in sides}
+    approved = {frozenset(rule) for rule in archive.inputs.table("team_aliases").collect() if set(rule) <= in_use}
+    found = {frozenset(row[:2]) for row in queries.team_alias_candidates(spark, archive.inputs.path).collect()}
+    assert len(found & approved) >= 0.9 * len(found | approved) > 0
+
+
 def test_models_of_empty_tables_are_empty(spark, tmp_path):
     folder = write_folder(tmp_path)
-    others = [queries.team_strength_ratings, queries.opponent_adjusted_player_rates, queries.resolve_player_identities]
-    assert [model(spark, folder).count() for model in FORECASTS + others] == [0] * 6
+    ratings = [queries.team_strength_ratings, queries.opponent_adjusted_player_rates]
+    identities = [queries.resolve_player_identities, queries.team_alias_candidates]
+    assert [model(spark, folder).count() for model in FORECASTS + ratings + identities] == [0] * 7

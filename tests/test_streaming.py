@@ -19,9 +19,9 @@ from creaseline.sources.store import Draft
 from creaseline.streaming import sink
 from creaseline.streaming.cleaning import CleanFeed
 from creaseline.streaming.monitoring import FeedHealth, PlaySessions
-from creaseline.streaming.scores import Scoreboard
+from creaseline.streaming.scores import Scoreboard, SeasonLeaders
 from tests.leagues import awkward_league
-from tests.records import add_feed_file, ball, event, frame_of, rows_of, wicket
+from tests.records import add_feed_file, ball, event, frame_of, match, rows_of, wicket, write_folder
 
 
 @pytest.fixture
@@ -94,6 +94,20 @@ def test_a_long_run_compacts_its_ledger_and_removes_only_its_own_old_folders(
     assert left == ["by_match", "in_play", "ledger", "ledger"]
 
 
+def test_season_leaders_take_back_struck_out_balls_and_notice_a_match_listed_late(spark, outputs, arrive, tmp_path):
+    listing = write_folder(tmp_path / "listing", raw_matches=[match(1)])
+    leaders = SeasonLeaders(outputs.live("leaders"), InputFolder(spark, listing))
+
+    def scorers_after(*events):
+        return rows_of(arrive(leaders, *events).where("board = 'runs'").select("player", "amount", "matches"))
+
+    opening = [ball(1, runs=4), ball(1, number=2, runs=6, batter="B Birch"), ball(2, runs=1)]
+    assert scorers_after(*[event(*numbered) for numbered in enumerate(opening)]) == [("A Ash", 4, 1), ("B Birch", 6, 1)]
+    assert scorers_after(event(3, ball(1, number=2), revision=2, is_void=True)) == [("A Ash", 4, 1)]
+    write_folder(tmp_path / "listing", raw_matches=[match(1), match(2)])
+    assert scorers_after(event(4, ball(1, number=3, runs=2))) == [("A Ash", 7, 2)]
+
+
 def test_a_late_event_joins_two_sessions_and_exactly_fifteen_minutes_is_no_break(outputs, arrive):
     sessions = PlaySessions(outputs.live("sessions"))
     apart = arrive(sessions, event(1, ball(), minute=0), event(2, ball(), minute=30), event(3, ball(), minute=45.5))
