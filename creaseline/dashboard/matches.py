@@ -21,7 +21,7 @@ UNKNOWN_STAGE = "Unknown"
 def dashboard_kpis(tables: Summaries) -> DataFrame:
     """Matches, runs and wickets of every selection, beside the numbers of all seasons and teams."""
     seasons = tables.match_seasons
-    matches = by_selection(with_match_totals(seasons, tables.innings_summary))
+    matches = by_selection(with_match_totals(seasons, tables.innings_totals))
     cards = stack([matches, selections(seasons)]).groupBy("selection").agg(
         F.count("match_id").alias("total_matches"),
         F.sum("match_total_runs").alias("total_runs"),

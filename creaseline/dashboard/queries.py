@@ -25,7 +25,7 @@ def match_context_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match totals and results for every combination of the season, team, venue and stage filters."""
     archive = Archive(spark, data_dir)
     outcomes = match_outcomes(standardize_venues(archive.fixtures, archive.rules))
-    return matches.match_context_totals(with_match_totals(outcomes, archive.innings_summary))
+    return matches.match_context_totals(with_match_totals(outcomes, archive.innings_totals))
 
 
 def toss_outcome_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Applying a table of rules, such as renames, to a large frame."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ from creaseline.operators.joins import CardinalityError, checked_join
 INLINE_ROWS = 500
 
 
+def _constant_array(texts: Iterable[str]) -> Column:
+    """An array that Spark parses once while planning. `F.lit` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>", {"mode": "FAILFAST"})
+
+
 class Lookup:
     """A two-column table of text that lists one value per key. Rows that contradict each other are refused.
 
@@ -27,7 +32,7 @@ class Lookup:
             if entries[key] != value:
                 raise CardinalityError(f"{key!r} is listed as both {value!r} and {entries[key]!r}")
         self._keys = [F.lit(key) for key in entries]
-        self._map = F.from_json(F.lit(json.dumps(entries)), "map<string,string>")
+        self._map = F.map_from_arrays(_constant_array(entries), _constant_array(entries.values()))
 
     def _inline(self, source: str) -> Column:
         # Spark searches a map entry by entry, but tests `isin` against a hash set.

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creaseline.plans import careers, cleaning, summaries
-from creaseline.schemas import CLEAN_TABLES, SUMMARY_TABLES
+from creaseline.schemas import CLEAN_TABLES, INNINGS_KEY, SUMMARY_TABLES
 from creaseline.sources.inputs import InputFolder
 from creaseline.sources.store import Release
 from creaseline.sources.workspace import materialize
@@ -40,7 +41,8 @@ class Summaries:
 
     `match_outcomes` and `team_results` promise only the columns of `match_summary` and `team_season_summary` that
     come from the match table, and `match_seasons` only `match_id` and `season`. A query that needs no more than these
-    never opens the deliveries.
+    never opens the deliveries. `innings_totals` and `team_batting` promise only the additive columns of
+    `innings_summary`, by match and inning and by batting team, and are cheaper to work out from raw balls.
     """
 
     match_summary: DataFrame
@@ -51,6 +53,8 @@ class Summaries:
     match_outcomes: DataFrame
     match_seasons: DataFrame
     team_results: DataFrame
+    innings_totals: DataFrame
+    team_batting: DataFrame
 
     @cached_property
     def team_records(self) -> DataFrame:
@@ -96,7 +100,7 @@ class SummaryTables(Summaries):
 
     def __init__(self, tables: Mapping[str, DataFrame]):
         self.match_summary = self.match_outcomes = tables["match_summary"]
-        self.innings_summary = tables["innings_summary"]
+        self.innings_summary = self.innings_totals = self.team_batting = tables["innings_summary"]
         self.team_season_summary = self.team_results = tables["team_season_summary"]
         self.batting_summary = tables["batting_summary"]
         self.bowling_summary = tables["bowling_summary"]
@@ -171,10 +175,20 @@ class Archive(Summaries):
         """One row per season and team, without runs and wickets."""
         return summaries.team_results(self.match_outcomes)
 
+    @cached_property
+    def innings_totals(self) -> DataFrame:
+        """One row per innings, without season and teams."""
+        return summaries.scoring_totals(self.raw_deliveries, *INNINGS_KEY)
+
+    @cached_property
+    def team_batting(self) -> DataFrame:
+        """One row per standard batting team."""
+        return summaries.scoring_totals(self.clean_deliveries, F.col("batting_team_standard").alias("batting_team"))
+
     @cached_property
     def match_summary(self) -> DataFrame:
         """One row per match."""
-        return summaries.match_summary(self.clean_matches, self.innings_summary)
+        return summaries.match_summary(self.clean_matches, self.innings_totals)
 
     @cached_property
     def innings_summary(self) -> DataFrame:
@@ -200,5 +214,5 @@ class Archive(Summaries):
         """An archive whose innings summary is computed now, so that the deliveries are scanned for it only once."""
         shared = Archive(self.spark, self.inputs.path)
         shared.rules = self.rules
-        shared.innings_summary = materialize(self.innings_summary)
+        shared.innings_summary = shared.innings_totals = shared.team_batting = materialize(self.innings_summary)
         return shared

@@ -44,8 +44,8 @@ def match_seasons(matches: DataFrame) -> DataFrame:
     return matches.select("match_id", F.col("season_standard").alias("season"))
 
 
-def innings_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per innings and pair of teams. Deliveries without a match stay, with a null season."""
+def scoring_totals(deliveries: DataFrame, *keys: Column | str) -> DataFrame:
+    """The `INNINGS_TOTALS` of each group of balls."""
     legal = cricket.is_legal_ball()
     totals = {
         "recorded_deliveries": F.count("*"),
@@ -58,8 +58,13 @@ def innings_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         "sixes": F.count_if(cricket.is_six()),
         "dot_balls": F.count_if(cricket.is_dot_ball()),
     }
+    return deliveries.groupBy(*keys).agg(*named(totals))
+
+
+def innings_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per innings and pair of teams. Deliveries without a match stay, with a null season."""
     teams = [F.col(f"{name}_standard").alias(name) for name in schemas.DELIVERY_TEAM_COLUMNS]
-    innings = deliveries.groupBy("match_id", "inning", *teams).agg(*named(totals))
+    innings = scoring_totals(deliveries, *schemas.INNINGS_KEY, *teams)
     return _finish(innings.join(match_seasons(matches), "match_id", "left"), "innings_summary")
 
 

@@ -174,7 +174,7 @@ def test_key_set_is_broadcast_only_up_to_its_limit(spark, capsys, limit, join):
 
 @pytest.mark.parametrize("inline_limit", [0, 3, 4])
 def test_lookup_is_inlined_only_up_to_its_limit_and_gives_the_same_either_way(spark, capsys, inline_limit):
-    odd = 'it\'s "${x}" \\ \N{CRICKET BAT AND BALL}'
+    odd = 'it\'s "${x}" \\ \N{CRICKET BAT AND BALL}' * 5_000
     rules = literal_rows(spark, [("a", "b"), ("a", "b"), ("b", odd), (odd, ""), (None, "c")], ALIASES)
     names = literal_rows(spark, [(name,) for name in ("a", "b", odd, "A", None)], columns(name=TEXT))
     found = Lookup(rules, inline_limit).add(names, {"listed": "name"})

@@ -65,6 +65,7 @@ def test_all_checks_of_a_table_share_one_scan_and_no_join(plan_of):
     plan = plan_of("check_delivery_rules")
     assert len(delivery_scans(plan)) == 1
     assert "Join" not in plan
+    assert "from_json" not in plan
 
 
 def test_a_hot_key_is_split_when_its_total_is_joined_back(spark, configure):
