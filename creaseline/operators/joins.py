@@ -9,6 +9,9 @@ from creaseline.functions.aggregates import total
 from creaseline.sources.workspace import materialize
 
 BROADCAST_KEYS = 500_000
+BROADCAST_BLOCKS = 2_000_000
+# No 64-bit number lies in this block.
+NULL_BLOCK = 2**60
 
 
 class CardinalityError(ValueError):
@@ -82,3 +85,39 @@ class KeySet:
     def remove(self, frame: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
         return self._join(frame, "left_anti") if self.size else frame
+
+
+class IdSet:
+    """Whole numbers, held as one bit mask for every block of 64 that has any, for routing the rows of large tables.
+
+    The last column of `ids` is the number, which may be null. Any columns before it say where the number applies.
+    Up to `broadcast_limit` blocks are broadcast, so the large table is not shuffled. More take a shuffle join.
+    """
+
+    def __init__(self, ids: DataFrame, broadcast_limit: int = BROADCAST_BLOCKS):
+        *self._scope, number = ids.columns
+        number, counter = F.col(number).cast("bigint"), Observation()
+        self._block = F.coalesce(F.shiftright(number, 6), F.lit(NULL_BLOCK)).alias("_block")
+        self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.zeroifnull(number).bitwiseAND(63))
+        masks = ids.groupBy(*self._scope, self._block).agg(F.bit_or(self._bit).alias("_mask"))
+        self._masks = materialize(masks.observe(counter, F.count("*").alias("blocks")))
+        self.blocks = counter.get["blocks"]
+        self.is_broadcast = self.blocks <= broadcast_limit
+
+    def _looked_up(self, frame: DataFrame) -> DataFrame:
+        masks = F.broadcast(self._masks) if self.is_broadcast else self._masks
+        packed = frame.select(F.struct("*").alias("_row"), *self._scope, self._block, self._bit.alias("_bit"))
+        is_member = F.zeroifnull("_mask").bitwiseAND(F.col("_bit")) != 0
+        return packed.join(masks, [*self._scope, "_block"], "left").select("_row", is_member.alias("_is_member"))
+
+    def flag(self, frame: DataFrame, name: str) -> DataFrame:
+        """All rows, with one more column that says whether their number is in the set."""
+        return self._looked_up(frame).select("_row.*", F.col("_is_member").alias(name))
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """The rows whose number is in the set. For an empty set the frame is not even read."""
+        return self._looked_up(frame).where("_is_member").select("_row.*") if self.blocks else frame.limit(0)
+
+    def remove(self, frame: DataFrame) -> DataFrame:
+        """The rows whose number is not in the set."""
+        return self._looked_up(frame).where(~F.col("_is_member")).select("_row.*") if self.blocks else frame
