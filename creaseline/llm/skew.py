@@ -1,0 +1,20 @@
+"""Joining on keys of which one may hold a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from creaseline.operators.joins import attach
+
+
+def attach_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join one row per key onto `rows`, dealing the rows of a key out by other columns. Null keys match.
+
+    A key's row is copied only for the salts that its rows really have: once for a rare key, and at most once per
+    shuffle partition for a hot one. `rows` is read twice, so it should be a stored table.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    copies = attach(salted.select(*keys, "_salt").distinct(), per_key, keys)
+    return attach(salted, copies, [*keys, "_salt"], "left").drop("_salt")
