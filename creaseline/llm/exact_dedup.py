@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from creaseline.llm.skew import attach_salted
 from creaseline.llm.text import whole_text, without_white_space
-from creaseline.operators.joins import IdSet
+from creaseline.operators.joins import IdSet, attach_salted
 from creaseline.sources import files
 from creaseline.sources.workspace import new_work_folder, shared_folder, work_table
 

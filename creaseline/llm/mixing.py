@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.aggregates import total
 from creaseline.llm.sampling import uniform
-from creaseline.llm.skew import attach_salted
 from creaseline.llm.text import word_count
-from creaseline.operators.joins import attach
+from creaseline.operators.joins import attach, attach_salted
 from creaseline.operators.ranking import number_rows
 from creaseline.sources.workspace import LoopTable, work_table
 

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from creaseline.llm.batches import map_chunks
-from creaseline.llm.skew import attach_salted
 from creaseline.llm.text import whole_text
 from creaseline.operators.components import connected_components
-from creaseline.operators.joins import IdSet
+from creaseline.operators.joins import IdSet, attach_salted
 from creaseline.sources.workspace import work_table
 
 SEED = 42
