@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from creaseline.llm.text import whole_text, without_white_space
-from creaseline.operators.joins import IdSet, attach_salted
+from creaseline.operators.joins import IdSet, attach, attach_salted
 from creaseline.sources import files
 from creaseline.sources.workspace import new_work_folder, shared_folder, work_table
 
@@ -154,7 +154,8 @@ class CopyFinder:
             matched = attach_salted(arrivals.select("key", *PLACE), hits.select("key", "group_size"), ["key"], PLACE)
             places = stored(matched.dropna().select(*PLACE).union(hits.select("witness.file", "witness.row")), "places")
             verdicts = self._fetch(places).groupBy("key").agg((F.count_distinct("content") > 1).alias("is_mixed"))
-            checked = hits.select("key", "group_size", "keeper").join(verdicts, "key", "left")
+            # A plain join would test the key for null in the scan, and so digest every text of the opened files.
+            checked = attach(hits.select("key", "group_size", "keeper"), verdicts, ["key"], "left")
             checked.fillna({"is_mixed": True}).write.mode("append").parquet(f"{self._folder}/hits")
         scratch.discard()
 
