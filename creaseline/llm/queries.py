@@ -16,8 +16,7 @@ from creaseline.llm.secret_scan import FORMS, SecretScanner, corpus_dictionary
 from creaseline.llm.simhash import near_copy_groups
 from creaseline.llm.text import hex_digits
 from creaseline.llm.token_counts import PieceCounter
-from creaseline.llm.toxicity import train_classifier_chain
-from creaseline.operators.joins import IdSet
+from creaseline.llm.toxicity import train_classifier_chain, with_labels
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +109,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     labels = labels.select("doc_id", (F.col("quality") == 0).alias("spam"), "toxic")
-    labelled = IdSet(labels.select("doc_id")).keep(docs).join(labels, "doc_id")
-    chain = train_classifier_chain(labelled, ["spam", "toxic"])
+    chain = train_classifier_chain(with_labels(docs, labels), ["spam", "toxic"])
     chance = F.col("categories.toxic")
     return docs.select("doc_id", chain.probabilities().alias("categories")).select(
         "doc_id", (chance >= 0.5).alias("toxic"), chance.alias("toxic_score"), "categories"

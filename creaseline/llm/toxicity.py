@@ -21,12 +21,15 @@ from creaseline.llm import batches
 from creaseline.llm.logistic import Feature, fit_logistic, sigmoid
 from creaseline.llm.sampling import balanced_sample
 from creaseline.llm.words import LETTERS, RunSplitter, Spellings, Words, find_sorted
+from creaseline.operators.joins import BROADCAST_KEYS, IdSet
 from creaseline.sources.workspace import work_table
 
 SYMBOLS = r"[\p{P}\p{S}]"
 STEM_SIZES = range(4, 11)
 # A feature is offered to a model if its share of the category's texts is at least so many times that of the others.
 LEAST_LIFT = 4.0
+# Listing a text's features takes about fifty times its size in memory.
+SAMPLE_BYTES_PER_TASK, LISTED_AT_ONCE = 4 << 20, 512 << 10
 
 
 def _features(words: Words, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +80,15 @@ class ClassifierChain:
         return pa.StructArray.from_arrays(inputs[1:], self.categories)
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, broadcast_limit: int = BROADCAST_KEYS) -> DataFrame:
+    """The texts that have labels, beside those, by `doc_id`. Up to `broadcast_limit` labels are broadcast. With more,
+    the labelled texts are picked out first, so that only they are shuffled."""
+    texts = docs.select("doc_id", "text")
+    if labels.count() <= broadcast_limit:
+        return texts.join(F.broadcast(labels), "doc_id")
+    return IdSet(labels.select("doc_id")).keep(texts).join(labels, "doc_id")
+
+
 def _candidates(examples: DataFrame, labels: Sequence[str], limit: int) -> DataFrame:
     """For each label, up to `limit` features that go with it most clearly, by their binomial z-score."""
     tallies = [F.count_if(F.col(label) == value).alias(f"{label}_{value}") for label in labels for value in (0, 1)]
@@ -145,8 +157,9 @@ def train_classifier_chain(
     flags = [labelled[category].cast("boolean").cast("int") for category in categories]
     rows = labelled.select(batches.valid_text(), *flags).toDF("text", *labels).dropna("all", subset=labels)
     sample = balanced_sample(rows, labels, sample_rows, sample_bytes)
-    features = batches.map_chunks(F.col("text"), partial(_list_features, splitter=splitter), "array<bigint>")
-    examples = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism).select(
+    list_features = partial(_list_features, splitter=splitter)
+    features = batches.map_chunks(F.col("text"), list_features, "array<bigint>", LISTED_AT_ONCE)
+    examples = sample.repartition(max(sample_bytes // SAMPLE_BYTES_PER_TASK, 1)).select(
         F.xxhash64("text", F.to_json(F.array(*labels))).alias("example"),
         F.pmod(F.hash("text"), F.lit(folds)).alias("fold"),
         "weight",
