@@ -6,6 +6,7 @@ the columns that they were given. What happens to nulls, empty texts and repeate
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creaseline.llm.batches import prefer_small_batches
 from creaseline.llm.exact_dedup import drop_exact_copies
 from creaseline.llm.language_id import keep_identified, train_language_tagger
 from creaseline.llm.mixing import document_sizes
@@ -16,6 +17,7 @@ from creaseline.sources.workspace import work_table
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those in which no language learned from `lang` has half of the words."""
+    prefer_small_batches(spark)
     return keep_identified(docs, train_language_tagger(docs))
 
 
@@ -26,6 +28,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose SimHashes are linked by steps of at most two bits, keep the one with the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
@@ -36,6 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row into packed token ids, with digests of the ids and of the bytes that they decode to."""
+    prefer_small_batches(spark)
     return checked_encoding(docs)
 
 

@@ -6,13 +6,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from creaseline.llm.text import whole_text
 
 CHUNK_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 8 MB at a time, unless it names a size itself. Every task holds several copies of
+    a batch outside the heap, and at Spark's default of 64 MB those outgrow a small executor."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "8m")
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -80,5 +88,6 @@ def map_chunks(
         for batch in batches:
             for chunk in chunks(batch, chunk_bytes):
                 yield process(batch[chunk])
+            pa.default_memory_pool().release_unused()
 
     return in_chunks(values)

@@ -25,6 +25,7 @@ from creaseline.llm.perfect_hash import PerfectHash
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
+ENCODED_AT_ONCE = 512 << 10
 NOTHING = -1
 # A task remembers the ids of up to so many merged pre-tokens, of up to so many bytes each.
 REMEMBERED, LONGEST_REMEMBERED = 400_000, 48
@@ -61,7 +62,7 @@ class BytePairCodec:
 
     def encode(self, text: Column | str = "text") -> Column:
         """The packed ids of a whole text. A null or empty text has none."""
-        return map_chunks(valid_text(text), self.encode_chunk, "binary")
+        return map_chunks(valid_text(text), self.encode_chunk, "binary", ENCODED_AT_ONCE)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that packed ids stand for; none for null. An id that is not in the vocabulary is an error."""
@@ -74,7 +75,7 @@ class BytePairCodec:
             ids = self.encode_chunk(texts)
             return pa.StructArray.from_arrays([ids, self.decode_chunk(ids)], ["ids", "decoded"])
 
-        return map_chunks(valid_text(text), there_and_back, "ids binary, decoded binary")
+        return map_chunks(valid_text(text), there_and_back, "ids binary, decoded binary", ENCODED_AT_ONCE)
 
     def encode_chunk(self, texts: pa.Array) -> pa.Array:
         """What `encode` computes, for an array of texts."""
