@@ -1,5 +1,6 @@
 """Forecasts that are fitted on earlier seasons and made for held-out ones."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,12 +18,20 @@ from creaseline.sources.workspace import work_table
 HELD_OUT_SEASONS = ("2012", "2013", "2014")
 
 HALFWAY_OVER = 10
+INNINGS_BALLS = cricket.OVERS_PER_INNINGS * cricket.BALLS_PER_OVER
 
-# Faulty records can hold any number. Model inputs are limited to this, so that no single match decides a fit.
-MOST_PLAUSIBLE_RUNS = 400
+# Faulty records can hold any number. Counts enter the models on a scale that is nearly straight up to about this
+# and logarithmic beyond, so that such a match has little pull on a fit although nothing is cut off.
+USUAL_RANGE = 3 * INNINGS_BALLS
 
-# Strengths that are off by this much move a probability by far less than their sampling error does.
-FORECAST_TOLERANCE = 0.05
+
+def _damped(count: Column) -> Column:
+    return F.signum(count) * USUAL_RANGE * F.log1p(F.abs(count) / USUAL_RANGE)
+
+
+def _undamped(value: Column) -> Column:
+    finite = sys.float_info.max
+    return _within(F.signum(value) * USUAL_RANGE * F.expm1(F.abs(value) / USUAL_RANGE), -finite, finite)
 
 
 def _within(value: Column, low: float, high: float) -> Column:
@@ -42,9 +51,8 @@ def _linear_score(model: LinearRegressionModel | LogisticRegressionModel, featur
 
 def _chase_features() -> list[Column]:
     """What is needed and what is left to get it with, measured against the spread of the remaining play."""
-    innings_balls = cricket.OVERS_PER_INNINGS * cricket.BALLS_PER_OVER
-    balls_left = _within(innings_balls - (F.col("over") + 1) * cricket.BALLS_PER_OVER, 0, innings_balls)
-    needed = _within(F.col("runs_needed"), 0, MOST_PLAUSIBLE_RUNS)
+    balls_left = _within(INNINGS_BALLS - (F.col("over") + 1) * cricket.BALLS_PER_OVER, 0, INNINGS_BALLS)
+    needed = _damped(_within(F.col("runs_needed"), 0, sys.float_info.max))
     lost = _within(F.col("wickets_lost"), 0, cricket.WICKETS_PER_INNINGS) / cricket.WICKETS_PER_INNINGS
     spread = F.sqrt(balls_left + cricket.BALLS_PER_OVER)
     terms = [needed - balls_left, balls_left, balls_left * lost * lost, lost]
@@ -93,13 +101,13 @@ def first_innings_forecast(
 
     shown = ["match_id", "halfway_runs", "halfway_wickets", "final_runs"]
     known = ["halfway_runs", "halfway_wickets", "early_balls", "early_dots", "early_boundaries"]
-    features = [_within(F.col(name), 0, MOST_PLAUSIBLE_RUNS) for name in known]
-    still_to_come = _within(F.col("final_runs") - F.col("halfway_runs"), 0, MOST_PLAUSIBLE_RUNS)
+    features = [_damped(F.col(name)) for name in known]
+    still_to_come = _damped(F.col("final_runs") - F.col("halfway_runs"))
     training = _training_rows(rows, features, still_to_come)
     if training.isEmpty():
         return rows.select(*shown, F.lit(None).cast("double").alias("forecast_runs"))
     model = LinearRegression(regParam=0.1, solver="normal").fit(training)
-    forecast = F.col("halfway_runs") + _linear_score(model, features)
+    forecast = F.col("halfway_runs") + _undamped(_linear_score(model, features))
     return rows.where("held_out").select(*shown, forecast.alias("forecast_runs"))
 
 
@@ -109,7 +117,7 @@ def match_winner_forecast(outcomes: DataFrame, held_out: Sequence[str] = HELD_OU
     A team that did not play in those seasons is taken to be average.
     """
     is_held_out = F.col("season_label").isin(*held_out)
-    strengths = team_strengths(outcomes.where(~is_held_out), FORECAST_TOLERANCE).select("team", "strength")
+    strengths = team_strengths(outcomes.where(~is_held_out)).select("team", "strength")
     matches = properly_won(outcomes.where(is_held_out))
     for side in ("team1", "team2"):
         matches = matches.join(strengths.toDF(side, f"{side}_strength"), side, "left")

@@ -2,12 +2,16 @@
 
 1. Spellings that differ only in case, full stops or white space are one name.
 2. Two team labels are one club if many team-mates play under both, which catches renames that no alias covers.
-3. One name at one club is one person, and their years there are a spell.
-4. Spells of one name that overlap in time belong to namesakes. A spell that follows another, with no namesake around
-   during either, is a transfer of the same person.
+3. One name at one club is one person, also after years elsewhere. Their days there in one season are a spell.
+4. Spells of one name that overlap belong to namesakes. A newcomer to a club is the person of the spell before, if the
+   name has had no namesakes lately. If it has, they are the one whose team-mates made the same move.
+
+A newcomer is judged only by the seasons up to their first, so later seasons change no id.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.aggregates import label_of_largest
@@ -47,20 +51,25 @@ def _sightings(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         name_key(F.col("name")).alias("name_key"),
         F.col("season_standard").alias("season"),
         F.col("season_start_year").alias("year"),
+        F.when((F.year("match_date") - F.col("season_start_year")).between(0, 1), F.col("match_date")).alias("day"),
         (plays & F.isnotnull("season_start_year")).alias("is_evidence"),
     )
 
 
-def _stints(sightings: DataFrame) -> DataFrame:
-    """Matches and years of each name under each team label. A few mislabelled balls do not make a stint."""
-    sides = sightings.where("is_evidence").groupBy("name_key", "match_id", "year").agg(
+def _team_seasons(sightings: DataFrame) -> DataFrame:
+    """Matches and days of each name under each team label in each season. A few mislabelled balls do not count."""
+    sides = sightings.where("is_evidence").groupBy("name_key", "match_id", "year", "day").agg(
         label_of_largest(F.col("team"), F.col("mentions")).alias("team")
     )
-    return sides.groupBy("name_key", "team").agg(
-        F.count("*").alias("matches"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    return sides.groupBy("name_key", "team", "year").agg(
+        F.count("*").alias("matches"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
 
 
+def _stints(team_seasons: DataFrame) -> DataFrame:
+    return team_seasons.groupBy("name_key", "team").agg(F.sum("matches").alias("matches"))
+
+
 def _shared_squads(stints: DataFrame) -> DataFrame:
     """The pairs of labels, `team` and `other_team`, under which enough of the same players appear to be one club.
 
@@ -89,7 +98,7 @@ def team_alias_candidates(matches: DataFrame, deliveries: DataFrame, team_aliase
         return frame.withColumns({f"{name}_standard": F.col(f"{name}_raw") for name in names})
 
     sightings = _sightings(as_recorded(matches, "team1", "team2"), as_recorded(deliveries, *DELIVERY_TEAM_COLUMNS))
-    pairs = _shared_squads(work_table(_stints(sightings), "stints").where(F.col("name_key") != ""))
+    pairs = _shared_squads(work_table(_stints(_team_seasons(sightings)), "stints").where(F.col("name_key") != ""))
     looked_up = team_aliases.add(pairs, {"alias": "team", "other_alias": "other_team"})
     is_merged = F.coalesce("alias", "team") == F.coalesce("other_alias", "other_team")
     return looked_up.select(*pairs.columns, is_merged.alias("is_merged"))
@@ -99,38 +108,79 @@ def _with_club(frame: DataFrame, renamed: DataFrame) -> DataFrame:
     return frame.join(renamed, "team", "left").withColumn("club", F.coalesce("club", "team"))
 
 
-def _people(stints: DataFrame) -> DataFrame:
-    """For each name and club, its `matches` and the `debut_team` of the person behind them."""
-    spells = stints.groupBy("name_key", "club").agg(
+def _spells(team_seasons: DataFrame) -> DataFrame:
+    """Each name's seasons at each club, with the spell `before` it and whether namesakes have been around lately."""
+
+    def moment(day: Column, unknown: date) -> Column:
+        return F.struct("year", F.coalesce(day, F.lit(unknown)).alias("day"))
+
+    spells = team_seasons.groupBy("name_key", "club", "year").agg(
         F.sum("matches").alias("matches"),
-        F.min("first_year").alias("first_year"),
-        F.max("last_year").alias("last_year"),
-        F.min(F.struct("first_year", "team"))["team"].alias("first_team"),
+        F.min("team").alias("team"),
+        moment(F.min("first_day"), date(1900, 1, 1)).alias("begins"),
+        moment(F.max("last_day"), date.max).alias("ends"),
+    )
+    of_name, begins, ends = Window.partitionBy("name_key"), F.col("begins"), F.col("ends")
+    in_order = of_name.orderBy(begins, "club")
+    ended = F.max(ends).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = holds(begins <= ended) | holds(F.lead(begins).over(in_order) <= ends)
+    # A name's time at a club goes by its first spell there, so that the smallest of linked ones is the debut.
+    stay = F.min(F.struct("name_key", "begins", "team")).over(Window.partitionBy("name_key", "club"))
+    spells = spells.withColumn("overlaps", overlaps).withColumn("stay", stay)
+    lately = of_name.orderBy("year").rangeBetween(-MAX_YEARS_BETWEEN_CLUBS, 0)
+    before = F.lag(F.struct("club", "year", "stay")).over(in_order)
+    return spells.withColumns({"before": before, "has_namesakes": F.bool_or(F.col("overlaps")).over(lately)})
+
+
+def _transfers(spells: DataFrame) -> DataFrame:
+    """Links from a name's `stay` at a new club to the stay that the same person came from."""
+    year = F.col("year")
+    newcomers = spells.where(F.col("begins") == F.col("stay.begins"))
+    plain = newcomers.where(~F.col("has_namesakes") & (year - F.col("before.year") <= MAX_YEARS_BETWEEN_CLUBS))
+    moves = plain.groupBy("club", "year", F.col("before.club").alias("origin")).agg(F.count("*").alias("team_mates"))
+
+    former = spells.select("name_key", "club", "stay", "ends").toDF("name_key", "origin", "old_stay", "left")
+    options = newcomers.where("has_namesakes").join(moves, ["club", "year"]).join(former, ["name_key", "origin"])
+    departures = options.where(F.col("left.year").between(year - MAX_YEARS_BETWEEN_CLUBS, year))
+    departures = departures.groupBy("stay", "old_stay", "team_mates").agg(F.max("left").alias("left"))
+    followed = departures.where(F.col("left") < F.col("stay.begins")).groupBy("stay")
+    return plain.select("stay", "before.stay").toDF("stay", "old_stay").union(
+        followed.agg(label_of_largest(F.col("old_stay"), F.col("team_mates")))
     )
-    years = spells.withColumn("year", F.explode(F.sequence("first_year", "last_year")))
-    crowding = years.groupBy("name_key", "year").agg(F.count("*").alias("clubs"))
-    judged = attach(years, crowding, ["name_key", "year"]).groupBy(*spells.columns).agg(F.max("clubs").alias("clubs"))
 
-    # A spell with namesakes stands alone. The others of a name never overlap, so there are no more of them than years.
-    in_order = Window.partitionBy("name_key", F.when(F.col("clubs") > 1, F.col("club"))).orderBy("first_year")
-    is_transfer = holds(F.col("first_year") - F.lag("last_year").over(in_order) <= MAX_YEARS_BETWEEN_CLUBS)
-    debuts = judged.withColumn("debut_team", F.when(~is_transfer, F.col("first_team")))
-    debut_team = F.last("debut_team", ignorenulls=True).over(in_order)
-    return debuts.select("name_key", "club", "matches", debut_team.alias("debut_team"))
+
+def _people(team_seasons: DataFrame) -> DataFrame:
+    """For each name and club, its `matches` and the `debut_team` of the person behind them."""
+    spells = work_table(_spells(team_seasons), "spells")
+    debuts = connected_components(_transfers(spells)).toDF("stay", "debut")
+    stays = spells.groupBy("name_key", "club", "stay").agg(F.sum("matches").alias("matches"))
+    debut_team = F.coalesce("debut.team", "stay.team").alias("debut_team")
+    return stays.join(debuts, "stay", "left").select("name_key", "club", "matches", debut_team)
+
+
+def _keeping_issued(resolved: DataFrame, issued: DataFrame) -> DataFrame:
+    """Rows that had an id keep it, and pass it on to the other rows of their person."""
+    key = ["name", "team", "season"]
+    earlier = issued.where(~F.col("is_guess")).select(*key, F.col("player_id").alias("issued_id"))
+    rows = materialize(attach(resolved, earlier, key, "left"))
+    inherited = rows.groupBy("player_id").agg(F.min("issued_id").alias("inherited_id"))
+    player_id = F.coalesce("issued_id", "inherited_id", "player_id")
+    return attach(rows, inherited, ["player_id"]).withColumn("player_id", player_id)
 
 
-def resolve_player_identities(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+def resolve_player_identities(matches: DataFrame, deliveries: DataFrame, issued: DataFrame | None = None) -> DataFrame:
     """The `player_id` behind every spelling, standard team and season of the clean deliveries.
 
     The id is made from the name and the person's first team, so later seasons and new spellings do not change it.
     `player_name` is the person's most common spelling, and `namesakes` counts the other people of that name. Where a
     row's own team proves nothing, as for a ball under a foreign team, it goes to the best-known bearer of the name
-    and `is_guess` is true.
+    and `is_guess` is true. The ids of an earlier result, `issued`, are kept even when older records turn up.
     """
     sightings = work_table(_sightings(matches, deliveries), "sightings").where(F.col("name_key") != "")
-    stints = work_table(_stints(sightings), "stints")
+    team_seasons = work_table(_team_seasons(sightings), "team-seasons")
+    stints = _stints(team_seasons)
     renamed = connected_components(_shared_squads(stints).select("team", "other_team")).toDF("team", "club")
-    people = work_table(_people(_with_club(stints, renamed)), "people")
+    people = work_table(_people(_with_club(team_seasons, renamed)), "people")
     bearers = people.groupBy("name_key").agg(
         label_of_largest(F.col("debut_team"), F.col("matches")).alias("best_known"),
         (F.count_distinct("debut_team") - 1).alias("namesakes"),
@@ -141,7 +191,8 @@ def resolve_player_identities(matches: DataFrame, deliveries: DataFrame) -> Data
     )
     person = F.concat_ws(" ", "name_key", F.coalesce("debut_team", "best_known"))
     placed = _with_club(entries, renamed).join(people.drop("matches"), ["name_key", "club"], "left")
-    resolved = materialize(attach(placed, bearers, ["name_key"], "left").withColumn("player_id", F.md5(person)))
+    resolved = attach(placed, bearers, ["name_key"], "left").withColumn("player_id", F.md5(person))
+    resolved = materialize(resolved if issued is None else _keeping_issued(resolved, issued))
     spellings = resolved.groupBy("player_id", "name").agg(F.sum("mentions").alias("mentions"))
     names = spellings.groupBy("player_id").agg(label_of_largest(F.col("name"), F.col("mentions")).alias("player_name"))
     return attach(resolved, names, ["player_id"]).select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.models import forecasts, identities, ratings, styles
 from creaseline.plans.layers import Archive
+from creaseline.sources.outputs import Outputs
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +39,12 @@ def batter_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return styles.batter_style_clusters(Archive(spark, data_dir).raw_deliveries)
 
 
-def resolve_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One stable id per player, joining spelling variants and separating namesakes."""
-    archive = Archive(spark, data_dir)
-    return identities.resolve_player_identities(archive.fixtures, archive.clean_deliveries)
+def resolve_player_identities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One stable id per player, joining spelling variants and separating namesakes. Stored ids are kept."""
+    archive, target = Archive(spark, data_dir), Outputs(spark, output_dir).maintained("players")
+    issued = target.read("players") if target.current().tables else None
+    resolved = identities.resolve_player_identities(archive.fixtures, archive.clean_deliveries, issued)
+    return target.replace("players", resolved)
 
 
 def team_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,7 +192,7 @@ def test_identities_join_spellings_transfers_and_renames_and_separate_namesakes(
     careers = [
         *[("AB Elm", "Owls", 2001), ("AB Elm", "Owls", 2002), ("a.b. elm ", "Owls", 2002)],
         *[("C Mover", "Owls", 2001), ("C Mover", "Hares", 2002), ("C Mover", "Stags", 2004)],
-        *[("D Twin", "Owls", 2001), ("D Twin", "Owls", 2003), ("D Twin", "Hares", 2002)],
+        *[("D Twin", "Owls", 2001), ("D Twin", "Owls", 2002), ("D Twin", "Hares", 2002)],
         *[("E Heir", "Owls", 1980), ("E Heir", "Hares", 2010)],
         *[(f"Squad {number}", team, 2005) for number in range(8) for team in ("Old Voles", "New Voles")],
         *[(".", "Owls", 2001), (None, "Owls", 2001)],
@@ -214,13 +214,39 @@ def test_identities_join_spellings_transfers_and_renames_and_separate_namesakes(
     assert {row.name for row in rows if row.namesakes} == {"D Twin", "E Heir"}
     assert {(row.name, row.team) for row in rows if row.is_guess} == {("AB Elm", "Foxes"), ("Orphan", "Owls")}
 
-    later = [*careers, ("C Mover", "Adders", 2006), *[("A.B. Elm", "Owls", 2003)] * 5]
+    later = [*careers, ("C Mover", "Adders", 2006), ("C Mover", "Owls", 2007), *[("A.B. Elm", "Owls", 2003)] * 5]
+    later += [("AB Elm", "Stags", 2003)]
     random.Random(6).shuffle(later)
     extended = _careers(tmp_path / "later", later)
     rerun = by_key(queries.resolve_player_identities(spark, extended), "name", "team", "season")
     assert all(rerun[row.name, row.team, row.season].player_id == row.player_id for row in rows if not row.is_guess)
 
 
+def test_a_move_within_a_season_is_one_person_and_issued_ids_outlast_older_records(spark, tmp_path):
+    def ids(*spells: tuple[str, str]) -> set[str]:
+        matches = [match(at, season=day[:4], date=day, team1=team) for at, (team, day) in enumerate(spells)]
+        balls = [ball(at, batting_team=team, non_striker=None, bowler=None) for at, (team, _) in enumerate(spells)]
+        folder = write_folder(tmp_path / "raw", raw_matches=matches, raw_deliveries=balls)
+        return {row.player_id for row in queries.resolve_player_identities(spark, folder, str(tmp_path)).collect()}
+
+    move = [("Owls", "2005-04-01"), ("Hares", "2005-05-01")]
+    issued = ids(*move)
+    assert len(issued) == 1 and ids(*move, ("Stags", "2004-04-01")) == issued
+
+
+def test_of_two_namesakes_the_one_whose_team_mate_came_along_has_moved(spark, tmp_path):
+    careers = [(name, *spell) for name in ("Twin", "Mate") for spell in [("Owls", 2001), ("Stags", 2002)]]
+    careers.append(("Twin", "Hares", 2001))
+    twins = by_key(queries.resolve_player_identities(spark, _careers(tmp_path, careers)).where("name = 'Twin'"), "team")
+    assert twins["Stags"].player_id == twins["Owls"].player_id != twins["Hares"].player_id
+
+
+def test_winner_forecasts_do_not_depend_on_the_partitioning(spark, data_root):
+    outcomes = Archive(spark, str(data_root / "sf0.01")).match_outcomes
+    first, second = (rows_of(forecasts.match_winner_forecast(each)) for each in (outcomes, outcomes.repartition(7)))
+    assert [row[-1] for row in first] == pytest.approx([row[-1] for row in second], abs=0.001)
+
+
 def test_labels_are_candidates_for_an_alias_only_if_they_share_most_of_an_eleven(spark, tmp_path):
     careers = [
         *[(f"Squad {number}", team, 2005) for number in range(6) for team in ("Old Voles", "New Voles")],
