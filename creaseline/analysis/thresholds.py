@@ -19,10 +19,12 @@ class Thresholds:
     min_matches_per_toss_outcome: int = 20
 
     min_balls_faced: int = 1000
+    min_season_balls_faced: int = 100
     min_dismissals: int = 50
     min_career_runs: int = 2000
 
     min_legal_balls: int = 1200
+    min_season_legal_balls: int = 120
     min_career_wickets: int = 100
 
 

@@ -1,6 +1,6 @@
 """The batting and bowling dashboards: cards, ranked charts and the tables behind details and scatter plots."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.analysis.thresholds import DEFAULTS, Thresholds
@@ -10,21 +10,27 @@ from creaseline.operators.leaderboards import Board, leaderboards
 from creaseline.operators.ranking import highest, lowest
 from creaseline.plans.careers import BATTING_TOTALS, BOWLING_TOTALS
 from creaseline.plans.layers import Summaries
-from creaseline.plans.selections import selections, totals_by_selection
+from creaseline.plans.selections import ALL, selections, totals_by_selection
+
+
+def _has_enough(balls: str, in_all_seasons: int, in_one_season: int) -> Column:
+    return F.col(balls) >= F.when(F.col("selection") == ALL, in_all_seasons).otherwise(in_one_season)
 
 
 def batter_details_by_selection(tables: Summaries, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Totals and weighted rates of every batter in every selection. Only the `qualified` belong in charts of rates."""
     batters = totals_by_selection(tables.batting_summary, "batter", ["matches", *BATTING_TOTALS])
     rates = {name: rate.exact() for name, rate in cricket.BATTING_RATES.items()}
-    return batters.withColumns(rates | {"qualified": F.col("balls_faced") >= limits.min_balls_faced})
+    qualified = _has_enough("balls_faced", limits.min_balls_faced, limits.min_season_balls_faced)
+    return batters.withColumns(rates | {"qualified": qualified})
 
 
 def bowler_details_by_selection(tables: Summaries, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Totals and weighted rates of every bowler in every selection. Only the `qualified` belong in charts of rates."""
     bowlers = totals_by_selection(tables.bowling_summary, "bowler", ["matches", *BOWLING_TOTALS])
     rates = {name: rate.exact() for name, rate in cricket.BOWLING_RATES.items()}
-    return bowlers.withColumns(rates | {"qualified": F.col("legal_balls") >= limits.min_legal_balls})
+    qualified = _has_enough("legal_balls", limits.min_legal_balls, limits.min_season_legal_balls)
+    return bowlers.withColumns(rates | {"qualified": qualified})
 
 
 def player_kpi_cards(tables: Summaries) -> DataFrame:
