@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from creaseline.functions import cricket
 from creaseline.functions.rates import ratio
 from creaseline.operators.distributions import describe
-from creaseline.operators.joins import attach
 from creaseline.plans.summaries import first_innings_scores
 from creaseline.schemas import INNINGS_KEY
 
@@ -52,25 +51,21 @@ def innings_progress(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 def batting_partnerships(deliveries: DataFrame) -> DataFrame:
     """Each innings split at its wickets. The wicket ball belongs to the partnership that it ends.
 
-    Every ball is numbered against the short list of its innings' wicket positions, so no innings is ever sorted,
-    however many times its rows were loaded.
+    Copies of a ball merge before the shuffle, so an innings is sorted as its few different balls, however many times
+    its rows were loaded.
     """
-    wicket = F.col("is_wicket") == 1
-    position = F.col("over").cast("bigint") * 2**32 + (F.col("ball").cast("bigint") + 2**31)
-    balls = deliveries.withColumns({"inning": F.col("inning").cast("bigint"), "position": position})
-    falls = balls.where(wicket).groupBy(*INNINGS_KEY).agg(F.collect_set("position").alias("falls"))
-    fallen = F.array_size(F.filter("falls", lambda fall: fall < F.col("position")))
-    numbered = attach(balls, falls, INNINGS_KEY, "left").withColumn(
-        "partnership_number", F.coalesce(fallen, F.lit(0)).cast("bigint") + 1
-    )
-
-    key = [*INNINGS_KEY, "partnership_number"]
-    pairs = numbered.groupBy(*key, "batter", "non_striker").agg(
+    keyed = deliveries.withColumn("inning", F.col("inning").cast("bigint"))
+    pairs = keyed.groupBy(*INNINGS_KEY, "over", "ball", "batter", "non_striker").agg(
         F.sum("total_runs").alias("runs"),
         F.count_if(cricket.is_legal_ball()).alias("legal_balls"),
-        F.bool_and(~wicket).alias("unbroken"),
+        F.bool_and(F.col("is_wicket") != 1).alias("unbroken"),
     )
-    return pairs.groupBy(*key).agg(
+    # Wickets sort last within a position, so a partnership ends after the position's last row or not at all.
+    in_order = Window.partitionBy(*INNINGS_KEY).orderBy("over", "ball", F.desc("unbroken"), "batter", "non_striker")
+    position = F.struct("over", "ball")
+    marked = pairs.withColumn("ends", ~F.col("unbroken") & ~position.eqNullSafe(F.lead(position).over(in_order)))
+    ended = F.count_if("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return marked.withColumn("partnership_number", ended + 1).groupBy(*INNINGS_KEY, "partnership_number").agg(
         F.sort_array(F.array_union(F.collect_set("batter"), F.collect_set("non_striker"))).alias("players"),
         F.sum("runs").alias("runs"),
         F.sum("legal_balls").alias("legal_balls"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.analysis import batting, bowling, inventory, play, seasons, squads, teams, toss
+from creaseline.analysis import batting, bowling, inventory, play, scorecards, seasons, squads, teams, toss
 from creaseline.plans.cleaning import standardize_venues
 from creaseline.plans.layers import Archive
 
@@ -232,10 +232,15 @@ def venue_scoring_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who batted or bowled for each team in each season, with their runs, balls and wickets for it."""
     archive = Archive(spark, data_dir)
-    return squads.team_squads(archive.dated_matches, archive.clean_deliveries)
+    return squads.team_squads(archive.fixtures, archive.clean_deliveries)
 
 
 def fielding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catches, stumpings and run outs of every fielder in every season."""
     archive = Archive(spark, data_dir)
     return squads.fielding_summary(archive.dated_matches, archive.raw_deliveries)
+
+
+def match_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every innings' batting order with scores and dismissals, and each bowler's figures."""
+    return scorecards.match_scorecards(Archive(spark, data_dir).raw_deliveries)

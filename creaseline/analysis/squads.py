@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from creaseline.functions import cricket
 from creaseline.functions.aggregates import total
+from creaseline.functions.logic import is_one_of
 from creaseline.operators.reshape import stack
-from creaseline.plans.summaries import match_seasons, player_seasons
+from creaseline.plans.summaries import player_seasons
 
 # The dismissals that are credited to a fielder, by the column that counts them.
 FIELDING_CREDITS = {"catches": ["caught", "caught and bowled"], "stumpings": ["stumped"], "run_outs": ["run out"]}
 
 
 def team_squads(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per season, standard team and player who batted or bowled for it, with what they contributed."""
+    """One row per season, standard team and player who batted or bowled for it, with what they contributed.
+
+    `foreign_matches` counts those of the matches in which the team did not play. Such balls are mislabelled, and a
+    row with no other match is no evidence that the player belongs to the team.
+    """
     key = ["match_id", "team", "player"]
     batting = deliveries.withColumnsRenamed({"batting_team_standard": "team", "batter": "player"}).groupBy(*key).agg(
         F.sum("batsman_runs").alias("runs"), F.count_if(cricket.is_ball_faced()).alias("balls_faced")
@@ -25,8 +30,11 @@ def team_squads(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     roles = stack([batting, bowling]).where(F.isnotnull("player"))
     sums = [total(name).alias(name) for name in roles.columns if name not in key]
-    line_ups = roles.groupBy(*key).agg(*sums).join(match_seasons(matches), "match_id")
-    return line_ups.groupBy("season", "team", "player").agg(F.count("*").alias("matches"), *sums)
+    line_ups = roles.groupBy(*key).agg(*sums).join(matches, "match_id")
+    is_foreign = ~is_one_of(F.col("team"), F.col("team1_standard"), F.col("team2_standard"))
+    return line_ups.groupBy(F.col("season_standard").alias("season"), "team", "player").agg(
+        F.count("*").alias("matches"), *sums, F.count_if(is_foreign).alias("foreign_matches")
+    )
 
 
 def fielding_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.operators.ranking import first_rows, number_rows
@@ -29,6 +29,9 @@ def leaderboards(frame: DataFrame, entity: str, boards: Mapping[str, Board], wit
     group, order = [*within, "board"], [F.desc("_scores"), entity]
     lengths = [board.length for board in boards.values()]
     if None in lengths:
+        if bounded := [length for length in lengths if length is not None]:
+            short = first_rows(candidates.where(F.isnotnull("_length")), group, order, max(bounded)).drop("place")
+            candidates = candidates.where(F.isnull("_length")).union(short)
         placed = number_rows(candidates, group, order)
     else:
         placed = first_rows(candidates, group, order, max(lengths))
@@ -38,4 +41,9 @@ def leaderboards(frame: DataFrame, entity: str, boards: Mapping[str, Board], wit
 
 def one_board(frame: DataFrame, entity: str, board: Board, shown: Sequence[str]) -> DataFrame:
     """A single board in its order: `place`, the entity and the columns in `shown`."""
-    return leaderboards(frame, entity, {"board": board}).select("place", entity, *shown).orderBy("place")
+    if board.length is None:
+        return leaderboards(frame, entity, {"board": board}).select("place", entity, *shown).orderBy("place")
+    order = [F.array(*board.scores).desc(), entity]
+    best = frame.where(F.lit(board.qualifies)).orderBy(*order).limit(board.length)
+    place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return best.select(place.alias("place"), entity, *shown).orderBy("place")
