@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from creaseline.functions.aggregates import total
 from creaseline.sources.workspace import materialize
@@ -74,9 +75,10 @@ def left_join_profile(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 
 class KeySet:
-    """Distinct numeric keys, computed once and counted, for narrowing large tables down to a few of their rows.
+    """Distinct keys, computed once and counted, for narrowing large tables down to a few of their rows.
 
-    Up to `broadcast_limit` keys are broadcast, so the large table is not shuffled. More take a shuffle join.
+    Up to `broadcast_limit` keys are broadcast, so the large table is not shuffled. More take a shuffle join. If they
+    begin with an id, an `IdSet` of it comes first, so that only the rows with one of those ids are shuffled.
     """
 
     def __init__(self, keys: DataFrame, broadcast_limit: int = BROADCAST_KEYS):
@@ -85,10 +87,12 @@ class KeySet:
         self._keys = materialize(keys.observe(counter, F.count("*").alias("size")))
         self.size = counter.get["size"]
         self.is_broadcast = self.size <= broadcast_limit
+        has_id = isinstance(keys.schema[0].dataType, IntegralType)
+        self._ids = IdSet(self._keys.select(self.columns[0]).dropna()) if has_id and not self.is_broadcast else None
 
     def _join(self, frame: DataFrame, how: str) -> DataFrame:
         keys = F.broadcast(self._keys) if self.is_broadcast else self._keys
-        return frame.join(keys, self.columns, how).select(*frame.columns)
+        return (self._ids.keep(frame) if self._ids else frame).join(keys, self.columns, how).select(*frame.columns)
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """The rows whose key is in the set. For an empty set the frame is not even read."""
@@ -96,6 +100,8 @@ class KeySet:
 
     def remove(self, frame: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
+        if self._ids:
+            return self._ids.remove(frame).union(self._join(frame, "left_anti"))
         return self._join(frame, "left_anti") if self.size else frame
 
 
@@ -122,10 +128,6 @@ class IdSet:
         is_member = F.zeroifnull("_mask").bitwiseAND(F.col("_bit")) != 0
         return packed.join(masks, [*self._scope, "_block"], "left").select("_row", is_member.alias("_is_member"))
 
-    def flag(self, frame: DataFrame, name: str) -> DataFrame:
-        """All rows, with one more column that says whether their number is in the set."""
-        return self._looked_up(frame).select("_row.*", F.col("_is_member").alias(name))
-
     def keep(self, frame: DataFrame) -> DataFrame:
         """The rows whose number is in the set. For an empty set the frame is not even read."""
         return self._looked_up(frame).where("_is_member").select("_row.*") if self.blocks else frame.limit(0)

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from creaseline.operators.joins import attach
+from creaseline.jobs.quarantine import with_reasons
+from creaseline.operators.joins import IdSet, KeySet, attach
 from creaseline.queries import AREAS, QUERIES
 from creaseline.sources.store import WRITERS_PER_PART, gathered
 
@@ -89,3 +90,29 @@ def test_one_large_part_is_written_by_several_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     tasks = gathered(spark.range(1_000, numPartitions=16), F.lit(0)).select(F.spark_partition_id()).distinct()
     assert 1 < tasks.count() <= WRITERS_PER_PART
+
+
+def test_partnerships_take_one_scan_and_no_join(plan_of):
+    plan = plan_of("batting_partnerships")
+    assert len(delivery_scans(plan)) == 1 and "Join" not in plan
+
+
+def test_beyond_the_broadcast_limits_other_rows_stay_in_their_task_and_a_hot_match_is_spread(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    balls = spark.range(3_000, numPartitions=1).select((F.col("id") % 3).alias("match_id"), "id")
+    reasons = spark.range(1).select(F.col("id").alias("match_id"), F.lit(["bad_runs"]).alias("reasons"))
+    routed = with_reasons(balls, reasons, broadcast_limit=0)
+    remaining = KeySet(balls.where("id = 0"), broadcast_limit=0).remove(balls)
+    for frame, rows in ((routed, 3_000), (remaining, 2_999)):
+        found = frame.withColumn("task", F.spark_partition_id()).toPandas()
+        assert len(found) == rows
+        assert found[found.match_id > 0].task.nunique() == 1 and found[found.match_id == 0].task.nunique() > 3
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_an_id_set_is_exact_for_extreme_and_null_ids(spark, limit):
+    members, others = [None, -(2**63), -1, 63, 64, 2**63 - 1], [0, -64, 62, 65]
+    ids = spark.range(1).select(F.explode(F.lit(members + others)).alias("id"))
+    chosen = IdSet(ids.limit(len(members)), limit)
+    assert {row.id for row in chosen.keep(ids).collect()} == set(members)
+    assert {row.id for row in chosen.remove(ids).collect()} == set(others)
