@@ -76,6 +76,19 @@ ON_REQUEST = {
 }
 
 ANALYSES = STANDARD | ON_REQUEST
+
+# The thirty single questions that a database must answer before it is published.
+NAMED = {
+    name: analysis
+    for name, analysis in ON_REQUEST.items()
+    if analysis.topic != "inventory" and name != "team_head_to_head"
+} | {
+    name: STANDARD[name]
+    for name in (
+        "top_run_scorers_by_season", "top_wicket_takers_by_season", "team_toss_win_rate_difference",
+        "top_batter_each_season", "team_vs_season_average", "team_wins_year_over_year",
+    )
+}
 TOPICS = list(dict.fromkeys(analysis.topic for analysis in STANDARD.values()))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from functools import cached_property, partial
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.analysis import catalog
@@ -15,17 +16,19 @@ from creaseline.dashboard.filters import Filters
 from creaseline.jobs import (
     analyze,
     clean,
+    export,
     extracts,
     ingest,
+    integrity,
     publish,
     quarantine,
     refresh,
+    republish,
     snapshot,
     summarize,
     validate,
 )
 from creaseline.jobs.common import Outcome
-from creaseline.operators.joins import CardinalityError
 from creaseline.plans.database import Database
 from creaseline.plans.layers import Archive, CleanLayer, Summaries, SummaryTables
 from creaseline.quality.checks import PASS
@@ -38,6 +41,7 @@ from creaseline.sources.store import Release, Store
 log = logging.getLogger(__name__)
 
 ROWS_SHOWN = 40
+REFUSALS = (ChecksFailed, publish.UnexpectedObjects, FileNotFoundError, FileExistsError, ValueError, PySparkException)
 
 
 class Commands:
@@ -90,6 +94,14 @@ class Commands:
         """Write a new input folder that includes everything ingested, updated and corrected so far."""
         return snapshot.take_snapshot(self._archive.inputs, self._outputs, self._options.folder)
 
+    def republish(self) -> Outcome:
+        """Publish the next release from the corrected data, and list the summary rows that it changes."""
+        return republish.republish(self._archive, self._outputs)
+
+    def fingerprint(self) -> Outcome:
+        """Compare the content of the raw tables, match by match, with the stored baseline."""
+        return integrity.fingerprint_raw_tables(self._archive.inputs, self._outputs.fingerprints, self._options.accept)
+
     def quarantine(self) -> Outcome:
         """Split the raw tables into sound matches and faulty ones, with reasons."""
         return quarantine.quarantine_bad_matches(self._archive, self._outputs.quarantine)
@@ -120,7 +132,7 @@ class Commands:
         """Replace the published database with the stored summaries, if they are valid and all analyses run."""
         stored = SummaryTables.stored_in(self._outputs.summaries.current())
         database = self._outputs.database
-        return publish.publish_database(stored, database, self._reports, self._baseline(), catalog.STANDARD)
+        return publish.publish_database(stored, database, self._reports, self._baseline())
 
     def readiness(self) -> Outcome:
         """Check that the stored summaries are fit for dashboards."""
@@ -143,17 +155,19 @@ class Commands:
         return Database(self._outputs.database.current()).objects()
 
     def sql(self) -> DataFrame:
-        """Show the result of a Spark SQL query over the published database."""
-        Database(self._outputs.database.current()).register()
-        return self._spark.sql(self._options.statement)
+        """Store the whole result of a Spark SQL query over the published database, and show its first rows."""
+        options, database = self._options, Database(self._outputs.database.current())
+        return export.export_sql_result(
+            options.statement, database, self._outputs.results, options.table, options.format, options.numeric_booleans
+        )
 
     def stream(self) -> DataFrame:
         """Follow the live feed, from where the last run stopped."""
         return QUERIES[self._options.job](self._spark, self._options.input, self._options.output, self._options.every)
 
-    def run(self) -> DataFrame:
+    def run(self) -> Outcome | DataFrame:
         """Run any query that `list` shows over the input folder, and store its result."""
-        query = QUERIES[self._options.name]
+        query = inspect.unwrap(QUERIES[self._options.name])
         if "output_dir" in inspect.signature(query).parameters:
             return query(self._spark, self._options.input, self._options.output)
         result = query(self._spark, self._options.input)
@@ -180,6 +194,9 @@ ARGUMENTS = {
     "statement": dict(help="the query's text"),
     "--input": dict(required=True, metavar="FOLDER", help="the folder to read"),
     "--format": dict(choices=["parquet", "csv"], default="parquet", help="the format of the written tables"),
+    "--table": dict(default="sql_result", metavar="NAME", help="the name of the stored result"),
+    "--numeric-booleans": dict(action="store_true", help="write 1 for true and 0 for false"),
+    "--accept": dict(action="store_true", help="make the present content the baseline"),
     "--unchecked": dict(action="store_true", help="store the tables without checking them first"),
     "--from-database": dict(action="store_true", help="read the stored tables from the published database"),
     "--baseline": dict(metavar="FILE", help="a JSON file with figures that the data must have"),
@@ -196,6 +213,8 @@ COMMAND_ARGUMENTS = {
     "upsert": ["--input"],
     "correct": ["--input"],
     "snapshot": ["folder", "--input"],
+    "republish": ["--input"],
+    "fingerprint": ["--input", "--accept"],
     "quarantine": ["--input"],
     "clean": ["--input", "--unchecked", "--format"],
     "validate": ["--input", "--from-database", "--baseline"],
@@ -206,7 +225,7 @@ COMMAND_ARGUMENTS = {
     "analyze": ["--query", "--topic", "--set", "--only", "--from-database", "--format"],
     "extracts": ["--set", "--only", "--from-database", "--format"],
     "tables": [],
-    "sql": ["statement"],
+    "sql": ["statement", "--table", "--format", "--numeric-booleans"],
     "stream": ["job", "--input", "--every"],
     "run": ["name", "--input", "--format"],
 }
@@ -255,6 +274,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     commands = Commands(SparkSession.getActiveSession() or build_session(options.local), options)
     try:
         return 0 if _show(getattr(commands, options.command)()) else 1
-    except (ChecksFailed, CardinalityError, publish.UnexpectedObjects, FileNotFoundError, FileExistsError) as refusal:
+    except REFUSALS as refusal:
         log.error("%s", refusal)
         return 1

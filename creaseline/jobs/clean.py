@@ -10,7 +10,7 @@ from creaseline.jobs.common import InputWatch, Outcome, conclude, write_all
 from creaseline.operators.duplicates import unpaired_rows
 from creaseline.operators.reshape import literal_rows
 from creaseline.parallel import in_parallel
-from creaseline.plans.layers import RAW_PAIR, Archive, CleanLayer
+from creaseline.plans.layers import Archive, CleanLayer
 from creaseline.quality.checks import only, run_checks
 from creaseline.quality.domains import text_columns
 from creaseline.quality.export_gate import check_before_export
@@ -66,7 +66,6 @@ def _check_export(exported: CleanLayer) -> list[Finding]:
 
 def export_clean_layer(archive: Archive, target: Store, reports: Store, file_format: str = "parquet") -> Outcome:
     """Clean both raw tables and export them only if every check passes; otherwise an earlier export stays."""
-    archive.inputs.require_columns(*RAW_PAIR)
     clean = archive.clean_layer
     inputs = InputWatch(archive.spark, clean.locations)
     gate = collect_findings([as_findings(check_before_export(archive), "gate")])

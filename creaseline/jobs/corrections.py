@@ -1,53 +1,43 @@
 """Applying the scorers' new, corrected and struck-out balls to stored tables."""
 
-from dataclasses import asdict
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.aggregates import total
-from creaseline.operators.duplicates import latest_per_key
-from creaseline.operators.joins import KeySet
+from creaseline.jobs.maintained import BASE, Versions
+from creaseline.operators.joins import IdSet, KeySet
 from creaseline.operators.reshape import stack
-from creaseline.parallel import in_parallel
 from creaseline.plans.feed import EVENT_VERSION, current_events, standing_balls
 from creaseline.plans.summaries import batting_summary
 from creaseline.schemas import BALL_KEY, RAW_DELIVERIES
-from creaseline.sources.buckets import MatchBuckets
-from creaseline.sources.store import Store, gathered
+from creaseline.sources.store import Release, Store
 from creaseline.sources.workspace import work_table
 
-DELIVERIES, APPLIED, BATTING = "deliveries", "applied_events", "batting_summary"
+BATTING = "batting_summary"
 BALL_DETAILS = [name for name in RAW_DELIVERIES.names if name not in BALL_KEY]
+EVENTS = Versions(BALL_KEY, EVENT_VERSION)
 
 
-def load_deliveries(raw_deliveries: DataFrame, target: Store, buckets: MatchBuckets) -> None:
-    """Store the delivery table that corrections are merged into, unless the target has one already.
-
-    An archive that is kept match by match, as most are, falls into its buckets without a shuffle.
-    """
-    if DELIVERIES in target.current().tables:
-        return
-    with target.draft() as draft:
-        draft.write_parts(DELIVERIES, raw_deliveries, buckets.of(), gather=buckets.scatter(raw_deliveries))
-        draft.publish(buckets=asdict(buckets))
-
-
-def _apply(deliveries: DataFrame, events: DataFrame) -> DataFrame:
+def _apply(deliveries: DataFrame, events: DataFrame, corrected: KeySet | None = None) -> DataFrame:
     """The deliveries with all rows of each event's ball replaced by the event, or by nothing if it is void."""
-    remaining = deliveries.join(events, BALL_KEY, "left_anti")
+    remaining = (corrected or KeySet(events.select(*BALL_KEY))).remove(deliveries)
     return standing_balls(events).select(*RAW_DELIVERIES.names).unionByName(remaining)
 
 
+def merged_deliveries(release: Release) -> DataFrame:
+    """The stored deliveries with all corrections merged so far."""
+    return _apply(release.read(BASE), EVENTS.standing(release))
+
+
 def _audit(before: DataFrame, after: DataFrame, affected: DataFrame, events: DataFrame) -> DataFrame:
     details = F.struct(*BALL_DETAILS)
-    rivals = affected.join(events.select(*BALL_KEY, details.alias("new_details")), BALL_KEY)
+    variants = affected.groupBy(*affected.columns).agg(F.count("*").alias("copies"))
+    rivals = variants.join(events.select(*BALL_KEY, details.alias("new_details")), BALL_KEY)
     evidence = [
         events.select(*BALL_KEY, "is_void"),
-        rivals.select(*BALL_KEY, (details != F.col("new_details")).alias("differs")),
+        rivals.select(*BALL_KEY, "copies", (details != F.col("new_details")).alias("differs")),
     ]
-    void, copies = F.bool_or("is_void"), F.count("differs")
+    void, copies = F.bool_or("is_void"), total("copies")
     per_ball = stack(evidence).groupBy(*BALL_KEY).agg(
         (~void & (copies == 0)).cast("int").alias("keys_inserted"),
         (~void & ((copies > 1) | F.bool_or("differs"))).cast("int").alias("keys_changed"),
@@ -64,35 +54,14 @@ def _audit(before: DataFrame, after: DataFrame, affected: DataFrame, events: Dat
 
 
 def merge_corrections(feed: DataFrame, target: Store) -> DataFrame:
-    """Insert, replace and delete balls in the stored table, and return what that changed in each match.
+    """Insert, replace and delete balls in the stored table, and return how each match now differs from the raw one.
 
-    Only the buckets of the affected matches are rewritten, and only those matches are compared ball by ball. The
-    version applied to each ball is stored too, so an event that comes again, or after a later one, changes nothing.
+    Only the events are written, not the balls around them. One that comes again, or after a later one, changes nothing.
     """
-    release = target.current()
-    buckets = MatchBuckets(**release.notes["buckets"])
-    rivals = feed.select(*RAW_DELIVERIES.names, *EVENT_VERSION, "is_void", F.lit(False).alias("is_applied"))
-    if APPLIED in release.tables:
-        applied = release.read(APPLIED, buckets.touched_by(feed))
-        rivals = stack([rivals, applied.withColumn("is_applied", F.lit(True))])
-    winners = work_table(latest_per_key(rivals, BALL_KEY, [*EVENT_VERSION, "is_applied"]), "current-events")
-
-    events = winners.where(~F.col("is_applied"))
-    touched, in_play = buckets.touched_by(events), KeySet(events.select("match_id").distinct())
-    stored = release.read(DELIVERIES, touched)
-    if touched:
-        # The other matches come straight from their buckets' files, unless singling them out took a shuffle.
-        others = in_play.remove(stored) if in_play.is_broadcast else gathered(in_play.remove(stored), buckets.of())
-        merged = gathered(_apply(in_play.keep(stored), events), buckets.of()).unionByName(others)
-        versions = winners.where(buckets.of().isin(touched)).select(*BALL_KEY, *EVENT_VERSION)
-        with target.draft(release) as draft:
-            writes = [
-                partial(draft.write_parts, DELIVERIES, merged, buckets.of(), touched, gather=False),
-                partial(draft.write_parts, APPLIED, versions, buckets.of(), touched),
-            ]
-            in_parallel(target.spark, writes)
-            draft.publish()
-    return _audit(release.read(DELIVERIES), target.read(DELIVERIES), in_play.keep(stored), events)
+    release = EVENTS.merge(feed, target)
+    raw, events = release.read(BASE), EVENTS.standing(release)
+    corrected = KeySet(events.select(*BALL_KEY))
+    return _audit(raw, _apply(raw, events, corrected), corrected.keep(raw), events)
 
 
 def _season_part(season: str) -> Column:
@@ -100,13 +69,12 @@ def _season_part(season: str) -> Column:
     return F.xxhash64(season)
 
 
-def store_batting_summary(matches: DataFrame, deliveries: DataFrame, target: Store) -> None:
-    """Store the batting summary with one part per season, unless the target has it already."""
-    if BATTING in target.current().tables:
-        return
-    with target.draft() as draft:
-        draft.write_parts(BATTING, batting_summary(matches, deliveries), _season_part("season"))
-        draft.publish()
+def store_batting_summary(matches: DataFrame, deliveries: DataFrame, target: Store, basis: str) -> None:
+    """Store the batting summary with one part per season, unless it was made from raw tables with this fingerprint."""
+    if target.current().notes.get("basis") != basis:
+        with target.draft() as draft:
+            draft.write_parts(BATTING, batting_summary(matches, deliveries), _season_part("season"))
+            draft.publish(basis=basis)
 
 
 def refresh_batting_summary(matches: DataFrame, raw_deliveries: DataFrame, feed: DataFrame, target: Store) -> DataFrame:
@@ -121,7 +89,7 @@ def refresh_batting_summary(matches: DataFrame, raw_deliveries: DataFrame, feed:
     if touched:
         in_season = matches.where(part.isin(touched))
         events = work_table(current_events(feed), "current-events")
-        balls = KeySet(in_season.select("match_id")).keep(raw_deliveries)
+        balls = IdSet(in_season.select("match_id")).keep(raw_deliveries)
         rebuilt = batting_summary(in_season, _apply(balls, events))
         with target.draft(target.current()) as draft:
             draft.write_parts(BATTING, rebuilt, _season_part("season"), touched)

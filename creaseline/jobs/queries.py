@@ -4,26 +4,45 @@ Tables go to `output_dir` or, without one, to a new folder under `spark.checkpoi
 returned rows; the command line also turns it into an exit status.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.jobs import (
     analyze,
     clean,
     corrections,
+    export,
     ingest,
+    integrity,
+    maintained,
     match_updates,
     publish,
     quarantine,
     refresh,
+    republish,
+    snapshot,
     summarize,
     validate,
 )
-from creaseline.plans.layers import Archive, SummaryTables
-from creaseline.sources.buckets import MatchBuckets
+from creaseline.jobs.common import Outcome
+from creaseline.plans.database import Database
+from creaseline.plans.layers import RAW_PAIR, VIEW_NAMES, Archive, SummaryTables
 from creaseline.sources.inputs import InputFolder
 from creaseline.sources.outputs import Outputs
 
 
+def _gated(job: Callable[..., Outcome]) -> Callable[..., DataFrame]:
+    """A job with checks as a query that returns its rows. `inspect.unwrap` gives the job back, to get at its report."""
+
+    @wraps(job)
+    def query(*arguments, **options) -> DataFrame:
+        return job(*arguments, **options).result
+
+    return query
+
+
 def ingest_match_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the match CSV files by header name into a typed table, setting unreadable lines aside."""
     files = InputFolder(spark, data_dir).table("source_files")
@@ -51,54 +70,62 @@ def clean_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None
     return clean.store_clean_deliveries(Archive(spark, data_dir), Outputs(spark, output_dir).clean)
 
 
-def clean_and_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@_gated
+def clean_and_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Outcome:
     """Clean both raw tables, check them, and export them only if every check passes."""
     outputs = Outputs(spark, output_dir)
-    return clean.export_clean_layer(Archive(spark, data_dir), outputs.clean, outputs.reports("clean")).result
+    return clean.export_clean_layer(Archive(spark, data_dir), outputs.clean, outputs.reports("clean"))
 
 
-def clean_layer_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@_gated
+def clean_layer_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Outcome:
     """Hand the clean tables over as CSV, load them again, and show that nothing was lost."""
     layer, outputs = Archive(spark, data_dir).clean_layer, Outputs(spark, output_dir)
-    return clean.hand_over_as_csv(layer, outputs.handover, outputs.reports("handover")).result
+    return clean.hand_over_as_csv(layer, outputs.handover, outputs.reports("handover"))
 
 
-def validate_clean_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@_gated
+def validate_clean_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Outcome:
     """Store the clean tables, run every check on them and the raw ones, and count the results by category."""
     archive, outputs = Archive(spark, data_dir), Outputs(spark, output_dir)
     stored = clean.store_clean_layer(archive.clean_layer, outputs.staging.child("unchecked_clean"))
-    return validate.validate_clean_layer(archive, stored, outputs.reports("validate")).result
+    return validate.validate_clean_layer(archive, stored, outputs.reports("validate"))
 
 
-def quarantine_bad_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@_gated
+def quarantine_bad_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Outcome:
     """Set aside, with reasons, every match whose records would fail the quality gate."""
-    return quarantine.quarantine_bad_matches(Archive(spark, data_dir), Outputs(spark, output_dir).quarantine).result
+    return quarantine.quarantine_bad_matches(Archive(spark, data_dir), Outputs(spark, output_dir).quarantine)
 
 
-def build_summary_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@_gated
+def build_summary_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Outcome:
     """Build the five summaries, reconcile them with the deliveries, and save them only if they pass."""
     layer, outputs = Archive(spark, data_dir).clean_layer, Outputs(spark, output_dir)
-    return summarize.build_summary_tables(layer, outputs.summaries, outputs.reports("summarize")).result
+    return summarize.build_summary_tables(layer, outputs.summaries, outputs.reports("summarize"))
 
 
-def publish_analysis_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@_gated
+def publish_analysis_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Outcome:
     """Stage the summaries and views, validate them, and replace the published database only if they are valid."""
     layer, outputs = Archive(spark, data_dir).clean_layer, Outputs(spark, output_dir)
-    return publish.publish_database(layer, outputs.database, outputs.reports("publish")).result
+    return publish.publish_database(layer, outputs.database, outputs.reports("publish"))
 
 
-def run_analysis_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@_gated
+def run_analysis_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Outcome:
     """Store the summaries, run every standard analysis over them, and write each result under its name."""
     layer, outputs = Archive(spark, data_dir).clean_layer, Outputs(spark, output_dir)
     stored = summarize.store_summaries(layer, outputs.staging.child("unchecked_summaries"))
-    return analyze.run_analyses(SummaryTables.stored_in(stored), outputs.analyses, outputs.reports("analyze")).result
+    return analyze.run_analyses(SummaryTables.stored_in(stored), outputs.analyses, outputs.reports("analyze"))
 
 
-def serving_readiness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@_gated
+def serving_readiness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Outcome:
     """Store the summaries, and check that they have unique grains, complete fields and only documented nulls."""
     layer, outputs = Archive(spark, data_dir).clean_layer, Outputs(spark, output_dir)
     stored = summarize.store_summaries(layer, outputs.staging.child("unchecked_summaries"))
-    return summarize.check_serving_readiness(stored, layer, outputs.reports("readiness")).result
+    return summarize.check_serving_readiness(stored, layer, outputs.reports("readiness"))
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,16 +137,14 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def upsert_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge reissued and late match rows into the stored match table, so that the newest version of each stands."""
     inputs, target = InputFolder(spark, data_dir), Outputs(spark, output_dir).maintained("matches")
-    buckets = MatchBuckets.for_table_size(inputs.size_in_bytes("raw_matches"))
-    match_updates.load_matches(inputs.table("raw_matches"), target, buckets)
+    maintained.load_base(inputs.table("raw_matches"), target, inputs.fingerprint("raw_matches"))
     return match_updates.upsert_matches(inputs.table("match_updates"), target)
 
 
 def merge_delivery_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the feed's new, corrected and struck-out balls to the stored deliveries, and audit each match."""
     inputs, target = InputFolder(spark, data_dir), Outputs(spark, output_dir).maintained("deliveries")
-    buckets = MatchBuckets.for_table_size(inputs.size_in_bytes("raw_deliveries"))
-    corrections.load_deliveries(inputs.table("raw_deliveries"), target, buckets)
+    maintained.load_base(inputs.table("raw_deliveries"), target, inputs.fingerprint("raw_deliveries"))
     return corrections.merge_corrections(inputs.table("delivery_feed"), target)
 
 
@@ -127,8 +152,36 @@ def refresh_batting_summary(spark: SparkSession, data_dir: str, output_dir: str
     """Bring the stored batting summary up to date with the feed, rewriting only the seasons that it touches."""
     archive, target = Archive(spark, data_dir), Outputs(spark, output_dir).maintained("batting_summary")
     matches, deliveries, feed = archive.dated_matches, archive.raw_deliveries, archive.inputs.table("delivery_feed")
-    corrections.store_batting_summary(matches, deliveries, target)
+    corrections.store_batting_summary(matches, deliveries, target, archive.inputs.fingerprint(*RAW_PAIR))
     return corrections.refresh_batting_summary(matches, deliveries, feed, target).select(
         "season", "batter", "matches", "runs", "balls_faced", "fours", "sixes", "dismissals",
         "strike_rate", "batting_average", "refreshed",
     )
+
+
+def snapshot_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Gather the raw tables, match updates, feed corrections and source files into the next raw pair."""
+    stored = snapshot.store_snapshot(InputFolder(spark, data_dir), Outputs(spark, output_dir).snapshot)
+    return snapshot.snapshot_overview(stored)
+
+
+@_gated
+def republish_and_report_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Outcome:
+    """Publish the next release from the corrected data, and list every summary row it adds, removes or changes."""
+    return republish.republish(Archive(spark, data_dir), Outputs(spark, output_dir))
+
+
+def export_sql_result(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the summaries, and export every match with its award winner's career as CSV with 0 and 1 for booleans."""
+    layer, outputs = Archive(spark, data_dir).clean_layer, Outputs(spark, output_dir)
+    stored = summarize.store_summaries(layer, outputs.staging.child("unchecked_summaries"))
+    stored.views = VIEW_NAMES
+    return export.export_sql_result(
+        export.AWARD_WINNER_CAREERS, Database(stored), outputs.results, file_format="csv", numeric_booleans=True
+    )
+
+
+@_gated
+def fingerprint_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Outcome:
+    """Fingerprint the content of every match in the raw tables, and compare it with the stored baseline."""
+    return integrity.fingerprint_raw_tables(InputFolder(spark, data_dir), Outputs(spark, output_dir).fingerprints)

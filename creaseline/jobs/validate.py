@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.jobs.common import Outcome, conclude
+from creaseline.jobs.integrity import match_fingerprints, table_fingerprints
 from creaseline.operators.reshape import coerce
 from creaseline.parallel import in_parallel
 from creaseline.plans.layers import RAW_PAIR, Archive, CleanLayer
 from creaseline.quality import data_loss, rules, scorecards
 from creaseline.quality.checks import Check, rows_where, run_checks
 from creaseline.quality.coverage import coverage_figures
-from creaseline.quality.domains import check_label_domains
+from creaseline.quality.domains import offending_labels, summarize_labels
 from creaseline.quality.keys import check_keys
 from creaseline.quality.labels import check_standard_labels
 from creaseline.quality.reconciliation import check_schemas
@@ -30,19 +31,19 @@ from creaseline.quality.report import (
 from creaseline.schemas import CLEAN_TABLES
 from creaseline.sources.fingerprints import file_digests
 from creaseline.sources.store import Store
+from creaseline.sources.workspace import work_table
 
 TALLIED_CATEGORIES = ["domains", "keys", "matches", "deliveries", "labels", "data_loss"]
 
 
-def _domain_findings(archive: Archive) -> DataFrame:
-    raw = {name: archive.inputs.table(name) for name in RAW_PAIR}
+def _domain_findings(raw: dict[str, DataFrame], labels: DataFrame) -> DataFrame:
     found = F.concat_ws(
         ", ",
         F.format_string("%d blank, %d unknown", "blank_rows", "unknown_rows"),
         F.concat(F.lit("such as "), "unknown_labels"),
         F.concat(F.lit("never "), "unseen_labels"),
     )
-    return check_label_domains(raw, archive.inputs.table("allowed_labels"), quote=F.min).select(
+    return summarize_labels(raw, labels, quote=F.min).select(
         F.lit("domains").alias("category"),
         F.concat_ws(".", "table_name", "column_name").alias("check_name"),
         F.lit("0 blank, 0 unknown").alias("expected"),
@@ -75,9 +76,12 @@ def _check_baseline(archive: Archive, matches: DataFrame, deliveries: DataFrame,
         findings += compare_with_baseline(baseline.clean, coverage_figures(matches, deliveries))
     if baseline.files:
         digests = file_digests(archive.spark, [archive.inputs.location(name) for name in RAW_PAIR])
-        listed = digests.where(F.col("file_name").isin(*baseline.files)).select("file_name", "sha256")
+        relative = F.regexp_extract("path", rf".*/((?:{'|'.join(RAW_PAIR)})\.(?:parquet|csv)(?:/.*)?)$", 1)
+        listed = digests.where(relative.isin(*baseline.files)).select(relative, "sha256")
         recorded = {name: digest.lower() for name, digest in baseline.files.items()}
         findings += compare_with_baseline(recorded, dict(listed.collect()))
+    if baseline.tables:
+        findings += compare_with_baseline(baseline.tables, table_fingerprints(match_fingerprints(archive.inputs)))
     return findings
 
 
@@ -91,16 +95,18 @@ def validate_clean_layer(
     """Run every check, store the report, and count passes, warnings and failures in the six main categories.
 
     Schema, derived columns, chase targets and the baseline appear in the report alone. Any failure, in whichever
-    category, makes `report.passed` false.
+    category, makes `report.passed` false. A finding quotes one label; the table `offending_labels` has them all.
     """
     report = Report(check_schemas(stored.tables(), CLEAN_TABLES))
     # A missing or mistyped column is a finding of its own, and must not keep the other checks from running.
     matches, deliveries = (coerce(frame, CLEAN_TABLES[name]) for name, frame in stored.tables().items())
     wrong_target = {"wrong_targets": rows_where(~F.col("agrees"), "A target is not the first innings' runs plus one.")}
+    raw = {name: archive.inputs.table(name) for name in RAW_PAIR}
+    labels = work_table(offending_labels(raw, archive.inputs.table("allowed_labels")), "labels")
     groups = [
         lambda: _data_loss_findings(archive, matches, deliveries),
         lambda: as_findings(check_keys(archive.raw_matches, archive.raw_deliveries, matches, deliveries), "keys"),
-        lambda: _domain_findings(archive),
+        lambda: _domain_findings(raw, labels),
         lambda: as_findings(check_standard_labels(matches, deliveries, archive.rules), "labels"),
         lambda: _row_findings(matches, "matches", rules.match_rules(), rules.derived_match_rules()),
         lambda: _row_findings(deliveries, "deliveries", rules.delivery_rules(), rules.derived_delivery_rules()),
@@ -110,4 +116,4 @@ def validate_clean_layer(
         report += findings
     report += _check_baseline(archive, matches, deliveries, baseline)
     counted = report.to_frame(archive.spark).where(F.col("category").isin(TALLIED_CATEGORIES))
-    return conclude(reports, tally(counted), report)
+    return conclude(reports, tally(counted), report, details={"offending_labels": labels})

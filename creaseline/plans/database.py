@@ -32,3 +32,10 @@ class Database:
         """Make every table and view available to `spark.sql` under its name."""
         for (_, name), frame in self.contents.items():
             frame.createOrReplaceTempView(prefix + name)
+
+    def query(self, statement: str) -> DataFrame:
+        """The result of Spark SQL over the tables and views. Set in parentheses, nothing but a query can parse."""
+        frames = {name: frame for (_, name), frame in self.contents.items()}
+        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
+        escaped = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        return self.release.spark.sql(f"WITH {names} (\n{escaped}\n)", **frames)

@@ -85,6 +85,10 @@ class Summaries:
         """The same summaries, for a query that reaches the innings by more than one way."""
         return self
 
+    def with_shared_team_totals(self) -> "Summaries":
+        """The same summaries, for a query that needs both `team_season_summary` and `team_batting`."""
+        return self
+
     def tables(self) -> dict[str, DataFrame]:
         """The five summary tables by their stored names."""
         return {name: getattr(self, name) for name in SUMMARY_TABLES}
@@ -119,9 +123,9 @@ class SummaryTables(Summaries):
 class Archive(Summaries):
     """Every layer as a lazy plan over an input folder. Nothing is opened before it is asked for."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | InputFolder):
         self.spark = spark
-        self.inputs = InputFolder(spark, data_dir)
+        self.inputs = data_dir if isinstance(data_dir, InputFolder) else InputFolder(spark, data_dir)
         self.rules = cleaning.Rules(self.inputs)
 
     @cached_property
@@ -157,7 +161,8 @@ class Archive(Summaries):
     @cached_property
     def clean_layer(self) -> CleanLayer:
         """Both clean tables, traced back to the raw tables and rules."""
-        locations = [self.inputs.location(name) for name in (*RAW_PAIR, *cleaning.RULE_TABLES.values())]
+        names = (*RAW_PAIR, *cleaning.RULE_TABLES.values())
+        locations = [location for name in names for location in self.inputs.locations(name)]
         return CleanLayer(self.clean_matches, self.clean_deliveries, locations)
 
     @cached_property
@@ -212,7 +217,17 @@ class Archive(Summaries):
 
     def with_shared_innings(self) -> "Archive":
         """An archive whose innings summary is computed now, so that the deliveries are scanned for it only once."""
-        shared = Archive(self.spark, self.inputs.path)
+        shared = Archive(self.spark, self.inputs)
         shared.rules = self.rules
         shared.innings_summary = shared.innings_totals = shared.team_batting = materialize(self.innings_summary)
         return shared
+
+    def with_shared_team_totals(self) -> "Archive":
+        """An archive whose totals by season and pair of teams are computed now, in one scan of the deliveries."""
+        shared = Archive(self.spark, self.inputs)
+        shared.rules = self.rules
+        sums = [F.sum(name).alias(name) for name in summaries.INNINGS_TOTALS]
+        meetings = self.innings_summary.groupBy("season", "batting_team", "bowling_team").agg(*sums)
+        shared.team_batting = materialize(meetings)
+        shared.team_season_summary = summaries.team_season_summary(self.fixtures, shared.team_batting)
+        return shared

@@ -49,13 +49,8 @@ def every_label(label: Column) -> Column:
     return F.sort_array(F.collect_list(label))
 
 
-def check_label_domains(
-    tables: Mapping[str, DataFrame], allowed_labels: DataFrame, quote: Callable[[Column], Column] = every_label
-) -> DataFrame:
-    """For every text column: its blank cells and, if its values are documented, the unknown and the unused ones.
-
-    `quote` is the aggregate that shows those labels. With `F.min`, even a column full of junk gives a small row.
-    """
+def offending_labels(tables: Mapping[str, DataFrame], allowed_labels: DataFrame) -> DataFrame:
+    """Every `value` of a documented column that is `unknown`, with its `row_count`, or documented but never used."""
     names = [name for frame in tables.values() for name in text_columns(frame)]
     allowed = allowed_labels.where(F.col("field_name").isin(names)).select(
         F.col("field_name").alias("column_name"),
@@ -70,8 +65,20 @@ def check_label_domains(
     values = sightings.groupBy(*COLUMN_KEY, "value").agg(
         F.sum("row_count").alias("row_count"), (F.count("allowed") == 0).alias("unknown")
     )
+    return values.where(F.col("unknown") | (F.col("row_count") == 0))
+
+
+def check_label_domains(tables: Mapping[str, DataFrame], allowed_labels: DataFrame) -> DataFrame:
+    """For every text column: its blank cells and, if its values are documented, the unknown and the unused ones."""
+    return summarize_labels(tables, offending_labels(tables, allowed_labels), every_label)
+
+
+def summarize_labels(
+    tables: Mapping[str, DataFrame], offending: DataFrame, quote: Callable[[Column], Column]
+) -> DataFrame:
+    """One row per text column from `offending_labels`. `quote` is the aggregate that shows a column's labels."""
     unknown, value, rows = F.col("unknown"), F.col("value"), F.col("row_count")
-    evidence = stack([*[_gaps(name, frame) for name, frame in tables.items()], values.where(unknown | (rows == 0))])
+    evidence = stack([*[_gaps(name, frame) for name, frame in tables.items()], offending])
     per_column = evidence.groupBy(*COLUMN_KEY).agg(
         F.sum("blank_rows").alias("blank_rows"),
         F.sum("null_rows").alias("null_rows"),

@@ -2,11 +2,16 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creaseline.operators.reshape import stack
+
 # The ways in which senders write a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "None")
 
@@ -22,10 +27,30 @@ def null_if_token(text: Column) -> Column:
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
+def _files_by_header(spark: SparkSession, path: str, schema: StructType) -> list[list[str]]:
+    """The files under a path, in groups with one header each. A file that lacks a column is an error."""
+    lines, file = spark.read.text(path), F.col("_metadata.file_path").alias("file")
+    if len(lines.inputFiles()) < 2:
+        return [[path]]
+    is_header = reduce(and_, [F.col("value").contains(name) for name in schema.names])
+    opening = lines.where(F.col("_metadata.file_block_start") == 0)
+    headers = opening.select(file, F.when(is_header, F.col("value")).alias("header")).distinct()
+    per_file = headers.groupBy("file").agg(F.min("header").alias("header"))
+    groups = dict(per_file.groupBy("header").agg(F.collect_list("file")).collect())
+    if None in groups:
+        stored = spark.read.options(**DIALECT).csv(faulty := unquote(min(groups[None]))).columns
+        raise ValueError(f"{faulty} lacks the columns {', '.join(name for name in schema.names if name not in stored)}")
+    return [[unquote(name) for name in names] for names in groups.values()] or [[path]]
+
+
 def read_raw_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a raw table from a CSV file or folder. Large files are split, so a record must stay on one line."""
-    text = spark.read.options(**DIALECT, mode="FAILFAST").csv(path)
-    return text.select(*[null_if_token(F.col(field.name)).cast(field.dataType).alias(field.name) for field in schema])
+    """Read a raw table from a CSV file or folder, binding each file by its own header.
+
+    Large files are split, so a record must stay on one line.
+    """
+    typed = [null_if_token(F.col(field.name)).cast(field.dataType).alias(field.name) for field in schema]
+    reader = spark.read.options(**DIALECT, mode="FAILFAST")
+    return stack(reader.csv(alike).select(*typed) for alike in _files_by_header(spark, path, schema))
 
 
 def write_exact_csv(frame: DataFrame, path: str) -> None:
@@ -45,4 +70,4 @@ def read_exact_csv(spark: SparkSession, paths: Sequence[str], schema: StructType
     # Spark turns every value equal to `nullValue` into null, even a quoted one. With a `nullValue` that cannot
     # occur, empty fields still come back as null while `""` stays empty text.
     text = spark.read.options(**DIALECT, lineSep="\n", multiLine=True, nullValue=uuid.uuid4().hex).csv(list(paths))
-    return text.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    return text.select(*[F.col(f"`{field.name}`").cast(field.dataType) for field in schema])

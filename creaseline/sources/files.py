@@ -16,10 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+def version_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """When a file or folder was last changed, and its own length."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    status = file_system.getFileStatus(location)
+    return status.getModificationTime(), status.getLen()
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:

@@ -1,23 +1,35 @@
-"""Evidence that files have not changed."""
+"""Evidence that files and tables have not changed."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LARGEST_DIGESTED_FILE = 2**31 - 1024
+
 
 def _files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
 
 
 def file_digests(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """`path`, `file_name`, `size_bytes` and `sha256` of every file under the paths. Each must be under 2 GB."""
-    return _files(spark, paths).select(
-        "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-    )
+    """`path`, `size_bytes` and `sha256` of the files under the paths. Spark loads a file as one cell, so those over
+    2 GB are left out; the content of such a table is proved by `row_digest` and `wrapped_sum` instead."""
+    fitting = _files(spark, paths).where(F.col("length") <= LARGEST_DIGESTED_FILE)
+    return fitting.select("path", F.col("length").alias("size_bytes"), F.sha2("content", 256).alias("sha256"))
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """60 bits of the SHA-256 of a row's cells in order of their names, each as `<bytes>:<value>`, or `-` for null."""
+    cells = [F.col(name).cast("string") for name in sorted(columns)]
+    measured = [F.concat(F.octet_length(cell).cast("string"), F.lit(":"), cell) for cell in cells]
+    text = F.concat(*[F.coalesce(cell, F.lit("-")) for cell in measured])
+    return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("bigint")
+
+
+def wrapped_sum(numbers: str) -> Column:
+    """The sum of `row_digest`s modulo 2**60: a fingerprint of any number of rows, whatever their order and layout."""
+    return (F.sum(F.col(numbers).cast("decimal(28, 0)")) % 2**60).cast("bigint")
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:

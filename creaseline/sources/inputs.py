@@ -1,10 +1,19 @@
 """The folder that holds the raw tables, the live feed and the cleaning rules."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
+from creaseline.operators.reshape import coerce
 from creaseline.schemas import INPUT_TABLES
 from creaseline.sources import files
 from creaseline.sources.csv_folders import read_raw_csv
+from creaseline.sources.fingerprints import fingerprint
+
+
+@lru_cache(maxsize=256)
+def _stored_columns(spark: SparkSession, location: str, _version: tuple[int, int]) -> list[str]:
+    return spark.read.parquet(location).columns
 
 
 class InputFolder:
@@ -22,24 +31,30 @@ class InputFolder:
                 return candidate
         raise FileNotFoundError(f"{self.path} holds neither {name}.parquet nor {name}.csv")
 
-    def size_in_bytes(self, name: str) -> int:
-        """The stored size of a table."""
-        return files.size_in_bytes(self.spark, self.location(name))
+    def locations(self, name: str) -> list[str]:
+        """All files or folders that hold a table."""
+        return [self.location(name)]
+
+    def fingerprint(self, *names: str) -> str:
+        """A short text that changes when a file of these tables does."""
+        return fingerprint(self.spark, [location for name in names for location in self.locations(name)])
 
     def table(self, name: str) -> DataFrame:
-        """A table with its declared columns, found by name whatever their stored order."""
-        location = self.location(name)
+        """A table with its declared columns, found by name whatever their stored order. A missing one is an error."""
+        location, schema = self.location(name), INPUT_TABLES[name]
         if location.endswith(".csv"):
-            return read_raw_csv(self.spark, location, INPUT_TABLES[name])
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(location)
-
-    def require_columns(self, *names: str) -> None:
-        """Stop if a Parquet table lacks a declared column, which would otherwise be read as all nulls."""
-        for name in names:
-            location = self.location(name)
-            stored = self.table(name) if location.endswith(".csv") else self.spark.read.parquet(location)
-            if missing := [column for column in INPUT_TABLES[name].names if column not in stored.columns]:
-                raise ValueError(f"{location} lacks the columns {', '.join(missing)}")
+            return read_raw_csv(self.spark, location, schema)
+        stored = _stored_columns(self.spark, location, files.version_of(self.spark, location))
+        if missing := [column for column in schema.names if column not in stored]:
+            raise ValueError(f"{location} lacks the columns {', '.join(missing)}")
+        return self.spark.read.schema(schema).parquet(location)
+
+    def optional_table(self, name: str) -> DataFrame:
+        """`table`, or no rows if the folder does not have it."""
+        try:
+            return self.table(name)
+        except FileNotFoundError:
+            return coerce(self.spark.range(0), INPUT_TABLES[name])
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """A Parquet table as a stream of its files; `options` go to Spark's file source."""

@@ -19,6 +19,8 @@ class Outputs:
         self.database = self._root.child("database")
         self.analyses = self._root.child("analyses")
         self.extracts = self._root.child("extracts")
+        self.snapshot = self._root.child("snapshot")
+        self.fingerprints = self._root.child("fingerprints")
         self.results = self._root.child("results")
 
     def ingested(self, dataset: str) -> Store:

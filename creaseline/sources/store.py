@@ -26,10 +26,13 @@ from creaseline.sources.csv_folders import read_exact_csv, write_exact_csv
 DATA, RELEASES = "data", "releases"
 WHOLE = "whole"
 
-FOLDERS_PER_PART = 16
 WRITERS_PER_PART = 4
 
 
+def _release_file(root: str, number: int) -> str:
+    return f"{root}/{RELEASES}/{number:012d}.json"
+
+
 def gathered(frame: DataFrame, part: Column) -> DataFrame:
     """The rows shuffled so that each part is written by a few tasks. Adaptive execution adds more for a large one."""
     salted = frame.withColumns({"_part": part, "_salt": F.spark_partition_id() % WRITERS_PER_PART})
@@ -124,22 +127,23 @@ class Draft(Release):
         self.tables[name] = StoredTable(frame.schema.jsonValue(), {WHOLE: [self._relative(path)]}, file_format)
         return self.read(name)
 
-    def write_parts(
-        self, name: str, frame: DataFrame, part: Column, replacing: Collection[int] = (), gather: bool = True
-    ) -> None:
-        """Add rows to the parts that `part` numbers. The parts in `replacing` lose all their earlier rows.
-
-        Rows that already lie part by part need not be gathered, which saves their shuffle.
-        """
-        rows = (gathered(frame, part) if gather else frame).withColumn("part", part)
+    def write_parts(self, name: str, frame: DataFrame, part: Column, replacing: Collection[int] = ()) -> None:
+        """Add rows to the parts that `part` numbers. The parts in `replacing` lose all their earlier rows."""
+        rows = gathered(frame, part).withColumn("part", part)
         self._record(name, frame.schema, self._write_by_part(name, rows), {str(number) for number in replacing})
 
-    def append_parts(self, name: str, frame: DataFrame, part: Column) -> None:
-        """`write_parts` for frequent small additions: a part that lies in many folders by now is rewritten as one."""
-        scattered = [int(number) for number, folders in self._folders(name).items() if len(folders) >= FOLDERS_PER_PART]
-        if scattered:
-            frame = frame.unionByName(self.read(name, scattered))
-        self.write_parts(name, frame, part, scattered)
+    def write_part(
+        self,
+        name: str,
+        frame: DataFrame,
+        part: int,
+        replacing: Collection[int] = (),
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        """`write_parts` for rows that all belong to one part. They are written as they lie, with Parquet `options`."""
+        path = self._new_folder(name)
+        frame.write.options(**options or {}).parquet(path)
+        self._record(name, frame.schema, {str(part): self._relative(path)}, {str(number) for number in replacing})
 
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to a table."""
@@ -167,7 +171,7 @@ class Draft(Release):
         listing = json.dumps({"tables": tables, "views": self.views, "notes": self.notes})
         # From here on the files may have readers, even if the confirmation of the next call gets lost.
         self.handed_over = True
-        files.create_text(self.spark, f"{self.root}/{RELEASES}/{self.number:012d}.json", listing)
+        files.create_text(self.spark, _release_file(self.root, self.number), listing)
 
 
 class Retention:
@@ -195,25 +199,41 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._newest_seen = 0
 
     def child(self, name: str) -> "Store":
         """An independent store in a subfolder."""
         return Store(self.spark, f"{self.root}/{name}")
 
+    def _newest_number(self) -> int:
+        """Releases are listed only the first time. After that it is enough to look for the next numbers."""
+        number = self._newest_seen
+        if not number and (newest := files.last_name_in(self.spark, f"{self.root}/{RELEASES}", "*.json")):
+            number = int(newest.removesuffix(".json"))
+        while files.exists(self.spark, _release_file(self.root, number + 1)):
+            number += 1
+        self._newest_seen = number
+        return number
+
     def current(self) -> Release:
         """The newest release; an empty one numbered 0 if nothing was published yet."""
-        newest = files.last_name_in(self.spark, f"{self.root}/{RELEASES}", "*.json")
-        if newest is None:
+        if not (number := self._newest_number()):
             return Release(self.spark, self.root)
-        listing = json.loads(files.read_text(self.spark, f"{self.root}/{RELEASES}/{newest}"))
+        listing = json.loads(files.read_text(self.spark, _release_file(self.root, number)))
         tables = {name: StoredTable(**stored) for name, stored in listing["tables"].items()}
-        number = int(newest.removesuffix(".json"))
         return Release(self.spark, self.root, number, tables, listing["views"], listing["notes"])
 
     def read(self, name: str) -> DataFrame:
         """A table of the newest release."""
         return self.current().read(name)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the newest release does not use, for their owner to clear away between runs."""
+        release = self.current()
+        used = {location for name in release.tables for location in release.locations(name)}
+        folders = {f"{self.root}/{DATA}/{name}" for name in files.names_in(self.spark, f"{self.root}/{DATA}")}
+        return sorted(folders - used - set(map(posixpath.dirname, used)))
+
     def foreign_entries(self) -> list[str]:
         """Files and folders in the root that no store put there."""
         return [name for name in files.names_in(self.spark, self.root) if name not in (DATA, RELEASES)]

@@ -14,7 +14,7 @@ from creaseline.operators.lookup import Lookup
 from creaseline.parallel import in_parallel
 from creaseline.plans.cleaning import apply_aliases
 from creaseline.schemas import DELIVERY_FEED, DELIVERY_TEAM_COLUMNS
-from creaseline.sources.buckets import MatchBuckets
+from creaseline.sources.ledger import Ledger, Wanted
 from creaseline.sources.store import Draft, Store
 from creaseline.streaming.sink import FeedSink
 
@@ -30,12 +30,12 @@ def _faults() -> dict[str, Column]:
     }
 
 
-def _append_unseen(draft: Draft, table: str, events: DataFrame, buckets: MatchBuckets) -> None:
-    """Append each event that the table does not hold yet. Its copies can only be in the bucket of its match."""
-    unseen = latest_per_key(events, ["event_id"], ["sent_at"])
-    if table in draft.tables:
-        unseen = unseen.join(draft.read(table, buckets.touched_by(events)), "event_id", "left_anti")
-    draft.append_parts(table, unseen, buckets.of())
+def _append_unseen(draft: Draft, table: str, events: DataFrame, in_play: Wanted | None) -> None:
+    """Append each event that the table does not hold yet. Its copies can only be among the events of its match."""
+    ledger, unseen = Ledger(table, "match_id"), latest_per_key(events, ["event_id"], ["sent_at"])
+    if in_play:
+        unseen = unseen.join(ledger.read(draft, in_play), "event_id", "left_anti")
+    ledger.append(draft, unseen)
 
 
 class CleanFeed(FeedSink):
@@ -45,8 +45,8 @@ class CleanFeed(FeedSink):
     every id in executor state for ever, and send all copies of an event to one task.
     """
 
-    def __init__(self, home: Store, team_aliases: Lookup, buckets: MatchBuckets | None = None):
-        super().__init__(home, buckets)
+    def __init__(self, home: Store, team_aliases: Lookup):
+        super().__init__(home)
         self._team_aliases = team_aliases
 
     def entries(self, events: DataFrame) -> DataFrame:
@@ -55,14 +55,14 @@ class CleanFeed(FeedSink):
         )
         return standard.select(*DELIVERY_FEED.names, cricket.is_legal_ball().alias("is_legal_delivery"))
 
-    def merge(self, draft: Draft, entries: DataFrame, buckets: MatchBuckets) -> None:
+    def merge(self, draft: Draft, entries: DataFrame, in_play: Wanted | None) -> None:
         faults = _faults()
         is_faulty = holds(reduce(or_, faults.values()))
         tables = {
             SOUND: entries.where(~is_faulty),
             QUARANTINED: entries.where(is_faulty).withColumn("reasons", names_that_hold(faults)),
         }
-        in_parallel(draft.spark, [partial(_append_unseen, draft, *table, buckets) for table in tables.items()])
+        in_parallel(draft.spark, [partial(_append_unseen, draft, *table, in_play) for table in tables.items()])
 
     def read(self) -> DataFrame:
         """The sound events so far."""

@@ -5,11 +5,11 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.sources.buckets import MatchBuckets
+from creaseline.sources.ledger import Ledger, Wanted
 from creaseline.sources.store import Draft
 from creaseline.streaming.sink import FeedSink
 
-LEDGER, IN_PLAY, BY_MATCH, OVERALL = "ledger", "in_play", "by_match", "overall"
+LEDGER, CHANGES = "ledger", "changes"
 
 
 def signed(rows: DataFrame, sign: int = 1) -> DataFrame:
@@ -22,11 +22,19 @@ def net_total(name: str) -> Column:
     return F.sum(F.col(name) * F.col("sign")).alias(name)
 
 
+def _cancelled(changes: DataFrame) -> DataFrame:
+    """`signed` rows without those that were taken back as often as added."""
+    return changes.groupBy(*changes.drop("sign").columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+
+
+BY_MATCH = Ledger("by_match", "match_id", _cancelled)
+
+
 class LiveTable(FeedSink):
     """A result that follows the feed. A subclass says what to remember of the events and what to make of it.
 
-    A batch is appended to a ledger, and only the matches that it mentions are worked out again. The events of other
-    matches are neither shuffled nor rewritten for it.
+    A batch is appended to a ledger, the matches that it mentions are worked out again, and the difference to their
+    earlier rows is appended to the result. The events and rows of other matches are neither shuffled nor rewritten.
     """
 
     @abstractmethod
@@ -37,32 +45,18 @@ class LiveTable(FeedSink):
     def by_match(self, ledger: DataFrame) -> DataFrame:
         """From condensed entries, result rows with `match_id` that each depend on one match alone."""
 
-    def roll_up(self, draft: Draft, changes: DataFrame) -> None:
-        """Where the result spans matches, bring the table `OVERALL` up to date with `signed` rows of `by_match`."""
-
-    def _redo_matches(self, draft: Draft, entries: DataFrame, buckets: MatchBuckets) -> DataFrame:
-        """Replace the rows of the batch's matches, and return their old and new rows as changes."""
-        # Once written, the list has a measured size by which Spark decides whether to broadcast it.
-        in_play = draft.write(IN_PLAY, entries.select("match_id").distinct())
-        touched = buckets.touched_by(in_play)
-
-        def rows_in_play(table: str) -> DataFrame:
-            return draft.read(table, touched).join(in_play, "match_id", "left_semi")
-
-        old, others = rows_in_play(BY_MATCH), draft.read(BY_MATCH, touched).join(in_play, "match_id", "left_anti")
-        redone = self.by_match(self.condense(rows_in_play(LEDGER)))
-        draft.write_parts(BY_MATCH, redone.unionByName(others), buckets.of(), touched)
-        return signed(old, -1).unionByName(signed(rows_in_play(BY_MATCH)))
+    def roll_up(self, draft: Draft, changes: DataFrame, in_play: Wanted | None) -> None:
+        """Where the result spans matches, bring it up to date with `signed` rows of `by_match`."""
 
-    def merge(self, draft: Draft, entries: DataFrame, buckets: MatchBuckets) -> None:
-        draft.append_parts(LEDGER, self.condense(entries), buckets.of())
-        if BY_MATCH in draft.tables:
-            changes = self._redo_matches(draft, entries, buckets)
-        else:
-            draft.write_parts(BY_MATCH, self.by_match(draft.read(LEDGER)), buckets.of())
-            changes = signed(draft.read(BY_MATCH))
-        self.roll_up(draft, changes)
+    def merge(self, draft: Draft, entries: DataFrame, in_play: Wanted | None) -> None:
+        ledger = Ledger(LEDGER, "match_id", self.condense)
+        ledger.append(draft, self.condense(entries))
+        changes = signed(self.by_match(ledger.read(draft, in_play)))
+        if in_play:
+            taken_back = signed(BY_MATCH.read(draft, in_play), -1)
+            changes = draft.write(CHANGES, _cancelled(changes.unionByName(taken_back)))
+        BY_MATCH.append(draft, changes)
+        self.roll_up(draft, changes if in_play else BY_MATCH.read(draft), in_play)
 
     def read(self) -> DataFrame:
-        release = self.store.current()
-        return release.read(OVERALL if OVERALL in release.tables else BY_MATCH)
+        return BY_MATCH.read(self.store.current()).drop("sign")

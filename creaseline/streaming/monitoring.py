@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import has_wrong_total
-from creaseline.operators.reshape import stack
+from creaseline.sources.ledger import Ledger, Wanted
 from creaseline.sources.store import Draft
-from creaseline.streaming.live_table import OVERALL, LiveTable, net_total, signed
+from creaseline.streaming.live_table import LiveTable, net_total, signed
 
 HEALTH_WINDOW = timedelta(hours=1)
 LATE_AFTER = timedelta(minutes=10)
@@ -58,15 +58,22 @@ class FeedHealth(LiveTable):
             F.max("delay_seconds").alias("max_delay_seconds"),
         )
 
-    def roll_up(self, draft: Draft, changes: DataFrame) -> None:
-        if OVERALL in draft.tables:
-            changes = stack([changes, signed(draft.read(OVERALL))])
+    def _by_hour(self, changes: DataFrame) -> DataFrame:
         counts = ["received_rows", "events", "matches", *self.FLAGS]
         # No event ever leaves its hour, so the longest delay never has to be taken back.
-        hours = changes.groupBy("window_start").agg(
+        return changes.groupBy("window_start").agg(
             *[net_total(name) for name in counts], F.max("max_delay_seconds").alias("max_delay_seconds")
         )
-        draft.write(OVERALL, hours)
+
+    @property
+    def _hours(self) -> Ledger:
+        return Ledger("hours", "window_start", lambda sums: self._by_hour(signed(sums)))
+
+    def roll_up(self, draft: Draft, changes: DataFrame, in_play: Wanted | None) -> None:
+        self._hours.append(draft, self._by_hour(changes))
+
+    def read(self) -> DataFrame:
+        return self._hours.read(self.store.current())
 
 
 class PlaySessions(LiveTable):

@@ -12,7 +12,6 @@ from creaseline.sources.outputs import Outputs
 from creaseline.streaming.cleaning import CleanFeed
 from creaseline.streaming.monitoring import FeedHealth, PlaySessions
 from creaseline.streaming.scores import Scoreboard, SeasonLeaders
-from creaseline.streaming.sink import FeedSink
 
 # A long backlog is worked off in batches of about this size, so that a stop loses little.
 BYTES_PER_BATCH = 64 * 1024**3
@@ -22,24 +21,19 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return InputFolder(spark, data_dir).stream("delivery_feed", maxBytesPerTrigger=BYTES_PER_BATCH)
 
 
-def _follow(sink: FeedSink, feed: DataFrame, every: str | None) -> DataFrame:
-    sink.start(feed, every).awaitTermination()
-    return sink.read()
-
-
 def stream_clean_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Drop redeliveries, set faulty events aside, and append the rest to a table."""
     home = Outputs(spark, output_dir).live("clean_deliveries")
-    return _follow(CleanFeed(home, Archive(spark, data_dir).rules.team_aliases), _feed(spark, data_dir), every)
+    return CleanFeed(home, Archive(spark, data_dir).rules.team_aliases).follow(_feed(spark, data_dir), every)
 
 
 def stream_live_scoreboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every innings' score current, honouring corrections and struck-out balls."""
-    return _follow(Scoreboard(Outputs(spark, output_dir).live("scoreboard")), _feed(spark, data_dir), every)
+    return Scoreboard(Outputs(spark, output_dir).live("scoreboard")).follow(_feed(spark, data_dir), every)
 
 
 def stream_season_leaders(
@@ -47,18 +41,18 @@ def stream_season_leaders(
 ) -> DataFrame:
     """Keep each season's top ten run scorers and wicket takers current."""
     home = Outputs(spark, output_dir).live("season_leaders")
-    return _follow(SeasonLeaders(home, InputFolder(spark, data_dir)), _feed(spark, data_dir), every)
+    return SeasonLeaders(home, InputFolder(spark, data_dir)).follow(_feed(spark, data_dir), every)
 
 
 def stream_feed_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Monitor the feed hour by hour for redeliveries, corrections, late events and bad run totals."""
-    return _follow(FeedHealth(Outputs(spark, output_dir).live("feed_health")), _feed(spark, data_dir), every)
+    return FeedHealth(Outputs(spark, output_dir).live("feed_health")).follow(_feed(spark, data_dir), every)
 
 
 def stream_play_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Split each live match into spells of unbroken play, exposing innings breaks and rain stoppages."""
-    return _follow(PlaySessions(Outputs(spark, output_dir).live("play_sessions")), _feed(spark, data_dir), every)
+    return PlaySessions(Outputs(spark, output_dir).live("play_sessions")).follow(_feed(spark, data_dir), every)

@@ -10,19 +10,26 @@ from pyspark.sql import functions as F
 from creaseline.functions import cricket
 from creaseline.functions.rates import ratio
 from creaseline.operators.ranking import first_rows
-from creaseline.operators.reshape import as_rows, stack
+from creaseline.operators.reshape import as_rows
 from creaseline.plans.cleaning import standardize_calendar
 from creaseline.plans.feed import EVENT_VERSION, current_events, standing_balls
 from creaseline.plans.summaries import match_seasons
 from creaseline.schemas import BALL_KEY
-from creaseline.sources.buckets import MatchBuckets
-from creaseline.sources.fingerprints import fingerprint
 from creaseline.sources.inputs import InputFolder
+from creaseline.sources.ledger import Ledger, Wanted
 from creaseline.sources.store import Draft, Store
-from creaseline.streaming.live_table import BY_MATCH, OVERALL, LiveTable, net_total, signed
+from creaseline.streaming.live_table import BY_MATCH, LiveTable, net_total, signed
 
 BALL_IDENTITY = [*BALL_KEY, *EVENT_VERSION, "is_void"]
-SEASON_TOTALS = "season_totals"
+PLAYER_KEY = ["season", "board", "player"]
+LEADERS = "leaders"
+
+
+def _player_totals(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*PLAYER_KEY).agg(net_total("amount"), net_total("matches"))
+
+
+SEASON_TOTALS = Ledger("season_totals", "player", lambda sums: _player_totals(signed(sums)))
 
 
 class Scoreboard(LiveTable):
@@ -51,11 +58,11 @@ class SeasonLeaders(LiveTable):
     """Each season's leading run scorers and wicket takers.
 
     Every player's season totals are kept, and a batch adds to them only what it changed. Whenever the match table
-    in `inputs` has changed, they are added up anew, so a match that is listed only after its first balls still counts.
+    in `inputs` has changed, they are added up anew, so a match that is listed only after its last ball still counts.
     """
 
-    def __init__(self, home: Store, inputs: InputFolder, buckets: MatchBuckets | None = None, places: int = 10):
-        super().__init__(home, buckets)
+    def __init__(self, home: Store, inputs: InputFolder, places: int = 10):
+        super().__init__(home)
         self._inputs = inputs
         self._places = places
 
@@ -77,16 +84,38 @@ class SeasonLeaders(LiveTable):
         players = credited.groupBy("match_id", "board", "player")
         return players.agg(F.sum("amount").alias("amount"), F.lit(1).alias("matches"))
 
-    def roll_up(self, draft: Draft, changes: DataFrame) -> None:
-        match_files = fingerprint(draft.spark, [self._inputs.location("raw_matches")])
-        seasons = match_seasons(standardize_calendar(self._inputs.table("raw_matches")))
-        if draft.notes.get("match_files") == match_files:
-            rows = stack([changes.join(seasons, "match_id"), signed(draft.read(SEASON_TOTALS))])
-        else:
-            rows = signed(draft.read(BY_MATCH)).join(seasons, "match_id")
+    def roll_up(self, draft: Draft, changes: DataFrame, in_play: Wanted | None) -> None:
+        if draft.notes.get("match_files") != (match_files := self._inputs.fingerprint("raw_matches")):
+            self._add_up_anew(draft, match_files)
+            return
+        gains = _player_totals(changes.join(in_play.keep(self._seasons()), "match_id"))
+        SEASON_TOTALS.append(draft, gains)
+        # Unless a leader has lost something, nobody can reach a board but the leaders and the players of this batch.
+        leaders, contenders = draft.read(LEADERS), None
+        if gains.where(F.least("amount", "matches") < 0).join(leaders, PLAYER_KEY, "left_semi").isEmpty():
+            contenders = Wanted(changes.select("player").union(leaders.select("player")))
+        self._write_boards(draft, SEASON_TOTALS.read(draft, contenders))
+
+    def settle(self) -> None:
+        release, match_files = self.store.current(), self._inputs.fingerprint("raw_matches")
+        if release.notes.get("match_files", match_files) != match_files:
+            with self.store.draft(release) as draft:
+                self._add_up_anew(draft, match_files)
+                draft.publish()
+
+    def read(self) -> DataFrame:
+        return self.store.read(LEADERS)
+
+    def _seasons(self) -> DataFrame:
+        return match_seasons(standardize_calendar(self._inputs.table("raw_matches")))
+
+    def _add_up_anew(self, draft: Draft, match_files: str) -> None:
         draft.notes["match_files"] = match_files
-
-        sums = rows.groupBy("season", "board", "player").agg(net_total("amount"), net_total("matches"))
-        totals = draft.write(SEASON_TOTALS, sums.where(F.col("matches") > 0))
-        leaders = first_rows(totals, ["season", "board"], [F.desc("amount"), "player"], self._places)
-        draft.write(OVERALL, leaders.select("season", "board", "place", "player", "amount", "matches"))
+        draft.tables.pop(SEASON_TOTALS.name, None)
+        SEASON_TOTALS.append(draft, _player_totals(BY_MATCH.read(draft).join(self._seasons(), "match_id")))
+        self._write_boards(draft, SEASON_TOTALS.read(draft))
+
+    def _write_boards(self, draft: Draft, totals: DataFrame) -> None:
+        playing = totals.where(F.col("matches") > 0)
+        leaders = first_rows(playing, ["season", "board"], [F.desc("amount"), "player"], self._places)
+        draft.write(LEADERS, leaders.select("season", "board", "place", "player", "amount", "matches"))

@@ -1,17 +1,16 @@
 """Merging micro-batches into stored tables, for a feed in which no event is ever too late.
 
 A watermark would drop the corrections that come days after a match, and without one Spark could never evict its
-state. So what must be remembered is kept in tables on shared storage, split into buckets of matches, and a batch
-opens only the buckets of its own matches.
+state. So what must be remembered is kept in ledgers on shared storage, sorted by match. A batch appends to them, and
+pushes the ids of its own matches into whatever it reads of them.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from creaseline.sources.buckets import MatchBuckets
+from creaseline.sources.ledger import Wanted
 from creaseline.sources.store import Draft, Retention, Store
 
 # A reader has this many batches in which to finish before the files of its release may be removed.
@@ -21,10 +20,9 @@ RELEASES_KEPT = 50
 class FeedSink(ABC):
     """Stored tables that follow the feed, with one release per micro-batch."""
 
-    def __init__(self, home: Store, buckets: MatchBuckets | None = None):
-        """`home` takes the tables and the stream's progress. `buckets` counts only when they are first written."""
+    def __init__(self, home: Store):
+        """`home` takes the tables and the stream's progress."""
         self._folder = home.root
-        self._buckets = buckets or MatchBuckets()
         self._retention = Retention(RELEASES_KEPT)
         self.store = home.child("tables")
 
@@ -33,8 +31,8 @@ class FeedSink(ABC):
         """What the tables need of each event, with its `match_id`."""
 
     @abstractmethod
-    def merge(self, draft: Draft, entries: DataFrame, buckets: MatchBuckets) -> None:
-        """Bring the draft's tables up to date with the entries of one batch."""
+    def merge(self, draft: Draft, entries: DataFrame, in_play: Wanted | None) -> None:
+        """Bring the draft's tables up to date with one batch. `in_play` are its matches; None for the first batch."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -48,10 +46,10 @@ class FeedSink(ABC):
             return
         if batch_id != last_applied + 1:
             raise RuntimeError(f"{self._folder} is at batch {last_applied}, but the stream is at batch {batch_id}")
-        buckets = MatchBuckets(**release.notes.get("buckets", asdict(self._buckets)))
+        in_play = Wanted(entries.select("match_id")) if release.tables else None
         with self.store.draft(release) as draft:
-            self.merge(draft, entries, buckets)
-            draft.publish(batch_id=batch_id, buckets=asdict(buckets))
+            self.merge(draft, entries, in_play)
+            draft.publish(batch_id=batch_id)
         self._retention.clear_after(draft)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -62,3 +60,12 @@ class FeedSink(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.entries(feed).writeStream.foreachBatch(self.apply_batch)
         return writer.option("checkpointLocation", f"{self._folder}/progress").trigger(**trigger).start()
+
+    def follow(self, feed: DataFrame, every: str | None = None) -> DataFrame:
+        """`start`, wait until the run has ended, and return the result."""
+        self.start(feed, every).awaitTermination()
+        self.settle()
+        return self.read()
+
+    def settle(self) -> None:
+        """Catch up with changes to inputs other than the feed, which start no batch."""

@@ -1,15 +1,16 @@
 """Updates and corrections must give the same tables however they are batched, repeated or interrupted."""
 
+from pathlib import Path
+
 import pytest
 
 from creaseline.jobs import corrections, match_updates
+from creaseline.jobs.maintained import load_base
 from creaseline.plans.cleaning import standardize_calendar
 from creaseline.plans.summaries import batting_summary
-from creaseline.sources.buckets import MatchBuckets
+from creaseline.sources.inputs import InputFolder
 from creaseline.sources.store import Draft
-from tests.records import ball, by_key, event, frame_of, match, rows_of, update
-
-BUCKETS = MatchBuckets(count=8, span=1)
+from tests.records import ball, event, frame_of, match, rows_of, update
 
 
 @pytest.fixture
@@ -40,22 +41,22 @@ UPDATES = [
 @pytest.mark.parametrize("batches", [[UPDATES * 2], [UPDATES[::2], UPDATES[1::2]], [UPDATES[1::2], UPDATES[::2]]])
 def test_the_newest_version_of_a_match_stands_in_any_order(spark, outputs, batches):
     target = outputs.maintained("matches")
-    match_updates.load_matches(frame_of(spark, "raw_matches", [match(1), match(2), match(3)]), target, BUCKETS)
-    untouched = target.current().locations("matches", [3])
+    load_base(frame_of(spark, "raw_matches", [match(1), match(2), match(3)]), target, "first")
+    untouched = target.current().locations("base")
     for batch in batches:
         merged = match_updates.upsert_matches(frame_of(spark, "match_updates", batch), target)
     assert rows_of(merged.select("id", "city", "change_kind", "applied_update_id")) == [
         (1, "Northby", "unchanged", 2), (2, None, "updated", 4), (3, "Northby", "unchanged", None),
         (4, "Newer", "inserted", 6),
     ]
-    assert target.current().locations("matches", [3]) == untouched
+    assert target.current().locations("base") == untouched
 
 
 def test_match_updates_survive_a_stop_and_a_repeat(spark, outputs, interrupted):
     target, updates = outputs.maintained("matches"), frame_of(spark, "match_updates", UPDATES)
-    match_updates.load_matches(frame_of(spark, "raw_matches", [match(2)]), target, BUCKETS)
+    load_base(frame_of(spark, "raw_matches", [match(2)]), target, "first")
     interrupted(match_updates.upsert_matches, updates, target)
-    assert rows_of(target.read("matches").select("id", "city")) == [(2, "Northby")]
+    assert rows_of(target.read("base").select("id", "city")) == [(2, "Northby")]
     first = rows_of(match_updates.upsert_matches(updates, target))
     assert rows_of(match_updates.upsert_matches(updates, target)) == first
     assert target.current().number == 2
@@ -78,30 +79,43 @@ CORRECTED = [ball(1, 1, runs=4), ball(1, 2, runs=2), ball(1, 3), ball(3), ball(3
 @pytest.fixture
 def deliveries(spark, outputs):
     target = outputs.maintained("deliveries")
-    corrections.load_deliveries(frame_of(spark, "raw_deliveries", STORED), target, BUCKETS)
+    load_base(frame_of(spark, "raw_deliveries", STORED), target, "first")
     return target
 
 
 @pytest.mark.parametrize("batches", [[EVENTS[::2], EVENTS[1::2]], [EVENTS[1::2], EVENTS[::2]]])
 def test_an_older_revision_never_undoes_a_newer_one(spark, deliveries, batches):
-    untouched = deliveries.current().locations("deliveries", [3])
+    untouched = deliveries.current().locations("base")
     for batch in batches:
         corrections.merge_corrections(frame_of(spark, "delivery_feed", batch), deliveries)
-    assert rows_of(deliveries.read("deliveries")) == rows_of(frame_of(spark, "raw_deliveries", CORRECTED))
-    assert deliveries.current().locations("deliveries", [3]) == untouched
+    merged = corrections.merged_deliveries(deliveries.current())
+    assert rows_of(merged) == rows_of(frame_of(spark, "raw_deliveries", CORRECTED))
+    assert deliveries.current().locations("base") == untouched
 
 
 def test_corrections_are_audited_and_survive_a_stop_and_a_repeat(spark, deliveries, interrupted):
     feed = frame_of(spark, "delivery_feed", EVENTS * 2)
     interrupted(corrections.merge_corrections, feed, deliveries)
-    assert rows_of(deliveries.read("deliveries")) == rows_of(frame_of(spark, "raw_deliveries", STORED))
-    assert rows_of(corrections.merge_corrections(feed, deliveries)) == [
-        (1, 4, 5, 0, 2, 0, 3, 6), (2, 1, 3, 0, 0, 1, 0, 0), (3, 2, 0, 0, 0, 0, 2, 0), (4, 0, 0, 1, 0, 0, 1, 6),
-    ]
-    assert by_key(corrections.merge_corrections(feed, deliveries), "match_id")[1] == (1, 3, 6, 0, 0, 0, 3, 6)
+    assert rows_of(deliveries.read("base")) == rows_of(frame_of(spark, "raw_deliveries", STORED))
+    for _ in range(2):
+        assert rows_of(corrections.merge_corrections(feed, deliveries)) == [
+            (1, 4, 5, 0, 2, 0, 3, 6), (2, 1, 3, 0, 0, 1, 0, 0), (3, 2, 0, 0, 0, 0, 2, 0), (4, 0, 0, 1, 0, 0, 1, 6),
+        ]
     assert deliveries.current().number == 2
 
 
+def test_correcting_one_match_writes_a_small_share_of_the_table(spark, data_root, outputs):
+    inputs, target = InputFolder(spark, str(data_root / "sf0.1")), outputs.maintained("deliveries")
+
+    def stored_bytes() -> int:
+        return sum(path.stat().st_size for path in Path(target.root).rglob("*.parquet"))
+
+    load_base(inputs.table("raw_deliveries"), target, "first")
+    before, feed = stored_bytes(), inputs.table("delivery_feed")
+    corrections.merge_corrections(feed.where(feed.match_id == feed.first().match_id), target)
+    assert before < stored_bytes() < 1.01 * before
+
+
 def test_a_refresh_rewrites_only_touched_seasons_and_drops_struck_out_batters(spark, outputs, interrupted):
     seasons = [match(1, season="1999/00"), match(2, season="2014"), match(3, season="")]
     matches = standardize_calendar(frame_of(spark, "raw_matches", seasons))
@@ -111,7 +125,7 @@ def test_a_refresh_rewrites_only_touched_seasons_and_drops_struck_out_batters(sp
     events.append(event(9, ball(2, 3, runs=4)))
     feed, target = frame_of(spark, "delivery_feed", events), outputs.maintained("batting_summary")
 
-    corrections.store_batting_summary(matches, raw, target)
+    corrections.store_batting_summary(matches, raw, target, "first")
     before = set(target.current().locations("batting_summary"))
     interrupted(corrections.refresh_batting_summary, matches, raw, feed, target)
     assert target.read("batting_summary").count() == 4

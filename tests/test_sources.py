@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from creaseline.operators.reshape import literal_rows
 from creaseline.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, RAW_DELIVERIES, TEXT, columns
-from creaseline.sources import files, workspace
-from creaseline.sources.buckets import MatchBuckets
+from creaseline.sources import files, ledger, workspace
 from creaseline.sources.fingerprints import file_digests, fingerprint
 from creaseline.sources.inputs import InputFolder
 from creaseline.sources.store import Store
@@ -97,7 +96,7 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "raw_matches.parquet"))
     folder = InputFolder(spark, str(tmp_path))
     with pytest.raises(ValueError, match="lacks the columns season, city"):
-        folder.require_columns("raw_matches")
+        folder.table("raw_matches")
     with pytest.raises(FileNotFoundError, match="raw_deliveries"):
         folder.table("raw_deliveries")
 
@@ -108,7 +107,7 @@ def test_fingerprint_and_digest_follow_the_files(spark, tmp_path):
     assert fingerprint(spark, [str(tmp_path)]) == before
     (tmp_path / "a.csv").write_bytes(b"two")
     assert fingerprint(spark, [str(tmp_path)]) != before
-    assert file_digests(spark, [str(tmp_path)]).first()[1:] == ("a.csv", 3, hashlib.sha256(b"two").hexdigest())
+    assert file_digests(spark, [str(tmp_path)]).first()[1:] == (3, hashlib.sha256(b"two").hexdigest())
 
 
 def _session_without_checkpoint_folder(master: str, settings: dict):
@@ -124,15 +123,24 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(_session_without_checkpoint_folder("yarn", {}))
 
 
-def test_buckets_grow_with_the_table_and_keep_neighbouring_matches_together(spark):
-    assert MatchBuckets.for_table_size(10).count < MatchBuckets.for_table_size(2**40).count == 1024
-    assert MatchBuckets(count=4, span=10).touched_by(spark.range(35, 45), "id") == [0, 3]
-
-
-def test_only_rows_in_no_order_of_matches_need_gathering(spark):
-    buckets, ids = MatchBuckets(count=64, span=10), spark.range(640, numPartitions=16)
-    assert not buckets.scatter(ids.toDF("match_id"))
-    assert buckets.scatter(ids.select((F.col("id") * 77 % 640).alias("match_id")))
+def test_a_ledger_rewrites_little_and_a_lookup_reads_little_however_long_it_grows(spark, store, monkeypatch):
+    monkeypatch.setattr(ledger, "FOLDERS_PER_TIER", 3)
+    events = ledger.Ledger("events", "match_id")
+    for batch in range(10):
+        with store.draft(store.current()) as draft:
+            events.append(draft, spark.range(20_000).select((F.col("id") % 200 * 10 + batch).alias("match_id"), "id"))
+            draft.publish()
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/data").count()
+    assert events.read(draft).count() == 200_000 and written < 3 * 200_000
+    assert len(draft.locations("events")) == 2 and len(store.superseded_folders()) == 8
+
+    one_match = spark.range(15, 16).toDF("match_id")
+    found = events.read(draft, ledger.Wanted(one_match))
+    assert len(found.collect()) == 100
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2_000
+    monkeypatch.setattr(ledger, "PUSHED_KEYS", 0)
+    assert rows_of(events.read(draft, ledger.Wanted(one_match))) == rows_of(found)
 
 
 def test_a_loop_keeps_only_its_last_two_tables(spark):

@@ -14,10 +14,10 @@ STATED = [name for name in QUERIES if name in STATEMENT_FILES]
 
 
 @pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
-def folder(request, data_root, awkward_dir, tmp_path_factory) -> str:
+def folder(request, awkward_dir, tmp_path_factory) -> str:
     if request.param == "empty":
         return write_folder(tmp_path_factory.mktemp("empty"))
-    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.01")
+    return awkward_dir if request.param == "awkward" else str(request.getfixturevalue("data_root") / "sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -43,5 +43,6 @@ def test_query_returns_what_its_sql_states(results, duck, name):
     assert_same_table(results[name].result(), duck.sql(statement(name)).to_arrow_table())
 
 
-def test_only_estimates_and_models_have_no_sql():
-    assert set(QUERIES) - set(STATED) == {name for name in QUERIES if name.startswith("approx_")} | set(AREAS["models"])
+def test_only_estimates_models_and_the_comparison_of_releases_have_no_sql():
+    estimates = {name for name in QUERIES if name.startswith("approx_")}
+    assert set(QUERIES) - set(STATED) == {*estimates, *AREAS["models"], "republish_and_report_changes"}

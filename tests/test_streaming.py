@@ -12,8 +12,7 @@ from creaseline.duckdb_sql import statement
 from creaseline.plans.layers import Archive
 from creaseline.queries import AREAS
 from creaseline.schemas import INPUT_TABLES
-from creaseline.sources import store
-from creaseline.sources.buckets import MatchBuckets
+from creaseline.sources import ledger
 from creaseline.sources.inputs import InputFolder
 from creaseline.sources.store import Draft
 from creaseline.streaming import sink
@@ -31,8 +30,7 @@ def arrive(spark, tmp_path):
     def run(table, *events):
         if events:
             add_feed_file(tmp_path, events)
-        table.start(InputFolder(spark, str(tmp_path)).stream("delivery_feed")).awaitTermination()
-        return table.read()
+        return table.follow(InputFolder(spark, str(tmp_path)).stream("delivery_feed"))
 
     return run
 
@@ -53,22 +51,22 @@ def test_arrival_order_batches_and_restarts_do_not_matter(spark, awkward_dir, tm
 
 
 def test_the_scoreboard_takes_back_corrected_and_struck_out_balls(outputs, arrive):
-    board = Scoreboard(outputs.live("scoreboard"), MatchBuckets(count=4, span=1))
+    board = Scoreboard(outputs.live("scoreboard"))
 
     def runs_after(*events):
         return dict(arrive(board, *events).select("match_id", "total_runs").collect())
 
     assert runs_after(event(1, ball(1, runs=6)), event(2, ball(2, runs=1))) == {1: 6, 2: 1}
-    quiet_match = board.store.current().locations("ledger", [2])
+    (first_batch,) = board.store.current().locations("ledger")
     assert runs_after(event(3, ball(1, runs=4), revision=2)) == {1: 4, 2: 1}
     assert runs_after(event(5, ball(1), revision=4, is_void=True)) == {2: 1}
     assert runs_after(event(4, ball(1, runs=3), revision=3)) == {2: 1}
     assert runs_after(event(6, ball(1, runs=2), revision=5)) == {1: 2, 2: 1}
-    assert board.store.current().locations("ledger", [2]) == quiet_match
+    assert first_batch in board.store.current().locations("ledger")
 
 
-def test_a_batch_leaves_the_other_matches_of_its_bucket_as_they_are(outputs, arrive):
-    board = Scoreboard(outputs.live("scoreboard"), MatchBuckets(count=1))
+def test_a_batch_leaves_the_other_matches_as_they_are(outputs, arrive):
+    board = Scoreboard(outputs.live("scoreboard"))
     arrive(board, event(1, ball(1, runs=6)), event(2, ball(2, runs=1)))
     later = arrive(board, event(3, ball(1, number=2, runs=4)))
     assert rows_of(later.select("match_id", "total_runs")) == [(1, 10), (2, 1)]
@@ -77,7 +75,7 @@ def test_a_batch_leaves_the_other_matches_of_its_bucket_as_they_are(outputs, arr
 def test_a_long_run_compacts_its_ledger_and_removes_only_its_own_old_folders(
     spark, outputs, arrive, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(store, "FOLDERS_PER_PART", 2)
+    monkeypatch.setattr(ledger, "FOLDERS_PER_TIER", 2)
     monkeypatch.setattr(sink, "RELEASES_KEPT", 1)
     arrive(Scoreboard(outputs.live("scoreboard")), event(1, ball(runs=1)))
     board = Scoreboard(outputs.live("scoreboard"))
@@ -88,10 +86,10 @@ def test_a_long_run_compacts_its_ledger_and_removes_only_its_own_old_folders(
         add_feed_file(tmp_path, [event(number, ball(number=number, runs=1))])
     board.start(InputFolder(spark, str(tmp_path)).stream("delivery_feed", maxFilesPerTrigger=1)).awaitTermination()
     assert board.read().first().total_runs == 4
-    assert len(board.store.current().locations("ledger")) == 2
+    assert len(board.store.current().locations("ledger")) == 1
     assert of_earlier_run < set(data.iterdir())
     left = sorted(folder.name.split("-")[0] for folder in set(data.iterdir()) - of_earlier_run)
-    assert left == ["by_match", "in_play", "ledger", "ledger"]
+    assert left == ["by_match", "changes", "ledger"]
 
 
 def test_season_leaders_take_back_struck_out_balls_and_notice_a_match_listed_late(spark, outputs, arrive, tmp_path):
@@ -105,9 +103,17 @@ def test_season_leaders_take_back_struck_out_balls_and_notice_a_match_listed_lat
     assert scorers_after(*[event(*numbered) for numbered in enumerate(opening)]) == [("A Ash", 4, 1), ("B Birch", 6, 1)]
     assert scorers_after(event(3, ball(1, number=2), revision=2, is_void=True)) == [("A Ash", 4, 1)]
     write_folder(tmp_path / "listing", raw_matches=[match(1), match(2)])
+    assert scorers_after() == [("A Ash", 5, 2)]
     assert scorers_after(event(4, ball(1, number=3, runs=2))) == [("A Ash", 7, 2)]
 
 
+def test_a_player_off_the_board_returns_when_a_leader_loses_runs(spark, outputs, arrive, tmp_path):
+    listing = InputFolder(spark, write_folder(tmp_path / "listing", raw_matches=[match(1), match(2)]))
+    leaders = SeasonLeaders(outputs.live("leaders"), listing, places=1)
+    arrive(leaders, event(1, ball(1, runs=6)), event(2, ball(2, runs=4, batter="B Birch")))
+    assert arrive(leaders, event(3, ball(1, runs=1), revision=2)).where("board = 'runs'").first().player == "B Birch"
+
+
 def test_a_late_event_joins_two_sessions_and_exactly_fifteen_minutes_is_no_break(outputs, arrive):
     sessions = PlaySessions(outputs.live("sessions"))
     apart = arrive(sessions, event(1, ball(), minute=0), event(2, ball(), minute=30), event(3, ball(), minute=45.5))
