@@ -86,7 +86,7 @@ class Summaries:
         return self
 
     def with_shared_team_totals(self) -> "Summaries":
-        """The same summaries, for a query that needs both `team_season_summary` and `team_batting`."""
+        """The same summaries, for a query that needs `team_season_summary` and the runs and balls of `team_batting`."""
         return self
 
     def tables(self) -> dict[str, DataFrame]:
@@ -226,7 +226,7 @@ class Archive(Summaries):
         """An archive whose totals by season and pair of teams are computed now, in one scan of the deliveries."""
         shared = Archive(self.spark, self.inputs)
         shared.rules = self.rules
-        sums = [F.sum(name).alias(name) for name in summaries.INNINGS_TOTALS]
+        sums = [F.sum(name).alias(name) for name in ("total_runs", "legal_balls", "bowler_wickets")]
         meetings = self.innings_summary.groupBy("season", "batting_team", "bowling_team").agg(*sums)
         shared.team_batting = materialize(meetings)
         shared.team_season_summary = summaries.team_season_summary(self.fixtures, shared.team_batting)
