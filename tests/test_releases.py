@@ -3,12 +3,15 @@
 import os
 from hashlib import sha256
 
+import duckdb
 import pytest
 
 from creaseline.cli import main
+from creaseline.duckdb_sql import statement
 from creaseline.jobs import queries, republish
 from creaseline.jobs.ingest import ingest_folder
 from creaseline.quality.report import Report, expect
+from creaseline.schemas import INPUT_TABLES
 from creaseline.sources.inputs import InputFolder
 from tests.records import ball, by_key, event, match, rows_of, source_file, update, write_folder
 
@@ -71,6 +74,35 @@ def test_the_next_release_lists_its_changes_and_is_published_only_if_sound(spark
     assert (outputs.results.current().number, outputs.database.current().number) == (1, 2)
 
 
+def _sound_summaries(files: dict[str, list[str]]) -> dict[tuple, dict]:
+    """The summary rows of the matches without faults by table and key, as DuckDB works them out."""
+    with duckdb.connect() as duck:
+        for table, paths in files.items():
+            duck.read_parquet(paths).create(table)
+        duck.sql(statement("quarantine_bad_matches")).create("faults")
+        duck.sql("DELETE FROM raw_matches WHERE id IN (SELECT match_id FROM faults)")
+        duck.sql("DELETE FROM raw_deliveries WHERE match_id IN (SELECT match_id FROM faults)")
+        return {
+            (table, *[row.get(paired.get(name)) for name in ("match_id", "inning", "season", "name")]): row
+            for table, paired in republish.PAIRED_BY.items()
+            for row in duck.sql(statement(table)).to_arrow_table().to_pylist()
+        }
+
+
+def test_the_changes_are_those_between_both_releases_as_sql_builds_them(spark, data_root, tmp_path, outputs):
+    folder = data_root / "sf0.01"
+    changes = queries.republish_and_report_changes(spark, str(folder), str(tmp_path / "output")).collect()
+    files, snapshot = {name: [f"{folder}/{name}.parquet"] for name in INPUT_TABLES}, outputs.snapshot.current()
+    corrected = {name: [f"{part}/*.parquet" for part in snapshot.locations(name)] for name in snapshot.tables}
+    old, new = _sound_summaries(files), _sound_summaries(files | corrected)
+    expected = {key: ("added" if key in new else "removed", []) for key in old.keys() ^ new.keys()}
+    for key in old.keys() & new.keys():
+        if differing := sorted(name for name in old[key] if old[key][name] != new[key][name]):
+            expected[key] = ("changed", differing)
+    assert len(changes) == len(expected) and {row[:5]: row[5:] for row in changes} == expected
+    assert outputs.database.current().number == 2
+
+
 def test_fingerprints_ignore_row_order_and_name_the_matches_that_differ(spark, tmp_path, outputs):
     def status(balls: list[dict], *options: str) -> int:
         folder = write_folder(tmp_path / "raw", raw_deliveries=balls)
