@@ -84,7 +84,7 @@ class Mixture:
         return prioritized.withColumn("band", F.floor(F.col("priority") * F.sqrt("documents") / 16))
 
     def _with_sources(self, sources: DataFrame, table: LoopTable) -> "Mixture":
-        return replace(self, sources=table.write(sources.coalesce(1 + self.source_count // SOURCES_PER_FILE)))
+        return replace(self, sources=table.write(sources.repartition(1 + self.source_count // SOURCES_PER_FILE)))
 
     def _balanced(self, histogram: DataFrame) -> "Mixture":
         """Solve the dual. Sources share no document, so its Hessian is diagonal and a step is one aggregation."""
