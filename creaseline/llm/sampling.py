@@ -20,8 +20,9 @@ def uniform(*columns: Column | str) -> Column:
 def balanced_sample(rows: DataFrame, labels: Sequence[str], max_rows: int, max_bytes: int) -> DataFrame:
     """Different whole texts for fitting a classifier: `text`, the labels, and the `weight` of texts each stands for.
 
-    Every combination of labels gets an equal share of `max_rows` and of `max_bytes`. Its last text may overrun the
-    bytes. Copies count once, and the choice depends only on texts and labels.
+    Every combination of labels gets an equal share of `max_rows` and of `max_bytes`. A text that would crowd out
+    the others comes last, and overruns the bytes only if it is the only one taken. Copies count once, and the choice
+    depends only on texts and labels.
     """
     rows = rows.select("text", *labels, uniform("text").alias("_draw"))
     strata = materialize(rows.groupBy(*labels).agg(F.approx_count_distinct("_draw").alias("_texts")))
@@ -32,9 +33,10 @@ def balanced_sample(rows: DataFrame, labels: Sequence[str], max_rows: int, max_b
 
     is_drawn = F.col("_draw") * F.col("_texts") < OVERDRAW * quota
     drawn = attach(rows, F.broadcast(strata), labels).where(is_drawn).distinct()
-    stratum, size = Window.partitionBy(*labels), F.octet_length("text")
-    in_turn = stratum.orderBy("_draw")
-    fits = (F.count("*").over(in_turn) <= quota) & (F.sum(size).over(in_turn) - size < max_bytes / count)
+    stratum, size, room = Window.partitionBy(*labels), F.octet_length("text"), max_bytes / count
+    in_turn = stratum.orderBy(size > room / 4, "_draw")
+    taken = F.count("*").over(in_turn)
+    fits = (taken == 1) | (taken <= quota) & (F.sum(size).over(in_turn) <= room)
     chosen = drawn.withColumn("_fits", fits).where("_fits")
     weight = F.greatest(F.col("_texts") / F.count("*").over(stratum), F.lit(1.0))
     return chosen.select("text", *labels, weight.alias("weight"))

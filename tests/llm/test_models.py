@@ -102,6 +102,12 @@ def test_a_sample_is_bounded_and_not_flooded_by_copies_or_a_common_label(spark):
     assert sample.weight.sum() == pytest.approx(1000, rel=0.15)
 
 
+def test_a_huge_text_is_sampled_only_if_its_label_has_no_other(spark):
+    rows = [*[(at, prose(at, 5), "aa") for at in range(20)], (20, "x" * 9000, "aa"), (21, "y" * 9000, "bb")]
+    sample = balanced_sample(documents(spark, rows), ["lang"], 100, 4000)
+    assert rows_of(sample.groupBy("lang").count()) == [("aa", 20), ("bb", 1)]
+
+
 def test_the_chain_finds_its_categories_in_new_texts_and_feeds_them_forward(spark):
     # The abusive words are made up for the test.
     rng, insults, rows = random.Random(3), [f"{letter}{letter}grot" for letter in "bcdfghjpqv"], []
