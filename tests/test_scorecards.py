@@ -51,5 +51,5 @@ def test_an_all_rounder_has_one_squad_row_and_plays_each_match_once(spark, tmp_p
         team_aliases=aliases({"Old Owls": "Owls"}),
     )
     assert rows_of(QUERIES["team_squads"](spark, folder)) == [
-        ("2014", "Foxes", "F Fir", 1, 0, 0, 1, 4, 0), ("2014", "Owls", "A Ash", 1, 4, 1, 1, 1, 0),
+        ("2014", "Foxes", "F Fir", 1, 0, 0, 1, 4, 0, 0), ("2014", "Owls", "A Ash", 1, 4, 1, 1, 1, 0, 0),
     ]
