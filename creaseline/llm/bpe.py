@@ -5,7 +5,7 @@ that are tokens already. The others become linked lists of bytes, merged in orde
 n log n steps even for a pre-token of a million bytes.
 
 Ids are packed as little-endian unsigned 32-bit integers, the form in which training jobs map them into memory.
-Letters and digits are those of the installed `regex` package, which may know characters newer than tiktoken does.
+Letters and digits are those of Unicode 16, as in tiktoken, although the `regex` package knows later ones.
 """
 
 from collections.abc import Mapping
@@ -24,6 +24,19 @@ from creaseline.llm.batches import as_binaries, contents_of, map_chunks, run_sum
 from creaseline.llm.perfect_hash import PerfectHash
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that were added after Unicode 16. Texts are split as if these were still unassigned.
+LATER_CHARACTERS = (
+    "[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢꟱꭬-꭭"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+NEVER_ASSIGNED = "￿"
 ID_BYTES = 4
 ENCODED_AT_ONCE = 512 << 10
 NOTHING = -1
@@ -79,7 +92,8 @@ class BytePairCodec:
 
     def encode_chunk(self, texts: pa.Array) -> pa.Array:
         """What `encode` computes, for an array of texts."""
-        split = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        has_later = pc.match_substring_regex(texts, LATER_CHARACTERS)
+        split = list(map(self._pre_tokens, texts.to_pylist(), has_later.to_pylist()))
         occurrences = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         pieces = occurrences.dictionary
 
@@ -97,6 +111,12 @@ class BytePairCodec:
             raise ValueError("Some ids are not in the vocabulary")
         return _concatenated(tokens, lengths)
 
+    def _pre_tokens(self, text: str, has_later_characters: bool) -> list[str]:
+        if not has_later_characters:
+            return self._pattern.findall(text, concurrent=False)
+        masked = regex.sub(LATER_CHARACTERS, NEVER_ASSIGNED, text)
+        return [text[found.start() : found.end()] for found in self._pattern.finditer(masked)]
+
     def _remember(self, piece: bytes) -> bytes:
         ids = self._merge(piece)
         packed = pack(f"<{len(ids)}I", *ids)

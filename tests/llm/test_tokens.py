@@ -1,6 +1,10 @@
+import sys
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -29,7 +33,7 @@ def test_a_perfect_hash_uses_every_slot_once(keys):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aest' \n1"), min_size=1))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text("aest' \n1"), min_size=1))
 def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(coders, texts):
     codec, expected = coders
     packed = codec.encode_chunk(pa.array(texts))
@@ -37,6 +41,15 @@ def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(coders, texts):
     assert codec.decode_chunk(packed).to_pylist() == [text.encode() for text in texts]
 
 
+def test_the_newest_letters_and_digits_are_split_as_tiktoken_splits_them(coders):
+    codec, expected = coders
+    unknown = "".join(each for each in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(each) == "Cn")
+    # An apostrophe opens a contraction after a letter or digit, but joins any other sign before it.
+    texts = [f"{character}'s" for character in regex.findall(r"[\p{L}\p{N}]", unknown)] + ["it's"]
+    packed = codec.encode_chunk(pa.array(texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed.to_pylist()] == [*map(expected, texts)]
+
+
 def test_odd_texts_are_encoded_and_decoded_as_columns(spark, coders):
     codec, expected = coders
     texts = [text or "" for text in ODD_TEXTS]
