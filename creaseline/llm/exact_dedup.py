@@ -160,11 +160,30 @@ class CopyFinder:
         scratch.discard()
 
 
+def folder_behind(docs: DataFrame) -> str | None:
+    """The folder of Parquet files that a frame reads whole and unchanged, if there is one."""
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        return None
+    paths = set(docs.inputFiles())
+    folders = {unquote(path.rpartition("/")[0]) for path in paths}
+    if len(folders) != 1 or not all(path.endswith(".parquet") for path in paths):
+        return None
+    folder = folders.pop()
+    reader = docs.sparkSession.read.option("recursiveFileLookup", True)
+    if set(reader.schema(docs.schema).parquet(_literal(folder)).inputFiles()) != paths:
+        return None
+    return folder if docs.sparkSession.read.parquet(_literal(folder)).dtypes == docs.dtypes else None
+
+
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """One row of each group of equal texts, with all its columns. The frame is first stored, to give its rows places;
-    for a table that is stored already, use `CopyFinder` on its path."""
-    table = new_work_folder(docs.sparkSession, "documents")
-    # Other columns are stored under neutral names, so that none can hide the one that tells a row's place.
-    names = [name if name in ("doc_id", "text") else f"column_{at}" for at, name in enumerate(docs.columns)]
-    docs.toDF(*names).write.parquet(table)
+    """One row of each group of equal texts, with all its columns.
+
+    A frame that just reads a Parquet folder is followed where it lies. Any other is first stored, to give its rows
+    places, and so is one with a column that would hide the places.
+    """
+    table = None if "_metadata" in map(str.lower, docs.columns) else folder_behind(docs)
+    if table is None:
+        table = new_work_folder(docs.sparkSession, "documents")
+        names = [name if name in ("doc_id", "text") else f"column_{at}" for at, name in enumerate(docs.columns)]
+        docs.toDF(*names).write.parquet(table)
     return CopyFinder(docs.sparkSession, table).catch_up().kept_rows().toDF(*docs.columns)

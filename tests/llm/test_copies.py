@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from creaseline.llm import simhash
-from creaseline.llm.exact_dedup import CopyFinder
+from creaseline.llm.exact_dedup import CopyFinder, drop_exact_copies, folder_behind
 from creaseline.llm.minhash import MinHash, as_hex
 from creaseline.sources.files import OwnFolder
 from tests.llm import brute_force
@@ -75,6 +75,24 @@ def test_exact_copies_are_found_across_restarts_even_when_digests_collide(spark,
     assert list((tmp_path / "state/progress/state/state").rglob("*.changelog"))
 
 
+def test_only_a_whole_and_unchanged_folder_is_followed_where_it_lies(spark, tmp_path):
+    add_file(tmp_path / "some docs", [(1, "a b"), (2, "ab")])
+    folder = add_file(tmp_path / "some docs", [(3, "c")])
+    docs = spark.read.parquet(folder)
+    kept = drop_exact_copies(docs)
+    assert rows_of(kept.select("doc_id")) == [(1,), (3,)] and set(kept.inputFiles()) == set(docs.inputFiles())
+
+    others = [
+        docs.where("doc_id > 1"),
+        docs.withColumn("text", F.upper("text")),
+        docs.union(docs),
+        spark.read.parquet(f"{folder}/0.parquet"),
+        spark.read.schema("text string, doc_id bigint").parquet(folder),
+        documents(spark, [(1, "a")]),
+    ]
+    assert [folder_behind(other) for other in others] == [None] * len(others)
+
+
 def test_a_replayed_batch_counts_once_and_one_of_repeated_rows_stays(spark, tmp_path, monkeypatch):
     def crash(_):
         raise OSError("a failure made up for the test")
