@@ -1,9 +1,12 @@
-"""Queries against values worked out by hand for one tiny league, independently of their SQL."""
+"""Queries against values worked out by hand for three tiny leagues, independently of their SQL."""
+
+from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
 import pytest
 
 from creaseline.queries import QUERIES
-from tests.records import aliases, ball, match, rows_of, wicket, write_folder
+from tests.records import aliases, ball, match, rows_of, source_file, wicket, write_folder
 
 CHASE = {"inning": 2, "batting_team": "Foxes", "bowling_team": "Owls", "batter": "F Fir", "bowler": "B Birch"}
 LEAGUE = {
@@ -24,6 +27,10 @@ LEAGUE = {
         ball(9, runs=-1, total_runs=6),
     ],
 }
+SUMMARY_ROWS = [
+    ("batting_summary", 4), ("bowling_summary", 3), ("innings_summary", 4), ("match_summary", 3),
+    ("team_season_summary", 4),
+]
 # For each query: which rows and columns are compared, and what they must be.
 EXPECTED = {
     "batting_career": ("true", "*", [
@@ -80,18 +87,236 @@ EXPECTED = {
         (1, "C Cedar", 3, 6, 2, False, None, None, None), (1, "F Fir", 1, 12, 4, None, None, 2, 0),
         (2, "B Birch", 1, 0, 6, None, None, 0, 1), (2, "F Fir", 1, 0, 6, False, None, None, None),
     ]),
+    "check_match_rules": ("status != 'PASS'", "check_name issue_count", [
+        ("margin_misplaced", 1), ("padded_seasons", 1), ("season_date_mismatch", 1), ("tie_super_over", 1),
+    ]),
+    "check_chase_targets": ("true", "*", [(1, "2013", 15.0, 14, 0.0, True)]),
+    "check_result_margins": ("true", "*", [(1, 14, 0, 0, "runs", 10.0, "runs", 14, False)]),
+    "summary_constraint_violations": ("violating_rows > 0", "*", [
+        ("innings_summary", name, 1) for name in ("match_exists", "ranges", "runs_add_up")
+    ]),
+    "reconcile_raw_and_clean": ("difference != 0 OR measure IN ('total_runs', 'null_extras_type')", "*", [
+        ("null_extras_type", 11, 11, 0, "PASS"), ("team_labels", 3, 2, -1, "PASS"), ("total_runs", 21, 21, 0, "PASS"),
+    ]),
+    "team_matches_played": ("true", "place team matches_played ties", [(1, "Foxes", 3, 1), (2, "Owls", 3, 1)]),
+    "team_season_performance": ("team = 'Foxes'", "*", [
+        ("2013", "Foxes", 1, 0, 1, 0, 0, 0.0, 0, 14, 2), ("2014", "Foxes", 2, 1, 0, 1, 0, 100.0, 0, 1, 0),
+    ]),
+    "bowling_leaderboards": ("true", "board place bowler economy_rate", [
+        ("legal_balls", 1, "B Birch", 0.0), ("legal_balls", 2, "F Fir", 15.6),
+        ("wickets", 1, "F Fir", 15.6), ("wickets", 2, "B Birch", 0.0),
+    ]),
+    "most_legal_balls_bowled": ("true", "place bowler legal_balls", [(1, "B Birch", 6), (2, "F Fir", 5)]),
+    "top_wicket_takers_by_season": ("true", "*", [
+        ("2013", 1, "F Fir", 2, 4, 18.0), ("2013", 2, "B Birch", 0, 6, 0.0), ("2014", 1, "F Fir", 0, 1, 6.0),
+    ]),
+    "top_run_scorers_by_season": ("runs > 0", "season batter runs", [
+        ("2013", "A Ash", 4), ("2013", "C Cedar", 6), ("2014", "A Ash", 1),
+    ]),
+    "top_batter_each_season": ("true", "*", [("2013", "C Cedar", 6, 300.0), ("2014", "A Ash", 1, 100.0)]),
+    "most_fours": ("place = 1", "batter fours", [("A Ash", 1)]),
+    "overall_toss_winner_match_win_rate": ("true", "*", [(2, 1, 50.0)]),
+    "toss_relationship_by_season": ("true", "*", [("2013", 1, 1, 100.0), ("2014", 1, 0, 0.0)]),
+    "team_rank_within_season": ("team = 'Owls'", "season season_team_rank", [("2013", 1), ("2014", 2)]),
+    "batter_rank_within_season": ("batter = 'A Ash'", "season season_run_rank", [("2013", 2), ("2014", 1)]),
+    "bowler_rank_within_season": ("wickets = 0", "bowler season_wicket_rank", [("B Birch", 2), ("F Fir", 1)]),
+    "team_vs_season_average": ("team = 'Owls'", "*", [
+        ("2013", "Owls", 1, 100.0, 50.0, 50.0, "Above season average"),
+        ("2014", "Owls", 0, 0.0, 50.0, -50.0, "Below season average"),
+    ]),
+    "team_wins_year_over_year": ("team = 'Owls'", "*", [("2013", "Owls", 1, None, None), ("2014", "Owls", 0, 1, -1)]),
+    "table_row_counts": ("true", "*", SUMMARY_ROWS),
+    "summary_table_shapes": ("true", "table_name row_count", SUMMARY_ROWS),
+    "reconciliation_totals": ("true", "*", [(3, 21, 10, 4, 12, 2)]),
+    "batter_bowler_matchups": ("true", "*", [
+        ("A Ash", "F Fir", 3, 5, 4, 1, 2, 2, 80.0), ("C Cedar", "F Fir", 1, 2, 6, 1, 0, 0, 300.0),
+        ("F Fir", "B Birch", 1, 6, 0, 0, 6, 0, 0.0),
+    ]),
+    "venue_scoring_profile": ("true", "*", [("North Oval", 3, 2, 50.0, 1, 14.0, 14.0, 14)]),
+    "profile_columns": ("column_name IN ('non_striker', 'target_runs')", "*", [
+        ("raw_deliveries", "non_striker", "string", 8, 6, 600 / 14, 1),
+        ("raw_matches", "target_runs", "double", 1, 2, 200 / 3, 1),
+    ]),
+    "missing_values": ("true", "column_name missing_rows", [
+        ("dismissal_kind", 10), ("extras_type", 11), ("fielder", 14), ("method", 3), ("non_striker", 6),
+        ("player_dismissed", 10), ("target_runs", 2),
+    ]),
+    "describe_measures": ("measure = 'ball'", "value_count mean minimum p25 p50 p75 maximum", [
+        (14, 37 / 14, 1.0, 1.0, 2.5, 3.75, 6.0),
+    ]),
+    "margin_histogram": ("matches > 0", "*", [("runs", 11, 10.0, 10.05, 1), ("wickets", 11, 10.0, 10.05, 1)]),
+    "dataset_overview": ("amount > 0", "*", [
+        ("matches", 3), ("ties", 1), ("seasons", 2), ("teams", 3), ("batters", 3), ("bowlers", 2), ("non_strikers", 1),
+        ("dismissed_players", 2), ("award_winners", 1), ("players", 4), ("deliveries", 14), ("total_runs", 21),
+        ("batter_runs", 10), ("extras", 4), ("fours", 1), ("sixes", 1), ("non_wicket_without_player", 10),
+    ]),
+    "label_frequencies": ("field_name = 'dismissal_kind'", "label row_count share_percent place", [
+        ("bowled", 2, 50.0, 1), ("retired hurt", 1, 25.0, 2), ("run out", 1, 25.0, 3),
+    ]),
+    "season_calendar": ("true", "season_raw season_start_year matches observed_years season_order", [
+        (" 2013", 2013, 1, [2014], 1), ("2014", 2014, 2, [2014], 2),
+    ]),
+    "raw_team_records": ("true", "*", [
+        ("Foxes", 3, 2, 1, 1, 200 / 3, 0, 2), ("Old Owls", 1, 0, 0, 1, 0.0, 0, 0), ("Owls", 2, 1, 2, 1, 50.0, 21, 0),
+    ]),
+    "extras_dismissal_crosstab": ("true", "extras_type dismissal_kind is_legal_delivery row_count", [
+        (None, None, True, 8), (None, "bowled", True, 2), (None, "retired hurt", True, 1),
+        ("byes", "run out", True, 1), ("noballs", None, False, 1), ("wides", None, False, 1),
+    ]),
+    "aligned_leaderboards": ("true", "*", [
+        ("A Ash", 4, 1, 0, None, 3), ("C Cedar", 6, 0, 1, None, None), ("F Fir", 0, 0, 0, 2, None),
+    ]),
+    "exploration_findings": ("true", "*", [
+        ("busiest_season", "2014", 2.0), ("busiest_venue", "North Oval", 3.0), ("most_wins", "Foxes", 2.0),
+        ("best_win_percentage", "Foxes", 200 / 3), ("most_awards", "A Ash", 3.0), ("most_runs", "C Cedar", 6.0),
+        ("most_wickets", "F Fir", 2.0),
+    ]),
+    "dashboard_rankings": ("selection = 'All' AND place < 3", "sheet place name amount", [
+        ("top_batters", 1, "C Cedar", 6), ("top_batters", 2, "A Ash", 5), ("top_bowlers", 1, "F Fir", 2),
+        ("top_bowlers", 2, "B Birch", 0), ("wins_by_team", 1, "Foxes", 2), ("wins_by_team", 2, "Owls", 1),
+    ]),
+    "match_context_totals": ("filters = 'none' OR filters = 'season+team' AND team = 'Owls'", "*", [
+        ("none", "All", "All", "All", "All", 3, 1, 1, 1, 0, 15, 2, 50.0),
+        ("season+team", "2013", "Owls", "All", "All", 1, 1, 0, 0, 0, 14, 2, 100.0),
+        ("season+team", "2014", "Owls", "All", "All", 2, 0, 1, 1, 0, 1, 0, 0.0),
+    ]),
+    "toss_outcome_split": ("selection != '2013'", "*", [
+        ("2014", "bat", "did not win", 1, 1, 100.0),
+        ("All", "bat", "also won", 1, 2, 50.0), ("All", "bat", "did not win", 1, 2, 50.0),
+    ]),
+    "match_mix_by_selection": ("selection = '2014'", "label matches share_percent", [
+        ("League", 2, 100.0), ("bat", 2, 100.0), ("tie", 1, 50.0), ("wickets", 1, 50.0),
+    ]),
+    "team_rates_by_selection": ("team = 'All' AND season != '2014'", "*", [
+        ("overall", "All", "All", 6, 2, 15, 2, 50.0, 50.0, 50.0, 2.5, 1 / 3, 10.5),
+        ("season", "2013", "All", 2, 1, 14, 2, 50.0, 50.0, 100.0, 7.0, 1.0, 8.4),
+    ]),
+    "team_metric_ranking": ("selection = 'All' AND team = 'Owls'", "metric metric_value metric_rank", [
+        ("Runs Scored", 15.0, 1), ("Wickets Taken", 0.0, 2), ("Win %", 50.0, 1), ("Wins", 1.0, 1),
+    ]),
+    "team_charts_by_selection": ("selection != '2013' AND team = 'Owls'", "chart place attempts successes", [
+        ("toss_to_match_win_percentage", 1, 1, 0), ("toss_win_percentage", 2, 2, 1), ("win_percentage", 2, 1, 0),
+    ]),
+    "player_kpi_cards": ("selection != '2013'", "*", [
+        ("2014", 1, 100.0, "A Ash", "A Ash", 0, 6.0, "F Fir", "F Fir"),
+        ("All", 11, 1100 / 12, "C Cedar", "C Cedar", 2, 78 / 11, "F Fir", "B Birch"),
+    ]),
+    "batter_details_by_selection": ("batter = 'A Ash'", "selection runs strike_rate", [
+        ("2013", 4, 400 / 3), ("2014", 1, 100.0), ("All", 5, 125.0),
+    ]),
+    "bowler_details_by_selection": ("bowler = 'F Fir'", "selection wickets economy_rate", [
+        ("2013", 2, 18.0), ("2014", 0, 6.0), ("All", 2, 15.6),
+    ]),
 }
 
+# Owls and Foxes reach the minimum samples exactly; Hares, Moles and Short are one below. Sixteen batters tie.
+LONG_LEAGUE = {
+    "raw_matches": [
+        *[match(at, winner="Owls" if at < 20 else "Foxes") for at in range(25)],
+        *[match(at, winner="Owls" if at < 35 else "Foxes", toss_winner="Foxes") for at in range(25, 50)],
+        *[match(at, team1="Hares", team2="Moles", winner="Hares", toss_winner=None) for at in range(50, 99)],
+    ],
+    "raw_deliveries": [
+        *[ball(runs=2)] * 1100,
+        *[ball(**wicket("bowled"))] * 100,
+        *[ball(batter="C Cedar", bowler="Short")] * 1199,
+        *[ball(batter=None, bowler=None)] * 601,
+        *[ball(runs=6, **CHASE | {"batter": f"P{at:02}"}) for at in range(1, 17)],
+    ],
+}
+AT_THE_LIMITS = {
+    "team_leaderboards": ("place = 1", "board team", [
+        ("matches_played", "Foxes"), ("total_wins", "Hares"), ("win_percentage", "Owls"),
+    ]),
+    "qualified_teams_by_win_percentage": ("true", "place team win_percentage", [(1, "Owls", 60.0), (2, "Foxes", 40.0)]),
+    "qualified_team_toss_win_percentage": ("true", "place team toss_wins", [(1, "Foxes", 25), (2, "Owls", 25)]),
+    "qualified_team_toss_to_match_win_percentage": ("true", "place toss_match_wins", [(1, 20), (2, 15)]),
+    "team_toss_leaderboards": ("place = 1", "*", [
+        ("toss_to_match_win", 1, "Owls", 25, 20, 80.0), ("toss_win", 1, "Foxes", 50, 25, 50.0),
+    ]),
+    "team_toss_win_rate_difference": ("true", "*", [
+        ("Foxes", 25, 15, 60.0, 25, 5, 20.0, 40.0, 1), ("Owls", 25, 20, 80.0, 25, 10, 40.0, 40.0, 2),
+    ]),
+    "team_scoring_rates": ("true", "team legal_balls scoring_rate", [("Owls", 3000, 4.4)]),
+    "strongest_team_profiles": ("true", "*", [
+        ("Owls", 1, 50, 30, 50, 60.0, 0, 4.4, 1, 1, 2, 2, 1.5, 1),
+        ("Foxes", 1, 50, 20, 50, 40.0, 100, 36.0, 2, 2, 1, 1, 1.5, 2),
+    ]),
+    "qualified_economy_leaders": ("true", "bowler economy_rate", [("F Fir", 11.0)]),
+    "high_wicket_good_economy_bowlers": ("true", "bowler wickets", [("F Fir", 100)]),
+    "strongest_bowling_profiles": ("true", "place bowler legal_balls", [(1, "F Fir", 1200)]),
+    "qualified_strike_rate_leaders": ("true", "place batter strike_rate", [(1, "A Ash", 183.33), (2, "C Cedar", 0.0)]),
+    "qualified_batting_average_leaders": ("true", "batter batting_average", [("A Ash", 22.0)]),
+    "high_volume_fast_batters": ("true", "batter runs strike_rate", [("A Ash", 2200, 183.33)]),
+    "most_sixes": ("place > 13", "place batter", [(14, "P14"), (15, "P15")]),
+}
+
+# Chained aliases, misspelt names and undocumented labels, all made up for the test.
+DIGEST = sha256("é\n".encode()).hexdigest()
+MESSY_LEAGUE = {
+    "team_aliases": aliases({"Older Owls": "Old Owls", "Old Owls": "Owls"}),
+    "venue_aliases": aliases({"The Ring": "North Oval"}),
+    "venue_cities": [{"venue": "North Oval", "city": "Northby"}],
+    "allowed_labels": [{"field_name": "toss_decision", "allowed_label": label} for label in ("bat", "field")],
+    "raw_matches": [
+        match(1, team1="Older Owls", venue="The Ring", city=None, super_over="Y"),
+        match(2, city="Southby", toss_decision="Bat", super_over="Y"),
+        match(3, venue="north-oval, East", city=None, umpire1=" ", player_of_match="a. ash", super_over="y"),
+    ],
+    "raw_deliveries": [ball(runs=1), *[ball(runs=4, inning=3)] * 2, ball(runs=2, inning=4)],
+    "source_files": [
+        source_file(1, "matches", "é\n", DIGEST.upper()),
+        source_file(2, "matches", "é\r\n", DIGEST),
+        source_file(3, "matches", ""),
+    ],
+}
+AMONG_MESSY_LABELS = {
+    "check_label_domains": ("status != 'PASS'", "column_name blank_rows unknown_rows unknown_labels unseen_labels", [
+        ("toss_decision", 0, 1, ["Bat"], ["field"]), ("umpire1", 1, 0, [], []),
+    ]),
+    "check_standard_labels": ("status != 'PASS'", "*", [
+        ("former_team_labels", 1, "FAIL"), ("missing_cities", 1, "FAIL"), ("venues_in_many_cities", 1, "WARN"),
+    ]),
+    "venues_in_many_cities": ("true", "*", [("North Oval", 2, ["Northby", "Southby"], 2)]),
+    "alias_impact": ("true", "*", [
+        ("team", "Older Owls", "Old Owls", 1, True), ("team", "Old Owls", "Owls", 0, False),
+        ("venue", "The Ring", "North Oval", 1, True), ("city_fill", "North Oval", "Northby", 1, True),
+    ]),
+    "player_name_variants": ("true", "*", [("A Ash", "aash", 6, 2, "A Ash"), ("a. ash", "aash", 1, 2, "A Ash")]),
+    "venue_alias_groups": ("true", "*", [
+        (venue, "North Oval", 3, 1, 3) for venue in ("North Oval", "The Ring", "north-oval, East")
+    ]),
+    "super_over_matches": ("true", "id super_over_innings super_over_runs", [(1, 2, 10), (2, 0, 0)]),
+    "verify_file_hashes": ("true", "file_id size_bytes status", [(1, 3, "PASS"), (2, 4, "FAIL"), (3, 0, "WARN")]),
+}
+CASES = [(LEAGUE, EXPECTED), (LONG_LEAGUE, AT_THE_LIMITS), (MESSY_LEAGUE, AMONG_MESSY_LABELS)]
+STATED_ROWS = {name: rows for _, expected in CASES for name, (_, _, rows) in expected.items()}
+
 
 @pytest.fixture(scope="module")
-def league(tmp_path_factory) -> str:
-    return write_folder(tmp_path_factory.mktemp("league"), **LEAGUE)
+def results(request, spark, tmp_path_factory):
+    """The compared rows of the selected queries, already under way."""
+
+    def compared(name: str, folder: str, condition: str, shown: str) -> list[tuple]:
+        return rows_of(QUERIES[name](spark, folder).where(condition).select(*shown.split()))
+
+    tests = [item for item in request.session.items if item.module is request.module and "results" in item.fixturenames]
+    selected, pool, running = {item.callspec.params["name"] for item in tests}, ThreadPoolExecutor(5), {}
+    for tables, expected in CASES:
+        folder = write_folder(tmp_path_factory.mktemp("league"), **tables)
+        for name in filter(selected.__contains__, expected):
+            running[name] = pool.submit(compared, name, folder, *expected[name][:2])
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+def _spelled_out(rows: list[tuple]) -> list[str]:
+    return sorted(repr([round(cell, 9) if isinstance(cell, float) else cell for cell in row]) for row in rows)
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_query_gives_the_values_worked_out_by_hand(spark, league, name):
-    condition, shown, rows = EXPECTED[name]
-    assert rows_of(QUERIES[name](spark, league).where(condition).select(*shown.split())) == rows
+@pytest.mark.parametrize("name", STATED_ROWS)
+def test_query_gives_the_values_worked_out_by_hand(results, name):
+    assert _spelled_out(results[name].result()) == _spelled_out(STATED_ROWS[name])
 
 
 def test_a_season_has_minimums_of_its_own_and_an_exact_half_rounds_up(spark, tmp_path):
