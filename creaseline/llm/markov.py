@@ -2,6 +2,9 @@
 
 The scaling is that of Rabiner, "A Tutorial on Hidden Markov Models" (1989): every step is divided by its own total, so
 nothing underflows however long a sequence is, and the totals multiply to the exact weight of all paths.
+
+A few long sequences would go on alone, one item a step, long after the others have ended. So they are cut into pieces
+that advance side by side. The product of each piece's matrices carries the exact state probabilities over the cuts.
 """
 
 from itertools import pairwise
@@ -10,12 +13,35 @@ import numpy as np
 
 from creaseline.llm.batches import offsets_of, owners_of, run_sums
 
+SHORTEST_CUT = 256
+# The fixed cost of one step is about that of the arithmetic on so many numbers.
+NUMBERS_PER_STEP = 2048
+
+
+def _piece_length(lengths: np.ndarray, states: int) -> int:
+    """The step from which so few sequences go on that a matrix for each of their items is cheaper than stepping."""
+    uncut = np.sort(lengths)[::-1][NUMBERS_PER_STEP // states**2 :]
+    return int(uncut.max(initial=SHORTEST_CUT))
+
+
+def _products(
+    symbols: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, transitions: np.ndarray, emissions: np.ndarray
+) -> np.ndarray:
+    """For each piece, up to a factor, the weight of all paths from each state of its first item to each of its last."""
+    products = np.eye(len(transitions))[:, :, None] * emissions[symbols[firsts]].T
+    for step in range(1, sizes.max(initial=0)):
+        moved = transitions.T @ products
+        moved *= emissions.take(symbols.take(firsts + step, mode="clip"), axis=0).T
+        np.divide(moved, moved.sum(axis=(0, 1)), out=products, where=step < sizes)
+    return products.transpose(2, 0, 1)
+
 
 class Trellis:
     """The forward pass over consecutive sequences of symbols, of the given lengths.
 
     `start[i]`, `transitions[i, j]` and `emissions[symbol, i]` are positive weights; they need not add up to one.
-    Items are laid out step by step, longest sequence first, so one matrix product advances all sequences together.
+    Items are laid out step by step, longest piece first, so one matrix product advances all pieces together.
+    `piece_length` changes only the speed, and is chosen from the lengths by default.
     """
 
     def __init__(
@@ -25,25 +51,54 @@ class Trellis:
         start: np.ndarray,
         transitions: np.ndarray,
         emissions: np.ndarray,
+        piece_length: int | None = None,
     ):
         self._lengths, self._transitions = lengths, transitions
-        bounds = offsets_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
-        lane, owners = np.argsort(np.argsort(-lengths, kind="stable")), owners_of(lengths)
-        self._places = bounds[np.arange(len(symbols)) - offsets_of(lengths)[owners]] + lane[owners]
+        piece_length = piece_length or _piece_length(lengths, len(start))
+        counts = -(-lengths // piece_length)
+        sequences = owners_of(counts)
+        passed = (np.arange(len(sequences)) - offsets_of(counts)[sequences]) * piece_length
+        sizes = (lengths[sequences] - passed).clip(max=piece_length)
+        firsts, cut = offsets_of(sizes), np.flatnonzero(counts[sequences] > 1)
+        self._products = dict(zip(cut.tolist(), _products(symbols, firsts[cut], sizes[cut], transitions, emissions)))
+        self._continuing = np.flatnonzero(passed).tolist()
+
+        bounds = offsets_of(len(sizes) - np.cumsum(np.bincount(sizes))[:-1])
+        self._by_size, pieces = np.argsort(-sizes, kind="stable"), owners_of(sizes)
+        self._places = bounds[np.arange(len(symbols)) - firsts[pieces]] + np.argsort(self._by_size)[pieces]
         self._bounds = bounds.tolist()
 
         arranged = np.empty(len(symbols), np.intp)
         arranged[self._places] = symbols
         self._emitted = emissions.take(arranged, axis=0)
         self._alpha, self._totals = np.empty_like(self._emitted), np.empty((len(symbols), 1))
-        self._forward(start)
+        self._alpha_before, entering = self._forward_over_cuts(start)
+        self._forward(entering[self._by_size])
+
+    def _forward_over_cuts(self, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each piece, the forward probabilities of the item before it, if any, and the weights it starts with."""
+        entering = np.tile(start.astype(float), (len(self._by_size), 1))
+        before = np.zeros_like(entering)
+        for piece in self._continuing:
+            reached = entering[piece - 1] @ self._products[piece - 1]
+            before[piece] = reached / reached.sum()
+            entering[piece] = before[piece] @ self._transitions
+        return before, entering
+
+    def _backward_over_cuts(self) -> np.ndarray:
+        """For each piece, the scaled backward weights of its last item."""
+        betas = np.ones_like(self._alpha_before)
+        for piece in reversed(self._continuing):
+            ahead = self._transitions @ (self._products[piece] @ betas[piece])
+            betas[piece - 1] = ahead / (self._alpha_before[piece] @ ahead)
+        return betas
 
-    def _forward(self, start: np.ndarray) -> None:
-        ones, before = np.ones((len(start), 1)), None
+    def _forward(self, entering: np.ndarray) -> None:
+        ones, before = np.ones((len(self._transitions), 1)), None
         for low, high in pairwise(self._bounds):
             alpha = self._alpha[low:high]
             if before is None:
-                alpha[:] = start
+                alpha[:] = entering
             else:
                 before[: high - low].dot(self._transitions, alpha)
             alpha *= self._emitted[low:high]
@@ -64,14 +119,13 @@ class Trellis:
         emitted /= self._totals
         backwards = np.ascontiguousarray(self._transitions.T)
         pairs = np.zeros_like(backwards)
-        betas = np.ones((len(self._lengths), len(backwards)))
+        betas = self._backward_over_cuts()[self._by_size]
         for step in range(len(self._bounds) - 2, -1, -1):
             low, high = self._bounds[step : step + 2]
             beta, ahead, here = betas[: high - low], emitted[low:high], alpha[low:high]
+            before = alpha[self._bounds[step - 1] :] if step else self._alpha_before[self._by_size]
             here *= beta
-            if step:
-                before = self._bounds[step - 1]
-                ahead *= beta
-                pairs += alpha[before : before + high - low].T.dot(ahead)
-                ahead.dot(backwards, beta)
+            ahead *= beta
+            pairs += before[: high - low].T.dot(ahead)
+            ahead.dot(backwards, beta)
         return alpha.take(self._places, axis=0, out=emitted, mode="clip"), pairs * self._transitions

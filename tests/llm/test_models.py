@@ -17,8 +17,9 @@ from tests.records import rows_of
 LABELLED = [(at, prose(at, 80, lang), lang) for at, lang in enumerate(list(SYLLABLES) * 60)]
 
 
-def test_forward_backward_equals_the_sum_over_all_paths():
-    rng, sequences = np.random.default_rng(0), [[0, 1], [], [3, 2, 1, 0], [2]]
+@pytest.mark.parametrize("piece_length", [None, 1, 2, 3])
+def test_forward_backward_equals_the_sum_over_all_paths(piece_length):
+    rng, sequences = np.random.default_rng(0), [[0, 1], [], [3, 2, 1, 0], [2], [1, 1, 3, 0, 2]]
     start, moves, emissions = rng.random(3), rng.random((3, 3)), rng.random((4, 3))
     totals, posteriors, pairs = [], [], np.zeros((3, 3))
     for symbols in sequences:
@@ -31,12 +32,24 @@ def test_forward_backward_equals_the_sum_over_all_paths():
         for path, weight in weights.items():
             for move in pairwise(path):
                 pairs[move] += weight / totals[-1]
-    trellis = Trellis(np.array(sum(sequences, [])), np.array([*map(len, sequences)]), start, moves, emissions)
+    lengths = np.array([*map(len, sequences)])
+    trellis = Trellis(np.array(sum(sequences, [])), lengths, start, moves, emissions, piece_length)
     assert trellis.log10_weights() == pytest.approx(np.log10(totals))
     found, counted = trellis.smooth()
     assert found == pytest.approx(np.concatenate(posteriors)) and counted == pytest.approx(pairs)
 
 
+@pytest.mark.parametrize("sharpness", [0.01, 200])
+def test_cutting_long_sequences_changes_nothing_for_faint_or_overwhelming_evidence(sharpness):
+    rng, lengths = np.random.default_rng(1), np.array([3, 5000, 0, 256, 257, 1024])
+    emissions, moves = np.exp(-sharpness * rng.random((50, 4))), np.eye(4) + 1e-9
+    model = rng.integers(50, size=lengths.sum()), lengths, rng.random(4), moves, emissions
+    cut, whole = Trellis(*model), Trellis(*model, piece_length=lengths.max())
+    assert cut.log10_weights() == pytest.approx(whole.log10_weights(), rel=1e-12)
+    for found, expected in zip(cut.smooth(), whole.smooth(), strict=True):
+        np.testing.assert_allclose(found, expected, rtol=1e-9, atol=1e-12)
+
+
 def test_counts_are_exact_and_the_hidden_states_beat_them_on_new_texts(spark):
     training = [*[row[1] for row in LABELLED], *ODD_TEXTS[:-1]]
     texts = [*[prose(999, 80, lang) for lang in SYLLABLES], "never seen", *ODD_TEXTS]
