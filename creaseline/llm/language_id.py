@@ -22,7 +22,7 @@ from creaseline.llm.words import LETTERS, RunSplitter, Spellings, Words, find_so
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 RESULT = "lang string, score double, spans array<struct<start: int, end: int, lang: string>>"
-TAGGED_AT_ONCE = 6 << 20
+TAGGED_AT_ONCE = 2 << 20
 
 HASHED_FEATURES = 2**18
 AFFIX_SIZES = (1, 2, 3, 4)
