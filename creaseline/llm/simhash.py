@@ -2,8 +2,9 @@
 
 Counting the set bits of each segment turns a fingerprint into a point with small whole coordinates. One differing bit
 moves one coordinate by one, so the Manhattan distance of two points is at most the Hamming distance of their
-fingerprints. Two points within the distance each reach a common cell in half of it. So an equi-join on nearby cells is
-a range join that misses no link, and the fingerprints that meet in it are compared bit by bit.
+fingerprints. Two points within the distance each reach a common cell in half of it, and the one with more set bits
+needs only steps downwards for that. So an equi-join on nearby cells is a range join that misses no link, and the
+fingerprints that meet in it are compared bit by bit.
 """
 
 from functools import partial
@@ -66,12 +67,12 @@ def segment_counts(bits: Column, width: int) -> Column:
     )
 
 
-def _cells_within(fingerprints: DataFrame, width: int, steps: int) -> DataFrame:
-    """Each fingerprint with every cell up to a Manhattan distance of `steps` from its point."""
+def _cells_within(fingerprints: DataFrame, width: int, steps: int, only_below: bool = False) -> DataFrame:
+    """Each fingerprint with every cell up to a Manhattan distance of `steps` from its point, or only those below it."""
     cell, move = F.col("cell"), F.col("move")
     cells = fingerprints.select("fingerprint", segment_counts(F.col("fingerprint"), width).alias("cell"))
     # Move +n or -n changes the nth coordinate by one. Move 0 stays.
-    moves = F.explode(F.sequence(F.lit(-64 // width), F.lit(64 // width))).alias("move")
+    moves = F.explode(F.sequence(F.lit(-64 // width), F.lit(0 if only_below else 64 // width))).alias("move")
     shift = F.greatest(F.abs(move) - 1, F.lit(0)) * width
     before = _segment(cell, shift, width)
     after = before + F.signum(move).cast("bigint")
@@ -98,11 +99,12 @@ def linked_fingerprints(
     fewer. `cell_limit` only chooses the grid, and so bounds the work in any one cell; the pairs are always the same."""
     width = _segment_width(fingerprints, cell_limit)
     firsts = _cells_within(fingerprints, width, (max_distance + 1) // 2).toDF("first", "cell")
-    seconds = _cells_within(fingerprints, width, max_distance // 2).toDF("second", "cell")
+    seconds = _cells_within(fingerprints, width, max_distance // 2, only_below=True).toDF("second", "cell")
     first, second = F.col("first"), F.col("second")
     # Spark takes an exploded table to be as small as its source, and must not broadcast it on that estimate.
-    met = firsts.join(seconds.hint("merge"), "cell").where(first < second)
-    return met.where(F.bit_count(first.bitwiseXOR(second)) <= max_distance).select(first, second).distinct()
+    met = firsts.join(seconds.hint("merge"), "cell")
+    linked = met.where(F.bit_count(first.bitwiseXOR(second)).between(1, max_distance))
+    return linked.select(F.least(first, second).alias("first"), F.greatest(first, second).alias("second")).distinct()
 
 
 def group_fingerprints(signed: DataFrame, max_distance: int = MAX_DISTANCE, cell_limit: int = CELL_LIMIT) -> DataFrame:
