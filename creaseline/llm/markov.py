@@ -13,15 +13,19 @@ import numpy as np
 
 from creaseline.llm.batches import offsets_of, owners_of, run_sums
 
-SHORTEST_CUT = 256
+PIECE_LENGTHS = [2**power for power in range(8, 17)]
 # The fixed cost of one step is about that of the arithmetic on so many numbers.
-NUMBERS_PER_STEP = 2048
+NUMBERS_PER_STEP = 1024
 
 
-def _piece_length(lengths: np.ndarray, states: int) -> int:
-    """The step from which so few sequences go on that a matrix for each of their items is cheaper than stepping."""
-    uncut = np.sort(lengths)[::-1][NUMBERS_PER_STEP // states**2 :]
-    return int(uncut.max(initial=SHORTEST_CUT))
+def cheapest_piece_length(lengths: np.ndarray, states: int) -> int:
+    """The cheapest length, which may leave all sequences whole. Cuts take a second pass, with a matrix per item."""
+
+    def cost(size: int) -> int:
+        pieces = np.ceil(lengths[lengths > size] / size).sum(dtype=int)
+        return size * (NUMBERS_PER_STEP * (2 if pieces else 1) + pieces * states**2)
+
+    return min([int(lengths.max(initial=1)), *PIECE_LENGTHS], key=cost)
 
 
 def _products(
@@ -54,7 +58,7 @@ class Trellis:
         piece_length: int | None = None,
     ):
         self._lengths, self._transitions = lengths, transitions
-        piece_length = piece_length or _piece_length(lengths, len(start))
+        piece_length = piece_length or cheapest_piece_length(lengths, len(start))
         counts = -(-lengths // piece_length)
         sequences = owners_of(counts)
         passed = (np.arange(len(sequences)) - offsets_of(counts)[sequences]) * piece_length

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creaseline.llm import language_model
 from creaseline.llm.language_id import keep_identified, train_language_tagger
-from creaseline.llm.markov import Trellis
+from creaseline.llm.markov import Trellis, cheapest_piece_length
 from creaseline.llm.sampling import balanced_sample
 from creaseline.llm.toxicity import train_classifier_chain, with_labels
 from tests.llm import brute_force
@@ -50,6 +50,12 @@ def test_cutting_long_sequences_changes_nothing_for_faint_or_overwhelming_eviden
         np.testing.assert_allclose(found, expected, rtol=1e-9, atol=1e-12)
 
 
+def test_a_lone_long_sequence_is_cut_but_not_a_crowd_of_them_or_one_with_many_states():
+    assert cheapest_piece_length(np.array([10, 1_000_000]), states=8) == 256
+    assert cheapest_piece_length(np.arange(1000, 1501), states=8) == 1500
+    assert cheapest_piece_length(np.array([1_000_000]), states=100) == 1_000_000
+
+
 def test_counts_are_exact_and_the_hidden_states_beat_them_on_new_texts(spark):
     training = [*[row[1] for row in LABELLED], *ODD_TEXTS[:-1]]
     texts = [*[prose(999, 80, lang) for lang in SYLLABLES], "never seen", *ODD_TEXTS]
