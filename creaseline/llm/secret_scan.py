@@ -1,17 +1,22 @@
 """Finding credentials in texts: by their form, and by the cost of guessing values that stand where credentials do."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from creaseline.llm.batches import map_chunks, valid_text
+from creaseline.llm.batches import chunks, map_chunks, owners_of, valid_text
 from creaseline.llm.guess_cost import Guesser
-from creaseline.llm.vocabulary import frequent_words, word_counts
+from creaseline.llm.vocabulary import frequent_words
+from creaseline.llm.words import LETTERS, split_words
+from creaseline.operators.joins import IdSet
 from creaseline.sources.workspace import work_table
 
 # Kinds that are secrets by their form: a pattern, the group of it that is measured, and that group's least length.
@@ -34,6 +39,12 @@ ANY_SIGN = "|".join([*[pattern for pattern, _, _ in FORMS.values()], *CONTEXTS])
 GUESSED = "credential"
 KINDS = (*FORMS, GUESSED)
 
+# An ordinary word is spelled in letters, perhaps with hyphens, apostrophes or punctuation around it, and is found in
+# at least so many different texts.
+ORDINARY_WORD = rf"^\p{{P}}*{LETTERS}+(?:['’-]{LETTERS}+)*\p{{P}}*$"
+LEAST_TEXTS = 3
+LETTER_RUN = regex.compile(f"{LETTERS}+")
+
 
 class Finding(NamedTuple):
     """A secret's place in code points from 0, with the end excluded. Only a `credential` has a cost and patterns."""
@@ -108,6 +119,50 @@ def _redact(text: str, findings: list[Finding], mark: str) -> str:
     return "".join([*parts, text[done:]])
 
 
+def _different_texts(docs: DataFrame) -> DataFrame:
+    """Each `text` once. While the hashes of the copied ones can be broadcast, no other text is shuffled."""
+    texts = docs.select(valid_text().alias("text"))
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    copied = IdSet(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    if not copied.is_broadcast:
+        return texts.distinct()
+    return copied.remove(hashed).select("text").union(copied.keep(hashed).select("text").distinct())
+
+
+def _credential_letters(text: str) -> set[str]:
+    """The runs of letters, in lower case, of all values that stand where credentials do."""
+    values = [found[found.lastindex] for place in CONTEXTS for found in re.finditer(place, text, re.ASCII)]
+    return set(LETTER_RUN.findall(" ".join(values).lower()))
+
+
+def _count_texts(texts: pa.Array) -> pa.RecordBatch:
+    """How many texts have each word that is spelled like an ordinary one, other than as part of their credentials."""
+    words = split_words(pc.ascii_lower(texts))
+    pairs = np.sort(owners_of(words.lengths).astype(np.int64) << 32 | words.codes)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    codes, starts = pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    counts = np.bincount(codes, minlength=len(words.distinct))
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(CONTEXTS))).to_pylist():
+        letters, own = _credential_letters(texts[row].as_py()), codes[starts[row] : starts[row + 1]]
+        spellings = words.distinct.take(own).to_pylist()
+        counts[own] -= [letters.issuperset(LETTER_RUN.findall(word.lower())) for word in spellings]
+    counted = pa.record_batch({"word": words.distinct, "occurrences": counts})
+    return counted.filter(pc.match_substring_regex(words.distinct, ORDINARY_WORD))
+
+
+def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in chunks(batch[0]):
+            yield _count_texts(batch[0][chunk])
+
+
 def corpus_dictionary(docs: DataFrame, size: int = 50_000) -> list[str]:
-    """Up to `size` of the most frequent words of all texts: what an attacker who knows the corpus would try."""
-    return frequent_words(work_table(word_counts(docs), "vocabulary"), size)["word"].to_pylist()
+    """Up to `size` ordinary words, those in most texts first: what an attacker who knows the corpus would try.
+
+    A secret must not become a word by being spread. So copies of a text count once, and a text does not count for a
+    word that it has where credentials stand, even if it repeats that word elsewhere.
+    """
+    partial = _different_texts(docs).mapInArrow(_count_chunks, "word string, occurrences bigint")
+    counts = partial.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
+    widespread = work_table(counts.where(F.col("occurrences") >= LEAST_TEXTS), "vocabulary")
+    return frequent_words(widespread, size)["word"].to_pylist()
