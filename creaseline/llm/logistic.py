@@ -5,8 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-SWEEPS = 40
 ADMITTED_PER_SWEEP = 32
+# A weight is settled if moving it saves no more loss than this. One undecided example of importance 1 costs 0.69.
+TOLERANCE = 1e-4
 
 
 class Feature(NamedTuple):
@@ -25,15 +26,24 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_logistic(
     features: Sequence[Feature], labels: np.ndarray, importance: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A weight per feature, and the resulting probability of every example. Those of no importance are not learned."""
+    """A weight per feature, and the resulting probability of every example. Those of no importance are not learned.
+
+    Sweeps go on until no weight, in use or waiting, can lower the penalized loss, so any number of features may get
+    one. Values must lie between -1 and 1: then every step lowers that loss, and the sweeps come to an end.
+    """
     weights, margins = np.zeros(len(features)), np.zeros(len(labels))
     penalties = np.array([feature.penalty for feature in features])
     columns = np.repeat(np.arange(len(features)), [len(feature.rows) for feature in features])
     all_rows = np.concatenate([feature.rows for feature in features])
     all_values = np.concatenate([np.broadcast_to(feature.values, feature.rows.shape) for feature in features])
-    for _ in range(SWEEPS):
-        errors = importance * (labels - sigmoid(margins))
-        gains = np.abs(np.bincount(columns, errors[all_rows] * all_values, len(features))) - penalties
+    while True:
+        chances = sigmoid(margins)
+        errors, spreads = importance * (labels - chances), importance * chances * (1 - chances)
+        pulls = np.bincount(columns, errors[all_rows] * all_values, len(features))
+        gains = np.where(weights == 0, np.abs(pulls) - penalties, np.abs(pulls - np.sign(weights) * penalties))
+        curvatures = np.bincount(columns, spreads[all_rows] * all_values**2, len(features)) + 1e-3
+        if not (gains > np.sqrt(2 * TOLERANCE * curvatures)).any():
+            return weights, chances
         waiting = np.flatnonzero((weights == 0) & (gains > 0))
         admitted = waiting[np.argsort(-gains[waiting], kind="stable")[:ADMITTED_PER_SWEEP]]
         for at in [*np.flatnonzero((weights != 0) | (penalties == 0)), *admitted]:
@@ -46,4 +56,3 @@ def fit_logistic(
             step = min(max(shrunk - weights[at], -1.0), 1.0)
             weights[at] += step
             margins[rows] += step * values
-    return weights, sigmoid(margins)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creaseline.llm import language_model
 from creaseline.llm.language_id import keep_identified, train_language_tagger
+from creaseline.llm.logistic import Feature, fit_logistic
 from creaseline.llm.markov import Trellis, cheapest_piece_length
 from creaseline.llm.sampling import balanced_sample
 from creaseline.llm.toxicity import train_classifier_chain, with_labels
@@ -141,3 +142,14 @@ def test_the_chain_finds_its_categories_in_new_texts_and_feeds_them_forward(spar
     verdicts = [(row.insult > 0.5, row.toxic > 0.5) for row in computed(spark, texts, chain.probabilities())]
     assert verdicts == [(True, True), (False, True), *[(False, False)] * (len(texts) - 2)]
     assert chain.weights[1][-1] > 1
+
+
+def test_every_telling_feature_gets_its_best_weight_however_many_there_are():
+    words, each = 2000, 4
+    everyone = np.arange(3 * words * each)
+    labels = (everyone < words * each).astype(float)
+    features = [Feature(rows, 1.0, 1.0) for rows in np.arange(words * each).reshape(words, each)]
+    weights, chances = fit_logistic([*features, Feature(everyone, 1.0, 0.0)], labels, np.ones(len(labels)))
+    assert np.count_nonzero(weights[:words]) == words
+    # At the optimum the errors of a feature's examples add up to its penalty, and all errors to nothing.
+    assert chances == pytest.approx(np.where(labels, 1 - 1 / each, 1 / (2 * each)), abs=0.005)
