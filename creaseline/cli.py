@@ -118,7 +118,7 @@ class Commands:
         return validate.validate_clean_layer(self._archive, self._clean_layer(), self._reports, self._baseline())
 
     def handover(self) -> Outcome:
-        """Write the stored clean tables as CSV, and prove that they load again without loss."""
+        """Write the stored clean tables as gzipped CSV, and prove that they load again without loss."""
         return clean.hand_over_as_csv(self._clean_layer(), self._outputs.handover, self._reports)
 
     def summarize(self) -> Outcome | DataFrame:

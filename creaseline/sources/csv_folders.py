@@ -53,7 +53,7 @@ def read_raw_csv(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return stack(reader.csv(alike).select(*typed) for alike in _files_by_header(spark, path, schema))
 
 
-def write_exact_csv(frame: DataFrame, path: str) -> None:
+def write_exact_csv(frame: DataFrame, path: str, gzip: bool = False) -> None:
     """Write CSV that loses nothing: white space stays, null is an empty field and empty text is `""`."""
     frame.write.options(
         **DIALECT,
@@ -62,6 +62,7 @@ def write_exact_csv(frame: DataFrame, path: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_EXPORTED_FILE,
+        compression="gzip" if gzip else "none",
     ).csv(path)
 
 

@@ -118,11 +118,11 @@ class Draft(Release):
         grown = {part: [*kept.get(part, []), folder] for part, folder in added.items()}
         self.tables[name] = StoredTable(schema.jsonValue(), kept | grown)
 
-    def write(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def write(self, name: str, frame: DataFrame, file_format: str = "parquet", gzip_csv: bool = False) -> DataFrame:
         """Write a whole table, and return it as read back from its files."""
         path = self._new_folder(name)
         if file_format == "csv":
-            write_exact_csv(frame, path)
+            write_exact_csv(frame, path, gzip_csv)
         elif file_format == "parquet":
             frame.write.parquet(path, compression=CODEC)
         else:
