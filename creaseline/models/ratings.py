@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import is_ball_faced
 from creaseline.operators.fixed_point import solve_fixed_point
-from creaseline.operators.joins import attach
+from creaseline.operators.pinned import PinnedRows, pinned
 from creaseline.plans.summaries import appearances
 from creaseline.sources.workspace import work_table
 
@@ -58,34 +58,25 @@ def team_strengths(outcomes: DataFrame, tolerance: float = STRENGTH_TOLERANCE) -
     return solve_fixed_point(start, assess, tolerance).select("team", "matches", "wins", F.exp(own).alias("strength"))
 
 
-def _effects(duels: DataFrame, role: str, opponents: DataFrame, mean: float) -> DataFrame:
+def _effects(duels: PinnedRows, role: str, opponents: DataFrame, mean: float) -> DataFrame:
     """Balls, runs and best-fitting `effect` of each player in one role, given the other role's names and effects."""
-    opposing_role, opposing_effect = opponents.columns
+    _, opposing_effect = opponents.columns
     unexplained = F.col("runs") - (mean + F.col(opposing_effect)) * F.col("balls")
-    return attach(duels, opponents, [opposing_role]).groupBy(role).agg(
+    return duels.attach(opponents).groupBy(role).agg(
         F.sum("balls").alias("balls"),
         F.sum("runs").alias("runs"),
         (F.sum(unexplained) / (F.sum("balls") + PRIOR_BALLS)).alias("effect"),
     )
 
 
-def opponent_adjusted_rates(deliveries: DataFrame, tolerance: float = RATE_TOLERANCE) -> DataFrame:
-    """Runs per hundred balls of every batter and bowler after allowing for whom they faced, to a relative `tolerance`.
-
-    A ball's runs are modelled as the overall mean plus an effect each of batter and bowler, fitted by ridge
-    regression. The batters' effects follow directly from the bowlers', so only the latter are iterated on.
-    """
-    faced = deliveries.dropna(subset=["batter", "bowler"]).where(is_ball_faced())
-    duels = work_table(
-        faced.groupBy("batter", "bowler").agg(F.count("*").alias("balls"), F.sum("batsman_runs").alias("runs")), "duels"
-    )
+def _fitted_rates(duels: DataFrame, by_batter: PinnedRows, by_bowler: PinnedRows, tolerance: float) -> DataFrame:
     mean = duels.agg(F.sum("runs") / F.sum("balls")).first()[0] or 0.0
 
     def batters_given(bowlers: DataFrame) -> DataFrame:
-        return _effects(duels, "batter", bowlers.select("bowler", "value"), mean)
+        return _effects(by_bowler, "batter", bowlers.select("bowler", "value"), mean)
 
     def assess(bowlers: DataFrame) -> DataFrame:
-        refitted = _effects(duels, "bowler", batters_given(bowlers).select("batter", "effect"), mean)
+        refitted = _effects(by_batter, "bowler", batters_given(bowlers).select("batter", "effect"), mean)
         step = F.col("effect") - F.col("value")
         # No effect is further from the solution than any bowler's unexplained runs divided by the prior balls.
         error = F.abs(step) * F.col("weight") / PRIOR_BALLS
@@ -108,3 +99,21 @@ def opponent_adjusted_rates(deliveries: DataFrame, tolerance: float = RATE_TOLER
         if smallest >= smallest_assumed or smallest_assumed <= NEGLIGIBLE_RATE:
             return result
         smallest_assumed = smallest / 2
+
+
+def opponent_adjusted_rates(deliveries: DataFrame, tolerance: float = RATE_TOLERANCE) -> DataFrame:
+    """Runs per hundred balls of every batter and bowler after allowing for whom they faced, to a relative `tolerance`.
+
+    A ball's runs are modelled as the overall mean plus an effect each of batter and bowler, fitted by ridge
+    regression. The batters' effects follow directly from the bowlers', so only the latter are iterated on.
+    """
+    faced = deliveries.dropna(subset=["batter", "bowler"]).where(is_ball_faced())
+    # Team-mates meet the same opponents, so their duels are kept together. The teams have no part in the model.
+    sides = [F.min(F.hash(f"{side}_team")).alias(f"{side}_side") for side in ("batting", "bowling")]
+    totals = F.count("*").alias("balls"), F.sum("batsman_runs").alias("runs")
+    duels = work_table(faced.groupBy("batter", "bowler").agg(*totals, *sides), "duels")
+    with (
+        pinned(duels.drop("bowling_side"), "batter", "batting_side", spread_by="bowler") as by_batter,
+        pinned(duels.drop("batting_side"), "bowler", "bowling_side", spread_by="batter") as by_bowler,
+    ):
+        return _fitted_rates(duels, by_batter, by_bowler, tolerance)
