@@ -15,6 +15,7 @@ from creaseline.quality.report import Baseline, ChecksFailed
 from creaseline.schemas import CLEAN_TABLES, SUMMARY_TABLES
 from creaseline.sources.store import Draft, Store
 from tests.leagues import sound_league
+from tests.plans import no_sorted_writes
 from tests.records import ball, by_key, match, rows_of, write_folder
 
 
@@ -206,3 +207,11 @@ def test_a_refresh_whose_totals_do_not_reconcile_publishes_nothing(partly_faulty
     with pytest.raises(ChecksFailed, match="innings_summary.total_runs"):
         refresh.full_refresh(partly_faulty, outputs.staging, outputs.database)
     assert not outputs.database.current().tables
+
+
+def test_quarantine_writes_its_four_tables_without_sorting_them(partly_faulty, outputs):
+    with no_sorted_writes():
+        quarantine.quarantine_bad_matches(partly_faulty, outputs.quarantine)
+    names = ["accepted_matches", "quarantined_matches", "accepted_deliveries", "quarantined_deliveries"]
+    assert [outputs.quarantine.read(name).count() for name in names] == [1, 3, 2, 4]
+    assert outputs.quarantine.current().columns_in_files("accepted_deliveries") == partly_faulty.raw_deliveries.columns
