@@ -1,11 +1,14 @@
 """The course of play, which the summaries are too coarse for: overs, partnerships, duels and grounds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions import cricket
 from creaseline.functions.rates import ratio
 from creaseline.operators.distributions import describe
+from creaseline.operators.placement import brought_together
 from creaseline.plans.summaries import first_innings_scores
 from creaseline.schemas import INNINGS_KEY
 
@@ -48,24 +51,32 @@ def innings_progress(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     ).drop("target_runs")
 
 
+def _pair_totals(balls: DataFrame, by: list[str]) -> DataFrame:
+    return balls.groupBy(*INNINGS_KEY, *by, "batter", "non_striker").agg(
+        F.sum("runs").alias("runs"), F.sum("legal_balls").alias("legal_balls"), F.bool_and("unbroken").alias("unbroken")
+    )
+
+
 def batting_partnerships(deliveries: DataFrame) -> DataFrame:
     """Each innings split at its wickets. The wicket ball belongs to the partnership that it ends.
 
-    Copies of a ball merge before the shuffle, so an innings is sorted as its few different balls, however many times
-    its rows were loaded.
+    The balls are shuffled once, by innings. In a match with very many rows the copies of a ball merge before that, so
+    no task sorts a large innings, however many times its rows were loaded.
     """
-    keyed = deliveries.withColumn("inning", F.col("inning").cast("bigint"))
-    pairs = keyed.groupBy(*INNINGS_KEY, "over", "ball", "batter", "non_striker").agg(
-        F.sum("total_runs").alias("runs"),
-        F.count_if(cricket.is_legal_ball()).alias("legal_balls"),
-        F.bool_and(F.col("is_wicket") != 1).alias("unbroken"),
+    balls = deliveries.withColumn("inning", F.col("inning").cast("bigint")).select(
+        *INNINGS_KEY, "over", "ball", "batter", "non_striker",
+        F.col("total_runs").alias("runs"),
+        cricket.is_legal_ball().cast("int").alias("legal_balls"),
+        (F.col("is_wicket") != 1).alias("unbroken"),
     )
+    innings = brought_together(balls, INNINGS_KEY, partial(_pair_totals, by=["over", "ball"]))
     # Wickets sort last within a position, so a partnership ends after the position's last row or not at all.
-    in_order = Window.partitionBy(*INNINGS_KEY).orderBy("over", "ball", F.desc("unbroken"), "batter", "non_striker")
+    in_order = Window.partitionBy(*INNINGS_KEY).orderBy("over", "ball", F.desc_nulls_first("unbroken"))
     position = F.struct("over", "ball")
-    marked = pairs.withColumn("ends", ~F.col("unbroken") & ~position.eqNullSafe(F.lead(position).over(in_order)))
-    ended = F.count_if("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return marked.withColumn("partnership_number", ended + 1).groupBy(*INNINGS_KEY, "partnership_number").agg(
+    begins = ~F.lag("unbroken").over(in_order) & ~position.eqNullSafe(F.lag(position).over(in_order))
+    marked = innings.withColumn("begins", begins)
+    numbered = marked.withColumn("partnership_number", F.count_if("begins").over(in_order) + 1)
+    return _pair_totals(numbered, ["partnership_number"]).groupBy(*INNINGS_KEY, "partnership_number").agg(
         F.sort_array(F.array_union(F.collect_set("batter"), F.collect_set("non_striker"))).alias("players"),
         F.sum("runs").alias("runs"),
         F.sum("legal_balls").alias("legal_balls"),
