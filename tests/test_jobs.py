@@ -215,3 +215,11 @@ def test_quarantine_writes_its_four_tables_without_sorting_them(partly_faulty, o
     names = ["accepted_matches", "quarantined_matches", "accepted_deliveries", "quarantined_deliveries"]
     assert [outputs.quarantine.read(name).count() for name in names] == [1, 3, 2, 4]
     assert outputs.quarantine.current().columns_in_files("accepted_deliveries") == partly_faulty.raw_deliveries.columns
+
+
+def test_a_refresh_writes_the_clean_tables_without_sorting_them(partly_faulty, outputs):
+    with no_sorted_writes():
+        refresh.full_refresh(partly_faulty, outputs.staging, outputs.database)
+    published = outputs.database.current()
+    assert [published.read(name).count() for name in CLEAN_TABLES] == [1, 2]
+    assert all(published.columns_in_files(name) == schema.names for name, schema in CLEAN_TABLES.items())
