match_scorecards: shuffle players' totals instead of overs

Symptom: 13.8 million balls (0.05 GB) took 345 MB of shuffle, written and read.
Evidence: Every bowled over crossed two shuffles as a row of its own (146 and 132 MB), and a third (67 MB) placed the players.
Fix: Total batters and bowlers apart, with a bowler's overs as columns of one row, and let one shuffle by innings and role serve both the sums and the places. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 577 -> 505 s, shuffle 3.78 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.65 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 2375 -> 2085 s, shuffle 23.06 -> 11.70 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.92 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 772 -> 564 s, shuffle 4.40 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.73 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -5,34 +5,59 @@ from pyspark.sql import functions as F
 
 from creaseline.functions import cricket
 from creaseline.functions.aggregates import total
-from creaseline.operators.reshape import as_rows
+from creaseline.operators.reshape import as_rows, stack
 from creaseline.schemas import INNINGS_KEY
 
-PARTS = ("batter", "non_striker", "player_dismissed", "bowler")
+
+def _stays(deliveries: DataFrame) -> DataFrame:
+    """Totals for each batter's dismissals of one kind, and for their other balls. Copies merge before the shuffle."""
+    parts = [
+        {"player": F.col("batter"), "strikes": True, "is_out": False},
+        {"player": F.col("non_striker"), "strikes": False, "is_out": False},
+        {"player": F.col("player_dismissed"), "strikes": False, "is_out": cricket.is_dismissal()},
+    ]
+    balls = deliveries.withColumns({"position": cricket.ball_position(), "is_faced": cricket.is_ball_faced()})
+    strikes, kind = F.col("strikes"), F.when(F.col("is_out"), F.col("dismissal_kind"))
+    stays = balls.select("*", as_rows(parts)).dropna(subset="player").groupBy(
+        *INNINGS_KEY, F.lit("batting").alias("player_role"), "is_out", kind.alias("kind"), "player"
+    )
+    return stays.agg(
+        F.min("position").alias("first_seen"),
+        F.min(F.when(strikes, F.col("position"))).alias("first_strike"),
+        total(F.when(strikes, F.col("batsman_runs"))).alias("runs"),
+        F.count_if(strikes & F.col("is_faced")).alias("balls"),
+    )
 
 
 def _spells(deliveries: DataFrame) -> DataFrame:
-    """Totals for each bowler's over, each dismissal, and each batter's other balls. Copies merge before the shuffle."""
-    position = F.col("over").cast("bigint") * 2**32 + (F.col("ball").cast("bigint") + 2**31)
-    named = deliveries.select("*", as_rows({"part": part, "player": F.col(part)} for part in PARTS))
-    strikes, _, leaves, bowls = (F.col("part") == part for part in PARTS)
-    is_out = leaves & cricket.is_dismissal()
-    spells = named.dropna(subset="player").groupBy(
-        "match_id",
-        F.col("inning").cast("bigint").alias("inning"),
-        F.when(bowls, "bowling").otherwise("batting").alias("player_role"),
-        "player",
-        F.when(bowls, F.col("over")).alias("bowled_over"),
-        F.when(is_out, position).alias("out_at"),
-        F.when(is_out, F.col("dismissal_kind")).alias("kind"),
+    """Each bowler's figures in an innings, or in every twenty overs of a longer one.
+
+    Maidens need the totals of each over. As on a page of a scorebook, these stand side by side in the bowler's row,
+    so one row is shuffled for a bowler instead of one for every over.
+    """
+    overs_per_page = cricket.OVERS_PER_INNINGS
+    balls = deliveries.dropna(subset="bowler").select(
+        *INNINGS_KEY,
+        F.col("bowler").alias("player"),
+        F.floor(F.col("over") / overs_per_page).alias("page"),
+        F.pmod(F.zeroifnull("over"), overs_per_page).alias("over_on_page"),
+        cricket.ball_position().alias("position"),
+        cricket.runs_conceded().alias("conceded"),
+        cricket.is_legal_ball().alias("is_legal"),
+        cricket.is_bowler_wicket().alias("is_credited"),
     )
-    return spells.agg(
-        F.min(position).alias("first_seen"),
-        F.min(F.when(strikes, position)).alias("first_strike"),
-        total(F.when(strikes, F.col("batsman_runs")).when(bowls, cricket.runs_conceded())).alias("runs"),
-        F.count_if(strikes & cricket.is_ball_faced() | bowls & cricket.is_legal_ball()).alias("balls"),
-        F.count_if(bowls & cricket.is_bowler_wicket()).alias("wickets"),
+    overs = [F.col("over_on_page") == over for over in range(overs_per_page)]
+    conceded = [total(F.when(in_over, F.col("conceded")).otherwise(0)) for in_over in overs]
+    bowled = [F.count_if(in_over & F.col("is_legal")) for in_over in overs]
+    maidens = [(legal >= cricket.BALLS_PER_OVER) & (runs == 0) for legal, runs in zip(bowled, conceded, strict=True)]
+    spells = balls.groupBy(*INNINGS_KEY, F.lit("bowling").alias("player_role"), "page", "player").agg(
+        F.min("position").alias("first_seen"),
+        F.count_if("is_credited").alias("wickets"),
+        sum(is_maiden.cast("int") for is_maiden in maidens).alias("maidens"),
+        sum(conceded).alias("runs"),
+        sum(bowled).alias("balls"),
     )
+    return spells.drop("page")
 
 
 def match_scorecards(deliveries: DataFrame) -> DataFrame:
@@ -42,16 +67,19 @@ def match_scorecards(deliveries: DataFrame) -> DataFrame:
     rows, wickets and maidens to bowling rows; in the other role they are null.
     """
     bats, key = F.col("player_role") == "batting", [*INNINGS_KEY, "player_role"]
-    first_out = F.min(F.when(F.isnotnull("out_at"), F.struct("out_at", F.isnull("kind"), "kind")))
-    players = _spells(deliveries).groupBy(*key, "player").agg(
+    out_at = F.when(F.col("is_out"), F.col("first_seen"))
+    first_out = F.min(F.when(out_at.isNotNull(), F.struct(out_at, F.isnull("kind"), "kind")))
+    totals = stack([_stays(deliveries), _spells(deliveries)]).withColumn("inning", F.col("inning").cast("bigint"))
+    # One shuffle serves both the players' sums and their places.
+    players = totals.repartition(*key).groupBy(*key, "player").agg(
         F.min("first_seen").alias("first_seen"),
         F.min("first_seen").eqNullSafe(F.min("first_strike")).alias("opens_on_strike"),
         F.sum("runs").alias("runs"),
         F.sum("balls").alias("balls"),
         F.when(bats, first_out.isNotNull()).alias("dismissed"),
         first_out["kind"].alias("how_out"),
-        F.when(~bats, F.sum("wickets")).alias("wickets"),
-        F.when(~bats, F.count_if((F.col("balls") >= cricket.BALLS_PER_OVER) & (F.col("runs") == 0))).alias("maidens"),
+        F.sum("wickets").alias("wickets"),
+        F.sum("maidens").alias("maidens"),
     )
     in_order = Window.partitionBy(*key).orderBy("first_seen", F.desc("opens_on_strike"), "player")
     place = F.row_number().over(in_order).cast("bigint").alias("place")

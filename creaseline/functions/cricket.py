@@ -44,6 +44,11 @@ BOWLING_RATES = {
 }
 
 
+def ball_position() -> Column:
+    """A number that sorts the balls of an innings as `over` and then `ball` do."""
+    return F.col("over").cast("bigint") * 2**32 + (F.col("ball").cast("bigint") + 2**31)
+
+
 def is_legal_ball() -> Column:
     """The ball counts towards the over: it is neither a wide nor a no-ball."""
     return ~is_one_of(F.col("extras_type"), *REBOWLED_EXTRAS)

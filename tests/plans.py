@@ -12,6 +12,21 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute a frame, and count the rows that all shuffles of its plan write."""
+
+    def written(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return written(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return written(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(written(plan.children().apply(index)) for index in range(plan.children().size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def no_sorted_writes() -> Iterator[None]:
     """Fail on a write that is partitioned by a column, for which Spark sorts all rows of each task."""
