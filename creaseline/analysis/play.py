batting_partnerships: merge a pair's balls before shuffling

Symptom: 13.8 million balls (0.05 GB) took 250 MB of shuffle, written and read.
Evidence: Every ball was shuffled with both names (249 MB) and sorted, to give 0.75 million partnerships.
Fix: Total each pair's balls first, store the totals in spark.checkpoint.dir and number those. Only matches where a wicket falls among a pair's balls still go ball by ball, picked by a scan filter or a bitmap of fixed maximum size. The ball position this relies on no longer overflows for the smallest over.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 648 -> 543 s, shuffle 2.50 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.66 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 240 -> 134 MB; at 6 GB of input CPU 2552 -> 1480 s, shuffle 15.03 -> 6.06 GB, spill 13.70 -> 0.00 GB, read 2.46 -> 4.40 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 1040 -> 998 s, shuffle 3.63 -> 2.70 GB, spill 0.86 -> 2.52 GB, read 0.98 -> 2.06 GB, longest task 93 -> 107 s, peak JVM execution memory of a task 5234 -> 3825 MB.

@@ -2,15 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions import cricket
 from creaseline.functions.rates import ratio
 from creaseline.operators.distributions import describe
-from creaseline.operators.placement import brought_together
+from creaseline.operators.placement import brought_together, in_detail
+from creaseline.operators.reshape import named
 from creaseline.plans.summaries import first_innings_scores
 from creaseline.schemas import INNINGS_KEY
+from creaseline.sources.workspace import work_table
+
+# Nearly every stand becomes a group of its own, so a task has room for far fewer of them than of balls.
+STANDS_PER_TASK = 100_000
 
 
 def batter_bowler_matchups(deliveries: DataFrame) -> DataFrame:
@@ -51,17 +56,44 @@ def innings_progress(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     ).drop("target_runs")
 
 
-def _pair_totals(balls: DataFrame, by: list[str]) -> DataFrame:
+def _pair_totals(balls: DataFrame, by: list[str], **extras: Column) -> DataFrame:
     return balls.groupBy(*INNINGS_KEY, *by, "batter", "non_striker").agg(
-        F.sum("runs").alias("runs"), F.sum("legal_balls").alias("legal_balls"), F.bool_and("unbroken").alias("unbroken")
+        F.sum("runs").alias("runs"),
+        F.sum("legal_balls").alias("legal_balls"),
+        F.bool_and("unbroken").alias("unbroken"),
+        *named(extras),
     )
 
 
+def _stands(balls: DataFrame) -> DataFrame:
+    """One row for all the balls that a pair shared in an innings."""
+    position = cricket.ball_position()
+    return _pair_totals(
+        balls,
+        by=[],
+        has_unplaced_ball=F.bool_or(position.isNull()),
+        first_ball=F.min(position),
+        last_ball=F.max(position),
+        first_wicket=F.min(F.when(~F.col("unbroken"), position)),
+    )
+
+
+def _irregular_matches(stands: DataFrame) -> DataFrame:
+    """The matches in which a wicket may split a stand between partnerships, as when a pair bats on after one."""
+    ended_earlier = Window.partitionBy(*INNINGS_KEY).orderBy("last_ball").rowsBetween(Window.unboundedPreceding, -1)
+    outlasts_own_wicket = F.col("first_wicket") < F.col("last_ball")
+    spans_other_wicket = F.max("first_wicket").over(ended_earlier) >= F.col("first_ball")
+    marked = stands.withColumn("may_split", outlasts_own_wicket | spans_other_wicket | F.col("has_unplaced_ball"))
+    return marked.where("may_split").select("match_id").distinct()
+
+
 def batting_partnerships(deliveries: DataFrame) -> DataFrame:
     """Each innings split at its wickets. The wicket ball belongs to the partnership that it ends.
 
-    The balls are shuffled once, by innings. In a match with very many rows the copies of a ball merge before that, so
-    no task sorts a large innings, however many times its rows were loaded.
+    The balls of a pair merge into one stand before any shuffle. A stand belongs to one partnership unless a wicket
+    falls in the middle of it; only the matches where that may be so are shuffled ball by ball. In a match with very
+    many rows the copies of a ball merge before that, so no task sorts a large innings, however many times its rows
+    were loaded.
     """
     balls = deliveries.withColumn("inning", F.col("inning").cast("bigint")).select(
         *INNINGS_KEY, "over", "ball", "batter", "non_striker",
@@ -69,10 +101,17 @@ def batting_partnerships(deliveries: DataFrame) -> DataFrame:
         cricket.is_legal_ball().cast("int").alias("legal_balls"),
         (F.col("is_wicket") != 1).alias("unbroken"),
     )
-    innings = brought_together(balls, INNINGS_KEY, partial(_pair_totals, by=["over", "ball"]))
+    # Which of the two was on strike makes no difference to a partnership.
+    pair = "batter", "non_striker"
+    paired = balls.withColumns({"batter": F.least(*pair), "non_striker": F.greatest(*pair)})
+    stands = work_table(_stands(paired), "stands")
+    # A match has either balls, placed by `over` and `ball`, or stands, placed by `last_ball`.
+    rows = in_detail(stands, paired, _irregular_matches(stands)).select(*balls.columns, "last_ball")
+    place = ["over", "ball", "last_ball"]
+    innings = brought_together(rows, INNINGS_KEY, partial(_pair_totals, by=place), STANDS_PER_TASK)
     # Wickets sort last within a position, so a partnership ends after the position's last row or not at all.
-    in_order = Window.partitionBy(*INNINGS_KEY).orderBy("over", "ball", F.desc_nulls_first("unbroken"))
-    position = F.struct("over", "ball")
+    in_order = Window.partitionBy(*INNINGS_KEY).orderBy(*place, F.desc_nulls_first("unbroken"))
+    position = F.struct(*place)
     begins = ~F.lag("unbroken").over(in_order) & ~position.eqNullSafe(F.lag(position).over(in_order))
     marked = innings.withColumn("begins", begins)
     numbered = marked.withColumn("partnership_number", F.count_if("begins").over(in_order) + 1)

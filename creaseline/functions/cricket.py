@@ -46,7 +46,8 @@ BOWLING_RATES = {
 
 def ball_position() -> Column:
     """A number that sorts the balls of an innings as `over` and then `ball` do."""
-    return F.col("over").cast("bigint") * 2**32 + (F.col("ball").cast("bigint") + 2**31)
+    # Not a sum, whose terms Spark would reorder so that it overflows for the smallest over.
+    return (F.col("over").cast("bigint") * 2**32).bitwiseOR(F.col("ball").cast("bigint") + 2**31)
 
 
 def is_legal_ball() -> Column:

@@ -1,11 +1,49 @@
-"""Partnerships take one shuffle, whether or not the copies of a ball are merged before it."""
+"""Partnerships are the same whether or not a pair's balls, or the copies of one, merge before they are shuffled."""
 
 import pytest
 
+from creaseline.analysis import play
 from creaseline.analysis.play import batting_partnerships
-from creaseline.operators.placement import CROWDED_ROWS
-from tests.plans import physical_plan
-from tests.records import ball, frame_of, rows_of, wicket
+from creaseline.operators import placement
+from creaseline.operators.placement import CROWDED_ROWS, FILTER_IDS, ID_SLOTS
+from creaseline.sources.workspace import work_table
+from tests.plans import physical_plan, shuffled_rows
+from tests.records import ball, by_key, frame_of, rows_of, wicket
+
+OUT = wicket("bowled")
+OPENERS, NEXT_PAIR, ALL_THREE = ["A Ash", "B Birch"], ["B Birch", "C Cedar"], ["A Ash", "B Birch", "C Cedar"]
+# Innings made up for the tests, with faults on purpose, and the players, runs, balls and state of each partnership.
+ODD_INNINGS = {
+    "the pair bats on after a wicket": (
+        [{"number": 1, "runs": 1, **OUT}, {"number": 2, "runs": 2}],
+        [(OPENERS, 1, 1, False), (OPENERS, 2, 1, True)],
+    ),
+    "the wicket of another pair falls in between": (
+        [{"number": 1, "runs": 1}, {"number": 2, "batter": "C Cedar", **OUT}, {"number": 3, "runs": 2}],
+        [(ALL_THREE, 1, 2, False), (OPENERS, 2, 1, True)],
+    ),
+    "the wicket of another pair shares the first ball": (
+        [{"number": 1, "runs": 1}, {"number": 1, "batter": "C Cedar", **OUT}, {"number": 2, "runs": 2}],
+        [(ALL_THREE, 1, 2, False), (OPENERS, 2, 1, True)],
+    ),
+    "names are missing and the wicket comes twice": (
+        [{"number": 1, "batter": None, "non_striker": None}, *[{"number": 2, "batter": None, **OUT}] * 2,
+         {"number": 3, "batter": "", "non_striker": None}],
+        [(["B Birch"], 0, 3, False), ([""], 0, 1, True)],
+    ),
+    "a ball without an over comes before all others": (
+        [{"number": 1, **OUT}, {"number": 2, "batter": "C Cedar"}, {"over": None, "runs": 4, "batter": "C Cedar"}],
+        [(ALL_THREE, 4, 2, False), (NEXT_PAIR, 0, 1, True)],
+    ),
+    "overs and balls have extreme numbers": (
+        [{"over": -(2**31), "number": -(2**31), **OUT}, {"over": 2**31 - 1, "number": 2**31 - 1, "batter": "C Cedar"}],
+        [(OPENERS, 0, 1, False), (NEXT_PAIR, 0, 1, True)],
+    ),
+    "nothing is known of the only ball": (
+        [{"batter": None, "non_striker": None, "total_runs": None, "is_wicket": None}],
+        [([], None, 1, None)],
+    ),
+}
 
 
 def test_the_balls_are_shuffled_once(spark):
@@ -23,3 +61,46 @@ def test_a_repeated_wicket_ends_one_partnership(spark, copies):
         (1, 1, 2, ["B Birch"], 2, 0, True),
         (2, 1, 1, ["A Ash", "B Birch"], 6, 1, True),
     ]
+
+
+def test_only_an_irregular_match_is_shuffled_ball_by_ball(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def watched(frame, purpose):
+        stored.append(shuffled_rows(frame))
+        return work_table(frame, purpose)
+
+    monkeypatch.setattr(play, "work_table", watched)
+    singles = [ball(1, n, runs=1, batter=OPENERS[n % 2], non_striker=OPENERS[1 - n % 2]) for n in range(50)]
+    regular = [*singles, ball(1, 50, **OUT), *[ball(1, n, over=1, batter="C Cedar") for n in range(50)]]
+    irregular = [ball(2, 1), ball(2, 2, **OUT), ball(2, 3)]
+    frame_of(spark, "raw_deliveries", regular + irregular).coalesce(1).write.parquet(path := str(tmp_path / "balls"))
+    assert shuffled_rows(batting_partnerships(spark.read.parquet(path))) == 2 + len(irregular)
+    assert stored == [3]
+
+
+@pytest.mark.parametrize(
+    ("first_id", "last_id", "filter_ids", "slots"),
+    [(0, None, FILTER_IDS, ID_SLOTS), (None, 0, FILTER_IDS, ID_SLOTS), (0, None, 1, ID_SLOTS), (0, None, 1, 1)],
+)
+def test_odd_innings_are_split_at_every_wicket(spark, monkeypatch, first_id, last_id, filter_ids, slots):
+    monkeypatch.setattr(placement, "FILTER_IDS", filter_ids)
+    monkeypatch.setattr(placement, "ID_SLOTS", slots)
+    matches = dict(zip([first_id, *range(1, len(ODD_INNINGS) - 1), last_id], ODD_INNINGS.values(), strict=True))
+    balls = [ball(match_id, **row) for match_id, (rows, _) in matches.items() for row in rows]
+    found = by_key(batting_partnerships(frame_of(spark, "raw_deliveries", balls)), "match_id", "partnership_number")
+    assert {key: tuple(row[3:]) for key, row in found.items()} == {
+        (match_id, number): partnership
+        for match_id, (_, partnerships) in matches.items()
+        for number, partnership in enumerate(partnerships, 1)
+    }
+
+
+def test_the_copies_of_a_ball_merge_in_a_crowded_irregular_match(spark):
+    balls = frame_of(spark, "raw_deliveries", [ball(1, 1, **OUT), ball(1, 2, runs=1)] * CROWDED_ROWS)
+    partnerships = batting_partnerships(balls)
+    assert shuffled_rows(partnerships) < 100
+    assert rows_of(partnerships) == [
+        (1, 1, 1, OPENERS, 0, CROWDED_ROWS, False),
+        (1, 1, 2, OPENERS, CROWDED_ROWS, CROWDED_ROWS, True),
+    ]
