check_join_cardinality: count an over's balls in one row

Symptom: 0.09 GB of input took 166 MB of shuffle, written and read.
Evidence: Ball keys are nearly unique, so counting them merged almost nothing: 14.8 of 14.9 million rows were shuffled (165 MB).
Fix: Where a key of several columns ends in a whole number, left_join_profile counts six neighbouring keys in the columns of one row. Every key keeps its exact counts, and nothing is joined or broadcast.
Effect: at 1 GB of input CPU 483 -> 229 s, shuffle 2.17 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 805 -> 503 MB; at 6 GB of input CPU 1756 -> 719 s, shuffle 13.01 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 402 -> 299 s, shuffle 1.82 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from creaseline.functions.aggregates import total
+from creaseline.operators.reshape import named
 from creaseline.sources.workspace import materialize
 
 BROADCAST_KEYS = 500_000
 BROADCAST_BLOCKS = 2_000_000
 # No 64-bit number lies in this block.
 NULL_BLOCK = 2**60
+# The balls of one over. A wider row would waste memory wherever a key has no neighbours in its task.
+KEYS_PER_ROW = 6
 
 
 class CardinalityError(ValueError):
@@ -60,18 +63,29 @@ def checked_join(
 
 
 def left_join_profile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that says what a left join on non-null keys would give, worked out from key counts without joining."""
+    """One row that says what a left join on non-null keys would give, worked out from key counts without joining.
+
+    A key of several columns that ends in a whole number tends to count up from one in it, as the balls of an over do.
+    Such neighbours are counted in the columns of one row, so what they have in common is shuffled only once.
+    """
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    per_key = sides.groupBy(*keys).agg(
-        F.count_if("is_left").alias("on_left"), F.count_if(~F.col("is_left")).alias("on_right")
-    )
-    on_left, on_right = F.col("on_left"), F.col("on_right")
-    return per_key.agg(
-        total(on_left).alias("left_rows"),
-        total(F.when(on_right == 0, on_left)).alias("unmatched_rows"),
-        F.count_if(on_right > 1).alias("repeated_right_keys"),
-        total(on_left * F.greatest(on_right, F.lit(1))).alias("joined_rows"),
-    )
+    *leading, last = keys
+    if leading and isinstance(sides.select(last).schema[0].dataType, IntegralType):
+        number, width = F.col(last), F.lit(KEYS_PER_ROW)
+        rounded_up = F.call_function("div", number, width) + (number % width > 0).cast("int")
+        rows = sides.groupBy(*leading, rounded_up)
+        neighbours = [F.pmod(F.zeroifnull(number), width) == place for place in range(KEYS_PER_ROW)]
+    else:
+        rows, neighbours = sides.groupBy(*keys), [F.lit(True)]
+    is_left = F.col("is_left")
+    counts = [(F.count_if(is_key & is_left), F.count_if(is_key & ~is_left)) for is_key in neighbours]
+    figures = {
+        "left_rows": sum(on_left for on_left, _ in counts),
+        "unmatched_rows": sum(F.when(on_right == 0, on_left).otherwise(0) for on_left, on_right in counts),
+        "repeated_right_keys": sum((on_right > 1).cast("int") for _, on_right in counts),
+        "joined_rows": sum(on_left * F.greatest(on_right, F.lit(1)) for on_left, on_right in counts),
+    }
+    return rows.agg(*named(figures)).agg(*[total(name).alias(name) for name in figures])
 
 
 class KeySet:
